@@ -50,8 +50,12 @@ def strip_ws(c: str | Column) -> Column:
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def reads_as_nan(c: str | Column) -> Column:
-    return F.upper(strip_ws(c)).isin("NAN", "+NAN", "-NAN")
+    """Text that, trimmed of white space, is the number NaN (any case, optional sign)."""
+    return F.upper(F.btrim(col_of(c), F.lit(WHITE_SPACE))).isin("NAN", "+NAN", "-NAN")
 
 
 def is_missing(c: str, dtype: T.DataType, tokens: tuple[str, ...] = ("None", "NULL")) -> Column:
@@ -73,7 +77,7 @@ def is_missing(c: str, dtype: T.DataType, tokens: tuple[str, ...] = ("None", "NU
 
 def parse_date(c: str | Column) -> Column:
     """Strict yyyy-MM-dd calendar date, NULL when blank or invalid (never raises)."""
-    return F.try_to_date(col_of(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col_of(c), "yyyy-MM-dd")
 
 
 def fetch_time(file_name: str | Column) -> Column:

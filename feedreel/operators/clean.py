@@ -44,7 +44,7 @@ def latest_records(pages: DataFrame, preset: FeedPreset) -> DataFrame:
     return dedupe_by_key(records, [preset.key], latest_first()).select(*fields, "fetched_at", "file_name", "page", "position")
 
 
-def curate_records(records: DataFrame, dim: DataFrame, preset: FeedPreset, strategy: str = "auto") -> DataFrame:
+def curate_records(records: DataFrame, dim: DataFrame, preset: FeedPreset, strategy: str = "auto", labels: str | None = None) -> DataFrame:
     """Apply the catalog's column rules to records that are already one per key.
 
     * image paths get the link prefix, then NULL becomes the sentinel;
@@ -52,6 +52,8 @@ def curate_records(records: DataFrame, dim: DataFrame, preset: FeedPreset, strat
       decoded in code order into ``preset.label`` (sentinel when none is known);
     * chosen text columns turn '' into the sentinel, NULL stays NULL;
     * list columns are rendered as text.
+
+    ``labels``, if given, also keeps the decoded names as an array column.
     """
     decoded = decode_codes(records, preset.codes, dim, preset.key, output="_labels", strategy=strategy)
     derived = {preset.label: label_text(F.col("_labels")), preset.codes: fill_blank(join_array(preset.codes), EMPTY)}
@@ -61,7 +63,10 @@ def curate_records(records: DataFrame, dim: DataFrame, preset: FeedPreset, strat
         derived[c] = fill_blank(c, EMPTY)
     for c in preset.list_columns:
         derived[c] = fill_blank(join_array(c), EMPTY)
-    return decoded.withColumns(derived).select(*preset.output)
+    out = decoded.withColumns(derived)
+    if labels:
+        return out.select(*preset.output, F.col("_labels").alias(labels))
+    return out.select(*preset.output)
 
 
 def curate_pages(pages: DataFrame, dim: DataFrame, preset: FeedPreset, strategy: str = "auto") -> DataFrame:
