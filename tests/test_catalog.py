@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import assert_matches_sql
+from compare import assert_matches_sql, duck, tables_dir
 
 from feedreel.plans import catalog as C
 
@@ -20,9 +20,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, small, con_small, name, job, sql):
-    assert_matches_sql(job(spark, small), con_small, sql, name)
+def test_job_matches_sql(spark, scale, name, job, sql):
+    folder = tables_dir(scale)
+    assert_matches_sql(job(spark, folder), duck(folder), sql, name)
 
 
 def test_join_strategy_agrees_with_map(spark, small):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from compare import assert_matches_sql, spark_rows
+from compare import assert_matches_sql, duck, tables_dir, spark_rows
 
 from feedreel.functions.text import normalize_text
 from feedreel.plans import reports as R
@@ -29,9 +29,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, small, con_small, name, job, sql):
-    assert_matches_sql(job(spark, small), con_small, sql, name)
+def test_report_matches_sql(spark, scale, name, job, sql):
+    folder = tables_dir(scale)
+    assert_matches_sql(job(spark, folder), duck(folder), sql, name)
 
 
 def test_rollup_is_ordered_by_count(spark, small):
