@@ -12,13 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# NULL is written as \N so that it stays distinct from '' (written as "") and
+# from any text; quotes are doubled, padding is kept.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
 
