@@ -44,7 +44,9 @@ def latest_records(pages: DataFrame, preset: FeedPreset) -> DataFrame:
     return dedupe_by_key(records, [preset.key], latest_first()).select(*fields, "fetched_at", "file_name", "page", "position")
 
 
-def curate_records(records: DataFrame, dim: DataFrame, preset: FeedPreset, strategy: str = "auto", labels: str | None = None) -> DataFrame:
+def curate_records(
+    records: DataFrame, dim: DataFrame | None, preset: FeedPreset, strategy: str = "auto", labels: str | None = None, mapping: Column | None = None
+) -> DataFrame:
     """Apply the catalog's column rules to records that are already one per key.
 
     * image paths get the link prefix, then NULL becomes the sentinel;
@@ -55,7 +57,7 @@ def curate_records(records: DataFrame, dim: DataFrame, preset: FeedPreset, strat
 
     ``labels``, if given, also keeps the decoded names as an array column.
     """
-    decoded = decode_codes(records, preset.codes, dim, preset.key, output="_labels", strategy=strategy)
+    decoded = decode_codes(records, preset.codes, dim, preset.key, output="_labels", strategy=strategy, mapping=mapping)
     derived = {preset.label: label_text(F.col("_labels")), preset.codes: fill_blank(join_array(preset.codes), EMPTY)}
     for c in preset.image_columns:
         derived[c] = fill_null(add_prefix(c, preset.image_prefix), EMPTY)

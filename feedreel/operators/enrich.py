@@ -93,15 +93,16 @@ def decode_codes(
     output: str = "labels",
     unknown: str | None = None,
     strategy: str = "auto",
+    mapping: Column | None = None,
 ) -> DataFrame:
     """Add ``output``: the array of names of ``column``'s codes, in code order.
 
     ``key`` must identify a row of ``df``. ``unknown``, if given, names an int
     column counting the codes the lookup lacks. ``strategy`` is ``map``,
-    ``join`` or ``auto`` (map literal when the lookup is small enough).
+    ``join`` or ``auto`` (map literal when the lookup is small enough). A
+    ``mapping`` already built by :func:`lookup_map` skips the lookup read.
     """
-    mapping = None
-    if strategy in ("auto", "map"):
+    if mapping is None and strategy in ("auto", "map"):
         mapping = lookup_map(dim, dim_key, dim_label)
         if mapping is None and strategy == "map":
             raise ValueError(f"lookup has more than {MAP_LOOKUP_LIMIT} rows; use the join strategy")
