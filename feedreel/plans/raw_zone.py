@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedreel.functions.columns import NAME_PATTERN, fetch_time, name_page
 from feedreel.operators.clean import curate_pages
-from feedreel.plans.catalog import genre_codes, movie_pages
+from feedreel.plans.catalog import CURATED_CATALOG_SQL, LATEST_RECORDS_SQL, genre_codes, movie_pages
 from feedreel.presets import MOVIE, TV
 from feedreel.session import new_work_dir
 from feedreel.sinks.catalog import create_database, publish_catalog
@@ -190,3 +190,41 @@ FROM (
   )
 )
 """
+
+_MOVIE_JSON = (
+    '[{"adult":"BOOLEAN","backdrop_path":"VARCHAR","genre_ids":["BIGINT"],"id":"BIGINT","original_language":"VARCHAR",'
+    '"original_title":"VARCHAR","overview":"VARCHAR","popularity":"DOUBLE","poster_path":"VARCHAR","release_date":"VARCHAR",'
+    '"title":"VARCHAR","video":"BOOLEAN","vote_average":"DOUBLE","vote_count":"BIGINT"}]'
+)
+_TV_JSON = (
+    '[{"adult":"BOOLEAN","backdrop_path":"VARCHAR","first_air_date":"VARCHAR","genre_ids":["BIGINT"],"id":"BIGINT","name":"VARCHAR",'
+    '"origin_country":["VARCHAR"],"original_language":"VARCHAR","original_name":"VARCHAR","overview":"VARCHAR","popularity":"DOUBLE",'
+    '"poster_path":"VARCHAR","vote_average":"DOUBLE","vote_count":"BIGINT"}]'
+)
+
+
+def _raw_pages_sql(kind: str, structure: str) -> str:
+    return (
+        f"(SELECT file_name, CAST(doc ->> '$.page' AS BIGINT) AS page, from_json(json_extract(doc, '$.results'), '{structure}') AS results "
+        f"FROM ({VALID_BODY_SQL}) WHERE reason IS NULL AND kind = '{kind}')"
+    )
+
+
+RAW_CATALOG_SQL = CURATED_CATALOG_SQL.replace("FROM movie_pages", f"FROM {_raw_pages_sql('movie', _MOVIE_JSON)}")
+
+_TV_LATEST_SQL = LATEST_RECORDS_SQL.replace("FROM movie_pages", f"FROM {_raw_pages_sql('tv', _TV_JSON)}")
+
+TV_CATALOG_SQL = f"""
+WITH l AS ({_TV_LATEST_SQL}),
+names AS (
+  SELECT id, string_agg(category, ', ' ORDER BY i) AS genre
+  FROM (SELECT id, i, genre_ids[i] AS code FROM (SELECT id, genre_ids, generate_subscripts(genre_ids, 1) AS i FROM l)) b
+  JOIN genre_codes g ON g.id_cat = b.code GROUP BY id
+)
+SELECT l.id, l.name, l.original_name, l.first_air_date, l.original_language,
+       coalesce(nullif(array_to_string(l.origin_country, ', '), ''), 'empty') AS origin_country,
+       l.popularity, l.vote_average, l.vote_count,
+       coalesce(nullif(array_to_string(l.genre_ids, ', '), ''), 'empty') AS genre_ids,
+       coalesce(n.genre, 'empty') AS genre
+FROM l LEFT JOIN names n USING (id)
+"""

@@ -16,6 +16,9 @@ CASES = [
     ("quarantine_bad_pages", Z.quarantine_bad_pages, Z.QUARANTINE_SQL),
     ("replayed_page_files", Z.replayed_page_files, Z.REPLAYED_FILES_SQL),
     ("page_lineage", Z.page_lineage, Z.PAGE_LINEAGE_SQL),
+    ("raw_movie_catalog", Z.raw_movie_catalog, Z.RAW_CATALOG_SQL),
+    ("curate_from_raw_zone", Z.curate_from_raw_zone, Z.RAW_CATALOG_SQL),
+    ("curate_tv_catalog", Z.curate_tv_catalog, Z.TV_CATALOG_SQL),
 ]
 
 
