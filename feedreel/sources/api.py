@@ -12,14 +12,14 @@ The bearer token is read from the environment variable named by ``token_env``
 on whichever machine makes the request, never from an option.
 
 Transports: ``http`` (the default) calls ``{base_url}/discover/{kind}``;
-``replay:<folder>`` serves ``<folder>/page=<n>/`` files instead, so the source
-runs without a network.
+``replay:<folder>`` serves bodies from a Parquet folder of ``(page, body)``
+rows instead, so the source runs without a network; each task reads only the
+rows of its own page range.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import json
 import os
 import time
@@ -80,21 +80,24 @@ class HttpTransport(Transport):
 
 
 class ReplayTransport(Transport):
-    """Serves previously landed bodies from ``<folder>/page=<n>/*``.
-
-    The files are Spark text output: the body followed by one newline.
-    """
+    """Serves recorded bodies from a Parquet folder of ``(page bigint, body string)`` rows."""
 
     def __init__(self, folder: str):
         self.folder = folder[len("file:") :] if folder.startswith("file:") else folder
+        self.pages: dict[int, str] = {}
+
+    def prefetch(self, first: int, last: int) -> None:
+        import pyarrow.dataset as ds
+
+        table = ds.dataset(self.folder, format="parquet").to_table(
+            columns=["page", "body"], filter=(ds.field("page") >= first) & (ds.field("page") <= last)
+        )
+        self.pages = dict(zip(table.column("page").to_pylist(), table.column("body").to_pylist()))
 
     def get(self, page: int) -> tuple[int, str]:
-        files = sorted(f for f in glob.glob(os.path.join(self.folder, f"page={page}", "*")) if not os.path.basename(f).startswith((".", "_")))
-        if not files:
+        if page not in self.pages:
             return 404, json.dumps({"success": False, "status_code": 34, "status_message": "page not found"})
-        with open(files[0], encoding="utf-8", newline="") as fh:
-            text = fh.read()
-        return 200, text[:-1] if text.endswith("\n") else text
+        return 200, self.pages[page]
 
 
 def transport_from(options: dict) -> Transport:
@@ -147,6 +150,8 @@ class DiscoverReader(DataSourceReader):
         transport = transport_from(self.options)
         kind = self.options.get("kind", "movie")
         retries, backoff = int(self.options.get("retries", "3")), float(self.options.get("backoff", "1"))
+        if hasattr(transport, "prefetch"):
+            transport.prefetch(partition.first, partition.last)
         for page in range(partition.first, partition.last + 1):
             status, body = fetch(transport, page, retries, backoff)
             yield (kind, page, dt.datetime.now(dt.timezone.utc).replace(microsecond=0), status, body)

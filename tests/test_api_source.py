@@ -50,7 +50,7 @@ def test_trailing_window_includes_both_ends():
 def test_replay_source_reads_pages_on_executors(spark, tmp_path):
     bodies = ['{"page": 1, "results": []}', '{\n  "page": 2,\n  "results": [{"id": 1}]\n}\n', '{"page": 3, "results": [] ']
     df = spark.createDataFrame([(i + 1, b) for i, b in enumerate(bodies)], "page bigint, body string")
-    df.write.partitionBy("page").text(str(tmp_path / "replay"))
+    df.write.parquet(str(tmp_path / "replay"))
     got = api.read_discover(spark, "movie", {}, transport=f"replay:{tmp_path / 'replay'}", total_pages=4, pages_per_partition=2, retries=0, backoff=0)
     rows = {r.page: r for r in got.collect()}
     assert [rows[i + 1].body for i in range(3)] == bodies
