@@ -71,17 +71,36 @@ def raw_movie_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return curate_pages(pages, genre_codes(spark, tables), MOVIE)
 
 
+def validate_objects(objects: DataFrame, preset=MOVIE) -> DataFrame:
+    """Every object parsed once: ``status`` is 'ok' or the rejection reason.
+
+    Usable pages of the preset's kind carry their typed page fields; unusable
+    objects (any kind) keep their body for inspection. Usable objects of
+    other kinds are left for their own preset.
+    """
+    c = classify_bodies(objects.select("file_name", "landed_at", "kind", "size_bytes", "body"))
+    status = F.coalesce(F.col("reason"), F.lit("ok"))
+    ok = F.col("reason").isNull()
+    page_cols = [F.when(ok, x) for x in typed_page(F.col("_doc"), preset.record)]
+    typed = c.where(~ok | (F.col("kind") == preset.kind)).select(
+        "file_name", "landed_at", "kind", "size_bytes", F.when(~ok, F.col("body")).alias("body"), *[pc.alias(n) for pc, n in zip(page_cols, ("page", "results", "total_pages", "total_results"))], status.alias("status")
+    )
+    return typed
+
+
 def curate_from_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily job: quarantine unusable objects, curate movie pages from raw
-    bodies, then publish the catalog as a view, a Parquet table and one CSV.
+    """The daily job: parse every raw body once into a validated table
+    (partitioned by status), quarantine the unusable objects, curate the usable
+    movie pages and publish the catalog as a view, a Parquet table and one CSV.
     Returns the published table read back."""
     out = new_work_dir(spark, "daily")
-    objs = landed_pages(spark, tables)
-    bad_objects(objs, keep=("file_name", "landed_at", "kind", "size_bytes", "body")).dropDuplicates(["file_name", "landed_at"]).write.partitionBy(
-        "reason"
-    ).parquet(f"{out}/quarantine")
+    validate_objects(landed_pages(spark, tables)).write.partitionBy("status").parquet(f"{out}/validated")
+    validated = spark.read.parquet(f"{out}/validated")
+    bad = validated.where(F.col("status") != "ok").select("file_name", "landed_at", "kind", "size_bytes", "body", F.col("status").alias("reason"))
+    bad.dropDuplicates(["file_name", "landed_at"]).write.partitionBy("reason").parquet(f"{out}/quarantine")
+    pages = validated.where(F.col("status") == "ok").select("file_name", "page", "results")
     db = create_database(spark, "daily_" + out.rsplit("-", 1)[-1], f"{out}/warehouse")
-    return publish_catalog(raw_movie_catalog(spark, tables), "movie_catalog", f"{db}.movie_catalog", f"{out}/export", "movie_catalog.csv")
+    return publish_catalog(curate_pages(pages, genre_codes(spark, tables), MOVIE), "movie_catalog", f"{db}.movie_catalog", f"{out}/export", "movie_catalog.csv")
 
 
 def curate_tv_catalog(spark: SparkSession, tables: str) -> DataFrame:

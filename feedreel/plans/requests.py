@@ -149,20 +149,29 @@ def reconcile_files_with_requests(spark: SparkSession, tables: str) -> DataFrame
 
 
 def run_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct landed movie files of each run (files named by its saved responses)."""
+    """Distinct landed movie files of each run (files named by its saved responses).
+
+    Each file is cut down to its small facts (page, promised total, record
+    count, ids) where it is read, so the join and the collapse of repeated
+    listings shuffle ids, never page text.
+    """
     saved = requests(spark, tables).where(F.col("saved_as").isNotNull()).select("run_started_at", F.col("saved_as").alias("file_name")).distinct()
-    files = movie_pages(spark, tables).select("file_name", "page", "total_results", "results").dropDuplicates(["file_name"])
+    recs = F.filter("results", lambda r: r.isNotNull())
+    files = movie_pages(spark, tables).select(
+        "file_name",
+        "page",
+        "total_results",
+        F.coalesce(F.size(recs), F.lit(0)).cast("bigint").alias("n"),
+        F.filter(F.transform(recs, lambda r: r["id"]), lambda x: x.isNotNull()).alias("ids"),
+    ).dropDuplicates(["file_name"])
     return saved.join(files, "file_name")
 
 
 def lost_results_by_run(spark: SparkSession, tables: str) -> DataFrame:
     """Per run: results the API promised against distinct titles its saved pages hold."""
-    f = run_files(spark, tables).select(
-        "run_started_at", "total_results", F.filter("results", lambda r: r.isNotNull()).alias("recs")
-    )
-    per_file = f.select("run_started_at", "total_results", F.size("recs").alias("n"), F.transform("recs", lambda r: r["id"]).alias("ids"))
-    runs = per_file.groupBy("run_started_at").agg(F.max("total_results").alias("total_results"), F.sum("n").cast("bigint").alias("records"))
-    ids = per_file.select("run_started_at", F.explode("ids").alias("id")).where(F.col("id").isNotNull()).distinct()
+    f = run_files(spark, tables)
+    runs = f.groupBy("run_started_at").agg(F.max("total_results").alias("total_results"), F.sum("n").cast("bigint").alias("records"))
+    ids = f.select("run_started_at", F.explode("ids").alias("id")).distinct()
     distinct_ids = ids.groupBy("run_started_at").agg(F.count("*").alias("distinct_ids"))
     out = runs.join(distinct_ids, "run_started_at", "left").withColumn("distinct_ids", F.coalesce("distinct_ids", F.lit(0)).cast("bigint"))
     return out.select("run_started_at", "total_results", "records", "distinct_ids", (F.col("total_results") - F.col("distinct_ids")).alias("missing"))
@@ -170,9 +179,9 @@ def lost_results_by_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def pagination_drift_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Ids found on two or more page numbers within one run's saved files."""
-    f = run_files(spark, tables)
-    ids = f.select("run_started_at", "page", F.explode("results").alias("r")).where(F.col("r").isNotNull() & F.col("r.id").isNotNull() & F.col("page").isNotNull())
-    per_id = ids.groupBy("run_started_at", F.col("r.id").alias("id")).agg(
+    f = run_files(spark, tables).where(F.col("page").isNotNull())
+    ids = f.select("run_started_at", "page", F.explode("ids").alias("id"))
+    per_id = ids.groupBy("run_started_at", "id").agg(
         F.size(F.collect_set("page")).cast("bigint").alias("pages"), F.min("page").alias("first_page"), F.max("page").alias("last_page")
     )
     return per_id.where(F.col("pages") >= 2)
