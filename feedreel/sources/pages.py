@@ -80,16 +80,20 @@ def bad_objects(objects: DataFrame, keep: tuple[str, ...] = ("file_name", "lande
 
 
 def read_json_pages(spark: SparkSession, path: str, preset: FeedPreset, layout: str = "document") -> DataFrame:
-    """Scan page files with the declared page schema, keeping each file's name.
+    """Scan page files with the declared page schema, keeping each file's path.
 
     ``layout='document'`` reads one (possibly pretty-printed) document per file;
-    ``layout='lines'`` reads JSON Lines, one page per line. Malformed documents
-    keep NULL page fields; use :func:`classify_bodies` on raw text to tell why.
+    ``layout='lines'`` reads JSON Lines, one page per line. A document that does
+    not parse keeps whatever fields were read before the fault and is flagged
+    ``corrupt``; :func:`classify_bodies` on the raw text tells the reason.
     """
-    reader = spark.read.schema(preset.page).option("mode", "PERMISSIVE")
+    schema = T.StructType(preset.page.fields + [T.StructField("_corrupt", T.StringType())])
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
     if layout == "document":
         reader = reader.option("multiLine", "true")
     elif layout != "lines":
         raise ValueError("layout must be 'document' or 'lines'")
     df = reader.json(path)
-    return df.select(F.col("_metadata.file_path").alias("file_path"), "*")
+    return df.select(
+        F.col("_metadata.file_path").alias("file_path"), *preset.page.fieldNames(), F.col("_corrupt").isNotNull().alias("corrupt")
+    )

@@ -92,3 +92,24 @@ def test_tv_catalog_one_row_per_show(spark, small):
     tv = Z.curate_tv_catalog(spark, small)
     assert tv.columns == ["id", "name", "original_name", "first_air_date", "original_language", "origin_country", "popularity", "vote_average", "vote_count", "genre_ids", "genre"]
     assert tv.count() == tv.select("id").distinct().count() > 0
+
+
+def test_read_json_pages_both_layouts(spark, tmp_path):
+    from feedreel.presets import MOVIE
+    from feedreel.sources.pages import read_json_pages
+
+    docs = tmp_path / "docs"
+    docs.mkdir()
+    # Made-up page documents: one pretty-printed with an integer-written vote_average, one cut short.
+    (docs / "20240101_000000_1.json").write_text('{\n  "page": 1,\n  "results": [\n    {"id": 5, "vote_average": 7, "title": "Ação"}\n  ],\n  "total_pages": 2\n}\n', encoding="utf-8")
+    (docs / "20240101_000001_2.json").write_text('{"page": 2, "results": [{"id"', encoding="utf-8")
+    got = {r.file_path.rsplit("/", 1)[-1]: r for r in read_json_pages(spark, str(docs), MOVIE, "document").collect()}
+    first = got["20240101_000000_1.json"]
+    assert first.page == 1 and first.results[0].vote_average == 7.0 and first.results[0].title == "Ação"
+    assert not first.corrupt and got["20240101_000001_2.json"].corrupt
+
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "pages.json").write_text('{"page": 1, "results": [{"id": 1}]}\n{"page": 2, "results": [{"id": 2}, {"id": 3}]}\n', encoding="utf-8")
+    rows = read_json_pages(spark, str(lines), MOVIE, "lines").collect()
+    assert sorted((r.page, len(r.results)) for r in rows) == [(1, 1), (2, 2)]
