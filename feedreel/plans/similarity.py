@@ -28,6 +28,11 @@ from feedreel.session import shared_dir
 THRESHOLD = 0.8
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def similar_pairs(items: DataFrame, key: str, block: str, grams: str, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs (key_a < key_b) in the same ``block`` whose gram sets have Jaccard >= threshold.
 
@@ -43,7 +48,10 @@ def similar_pairs(items: DataFrame, key: str, block: str, grams: str, threshold:
         close enough to an integer for double rounding to cross it."""
         return F.floor((n * num + (den - 1)) / den).cast("bigint")
 
-    sized = items.select(key, block, grams, F.size(grams).alias("_n"))
+    # The gram sets feed three branches (frequencies, prefixes, candidates);
+    # checkpointing them once keeps their upstream (catalog, Python text
+    # normalization) from running three times and cuts the lineage.
+    sized = _checkpointed(items.select(key, block, grams, F.size(grams).alias("_n")))
     freq = sized.select(F.explode(grams).alias("_g")).groupBy("_g").agg(F.count("*").alias("_f"))
     tokens = sized.select(key, F.explode(grams).alias("_g")).join(freq, "_g")
     ordered = tokens.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_f", "_g"))).alias("_o"))
@@ -76,11 +84,6 @@ def near_duplicate_titles(spark: SparkSession, tables: str, threshold: float = T
     return similar_pairs(items, "id", "release_date", "grams", threshold)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def components(memberships: DataFrame, node: str = "id", group: str = "group", max_rounds: int = 64) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
