@@ -23,10 +23,23 @@ WRONG_SHAPE = "wrong_shape"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
-def document(body: str | Column) -> Column:
-    """The body as a VARIANT after dropping one leading U+FEFF; NULL when not JSON."""
+def _text(body: str | Column) -> Column:
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(F.regexp_replace(b, "^\ufeff", ""))
+    return F.regexp_replace(b, "^\ufeff", "")
+
+
+def document(body: str | Column) -> Column:
+    """The body as a VARIANT after dropping one leading U+FEFF; NULL when not JSON.
+
+    The parser stops after the first complete value, so a body that opens an
+    object or array but does not end with its closing bracket (text trailing
+    after the document) is not JSON either.
+    """
+    text = _text(body)
+    first = F.regexp_extract(text, r"^\s*(\S)", 1)
+    last = F.regexp_extract(text, r"(\S)\s*\z", 1)
+    unclosed = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
+    return F.when(~unclosed, F.try_parse_json(text))
 
 
 def _has(doc: Column, path: str) -> Column:

@@ -60,6 +60,9 @@ def test_reasons_on_made_up_bodies(spark):
         '{"page": 1.5, "results": []}',
         '{\n  "page": 3,\n  "results": [null]\n}',
         "",
+        '{"page": 1, "results": []} trailing',
+        '[1, 2] x',
+        "5",
     ]
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r.reason for r in classify_bodies(df).collect()]
