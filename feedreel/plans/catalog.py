@@ -94,9 +94,24 @@ def filter_catalog_scope(spark: SparkSession, tables: str, language: str = "en",
     return filter_catalog(d, language, include_adult, include_video).select("id", "original_language", "adult", "video", "title")
 
 
-def lookup_title_rows(spark: SparkSession, tables: str, value: str = "Babuvalu") -> DataFrame:
-    """Catalog rows whose original title equals ``value`` exactly."""
-    return lookup_rows(catalog(spark, tables), "original_title", value).select("id", "original_title", "title", "release_date", "genre")
+def lookup_title_rows(spark: SparkSession, tables: str, value: str | None = None) -> DataFrame:
+    """Catalog rows whose original title equals ``value`` exactly.
+
+    Without a value, the most repeated original title is inspected (ties go to
+    the smallest title), found by a scalar subquery.
+    """
+    c = catalog(spark, tables)
+    if value is None:
+        top = (
+            c.where(F.col("original_title").isNotNull())
+            .groupBy("original_title")
+            .agg(F.count("*").alias("n"))
+            .orderBy(F.col("n").desc(), F.col("original_title"))
+            .limit(1)
+            .select("original_title")
+        )
+        return c.where(F.col("original_title") == top.scalar()).select("id", "original_title", "title", "release_date", "genre")
+    return lookup_rows(c, "original_title", value).select("id", "original_title", "title", "release_date", "genre")
 
 
 # Reference SQL (DuckDB) over views named after the stored tables; tests compare
@@ -177,5 +192,7 @@ WHERE original_language = 'en' AND adult IS NOT TRUE AND video IS NOT TRUE
 """
 
 TITLE_ROWS_SQL = f"""
-SELECT id, original_title, title, release_date, genre FROM ({CURATED_CATALOG_SQL}) WHERE original_title = 'Babuvalu'
+WITH c AS ({CURATED_CATALOG_SQL})
+SELECT id, original_title, title, release_date, genre FROM c
+WHERE original_title = (SELECT original_title FROM c WHERE original_title IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, original_title LIMIT 1)
 """
