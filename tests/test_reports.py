@@ -68,3 +68,14 @@ def test_title_normalized_groups_by_brute_force(spark, small):
     want = sorted((k[0], k[1], tuple(sorted(v)), len(v)) for k, v in groups.items() if len(v) >= 2)
     got = sorted(spark_rows(R.title_normalized_groups(spark, small)))
     assert got == want
+
+
+@pytest.mark.parametrize("name,job,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+def test_report_matches_sql_with_ansi_off(spark, name, job, sql):
+    folder = tables_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_matches_sql(job(spark, folder), duck(folder), sql, name)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
