@@ -19,9 +19,16 @@ from feedreel.sources.tables import read_table
 OK = 200
 
 
-def requests(spark: SparkSession, tables: str) -> DataFrame:
-    """The request log with repeated log lines (same ``request_id``) collapsed."""
-    return read_table(spark, tables, "page_requests").dropDuplicates(["request_id"])
+def requests(spark: SparkSession, tables: str, where: Column | None = None) -> DataFrame:
+    """The request log with repeated log lines (same ``request_id``) collapsed.
+
+    Repeated lines are identical copies, so a row filter may run before the
+    collapse; passing it as ``where`` lets it reach the Parquet scan.
+    """
+    log = read_table(spark, tables, "page_requests")
+    if where is not None:
+        log = log.where(where)
+    return log.dropDuplicates(["request_id"])
 
 
 def _saved() -> Column:
@@ -138,8 +145,7 @@ def reconcile_files_with_requests(spark: SparkSession, tables: str) -> DataFrame
     """Landed files against saved responses: in both, only landed, or only logged."""
     files = movie_pages(spark, tables).select("file_name").distinct().withColumn("_file", F.lit(True))
     saved = (
-        requests(spark, tables)
-        .where(F.col("saved_as").isNotNull())
+        requests(spark, tables, F.col("saved_as").isNotNull())
         .groupBy(F.col("saved_as").alias("file_name"))
         .agg(F.max_by("http_status", F.struct("requested_at", "request_id")).alias("http_status"), F.lit(True).alias("_req"))
     )
@@ -155,7 +161,7 @@ def run_files(spark: SparkSession, tables: str) -> DataFrame:
     count, ids) where it is read, so the join and the collapse of repeated
     listings shuffle ids, never page text.
     """
-    saved = requests(spark, tables).where(F.col("saved_as").isNotNull()).select("run_started_at", F.col("saved_as").alias("file_name")).distinct()
+    saved = requests(spark, tables, F.col("saved_as").isNotNull()).select("run_started_at", F.col("saved_as").alias("file_name")).distinct()
     recs = F.filter("results", lambda r: r.isNotNull())
     files = movie_pages(spark, tables).select(
         "file_name",

@@ -147,3 +147,26 @@ def test_curation_plan_has_one_shuffle_and_no_python(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scans_read_only_needed_columns(spark, small):
+    from feedreel.plans.catalog import catalog
+    from feedreel.plans.raw_zone import page_lineage
+
+    assert "ReadSchema: struct<file_name:string,page:bigint>" in _plan(page_lineage(spark, small))
+    plan = _plan(catalog(spark, small))
+    assert "landed_at" not in plan and "total_results" not in plan
+
+
+def test_filters_reach_the_scan(spark, small):
+    from feedreel.plans.catalog import movie_pages
+    from feedreel.plans.requests import requests
+
+    since = movie_pages(spark, small).where(F.col("landed_at") > F.lit("2025-01-01").cast("timestamp"))
+    assert "PushedFilters: [IsNotNull(landed_at), GreaterThan(landed_at," in _plan(since)
+    saved = requests(spark, small, F.col("saved_as").isNotNull())
+    assert "PushedFilters: [IsNotNull(saved_as)]" in _plan(saved)
