@@ -20,12 +20,18 @@ from feedreel.operators.reports import order_by_count, rollup_counts
 from feedreel.operators.reshape import page_records
 from feedreel.presets import MOVIE
 from feedreel.sources.pages import ERROR_BODY, NOT_JSON, WRONG_SHAPE, classify_bodies
-from feedreel.streaming.state import append_once, keyed_state, landing_stream, read_upsert_log, run_all
+from feedreel.streaming.state import append_once, compact_upsert_log, keyed_state, landing_stream, read_upsert_log, run_all
 
 ORDER_KEY = ("fetched_at", "page", "position", "file_name")
 LATE_AFTER_HOURS = 24
 
 
+def _state(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
+    """Current state of a job's log, compacting it first when many batches piled up."""
+    compact_upsert_log(spark, log, keys)
+    return read_upsert_log(spark, log, keys)
+
+
 def _source(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(folder).schema
     return landing_stream(spark, folder, schema, files_per_batch)
@@ -49,7 +55,7 @@ def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame
 
     q = keyed_state(recs, ["id"], [best], f"{work}/catalog-log", f"{work}/checkpoints/catalog", "curate_catalog", transform=curate)
     run_all([q])
-    return read_upsert_log(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
+    return _state(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
 
 
 def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1) -> DataFrame:
@@ -64,7 +70,7 @@ def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame,
 
     q = keyed_state(recs, ["id"], [best], f"{work}/genre-log", f"{work}/checkpoints/genre", "genre_rollup", transform=genre)
     run_all([q])
-    state = read_upsert_log(spark, f"{work}/genre-log", ["id"])
+    state = _state(spark, f"{work}/genre-log", ["id"])
     return order_by_count(rollup_counts(state.select("genre"), ["genre"]))
 
 
@@ -85,7 +91,7 @@ def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str,
     ]
     q = keyed_state(rows, ["kind", utc_hour("landed_at").alias("landed_hour")], aggs, f"{work}/bad-log", f"{work}/checkpoints/bad", "bad_pages")
     run_all([q])
-    return read_upsert_log(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *[a for a in ("objects", "bad", "not_json", "error_body", "wrong_shape")])
+    return _state(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *[a for a in ("objects", "bad", "not_json", "error_body", "wrong_shape")])
 
 
 def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1) -> DataFrame:
@@ -97,8 +103,8 @@ def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, fi
     files = src.select("file_name", "landed_at").dropDuplicates(["file_name"])
     per_hour = keyed_state(files, [utc_hour("landed_at").alias("landed_hour")], [F.count("*").alias("files")], f"{work}/files-log", f"{work}/checkpoints/files", "files_per_hour")
     run_all([first, per_hour])
-    new = read_upsert_log(spark, f"{work}/first-log", ["id"]).groupBy(utc_hour("first_landed").alias("landed_hour")).agg(F.count("*").alias("new_ids"))
-    counts = read_upsert_log(spark, f"{work}/files-log", ["landed_hour"])
+    new = _state(spark, f"{work}/first-log", ["id"]).groupBy(utc_hour("first_landed").alias("landed_hour")).agg(F.count("*").alias("new_ids"))
+    counts = _state(spark, f"{work}/files-log", ["landed_hour"])
     return new.join(counts, "landed_hour", "left").select("landed_hour", "new_ids", "files")
 
 
@@ -138,8 +144,8 @@ def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str,
     day_ids = keyed_state(ids, ["fetch_date", "id"], [F.count("*").alias("_seen")], f"{work}/ids-log", f"{work}/checkpoints/ids", "daily_ids")
     late = append_once(files.where(F.col("late")).select("file_name", "landed_at", "fetched_at", "fetch_date"), ["file_name"], f"{work}/late-files", f"{work}/checkpoints/late", "late_files")
     run_all([daily, day_ids, late])
-    distinct_ids = read_upsert_log(spark, f"{work}/ids-log", ["fetch_date", "id"]).groupBy("fetch_date").agg(F.count("*").alias("distinct_ids"))
-    d = read_upsert_log(spark, f"{work}/daily-log", ["fetch_date"]).join(distinct_ids, "fetch_date", "left")
+    distinct_ids = _state(spark, f"{work}/ids-log", ["fetch_date", "id"]).groupBy("fetch_date").agg(F.count("*").alias("distinct_ids"))
+    d = _state(spark, f"{work}/daily-log", ["fetch_date"]).join(distinct_ids, "fetch_date", "left")
     return d.select("fetch_date", "files", "records", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"), "late_files")
 
 
@@ -151,7 +157,7 @@ def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work:
     stats = keyed_state(src, ["file_name"], [F.min("landed_at").alias("first_landed_at"), F.count("*").alias("copies")], f"{work}/copies-log", f"{work}/checkpoints/copies", "copies")
     run_all([table, stats])
     landed = spark.read.schema("file_name string, kind string, size_bytes bigint, body string").parquet(f"{work}/landing-table")
-    s = read_upsert_log(spark, f"{work}/copies-log", ["file_name"])
+    s = _state(spark, f"{work}/copies-log", ["file_name"])
     return landed.join(s, "file_name").select("file_name", "kind", "first_landed_at", "copies", "size_bytes", "body")
 
 
@@ -170,5 +176,5 @@ def stream_request_error_windows(spark: SparkSession, requests_folder: str, work
     ]
     q = keyed_state(src, [utc_floor("requested_at", minutes * 60_000_000).alias("window_start")], aggs, f"{work}/windows-log", f"{work}/checkpoints/windows", "request_windows")
     run_all([q])
-    return read_upsert_log(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
+    return _state(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
 

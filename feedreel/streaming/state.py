@@ -9,6 +9,10 @@
   named by the batch id, overwriting it if the batch is replayed after a
   failure, so output is exactly once. The current state is the row of the
   highest batch per key.
+* Compaction: the current state up to batch S is written once as a snapshot
+  under ``_compacted/upto=S``; readers take the newest snapshot plus only the
+  batch folders after it (partition pruning skips the rest), so reading stays
+  proportional to the state, not to the stream's age.
 """
 
 from __future__ import annotations
@@ -43,12 +47,44 @@ def upsert_log_writer(path: str, side: Callable[[DataFrame, int], None] | None =
     return write
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The current state: for each key, its row from the highest batch."""
+def _snapshots(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_compacted")
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{n}/_SUCCESS")))
+
+
+def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     log = reader.parquet(path)
+    done = _snapshots(spark, path)
+    if not done:
+        return log
+    last = done[-1]
+    snap = spark.read.parquet(f"{path.rstrip('/')}/_compacted/upto={last}")
+    return snap.unionByName(log.where(F.col(BATCH) > last))
+
+
+def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=None, keep_batch: bool = False) -> DataFrame:
+    """The current state: for each key, its row from the highest batch."""
+    log = _log_rows(spark, path, schema)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", BATCH)
+    latest = log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    return latest if keep_batch else latest.drop(BATCH)
+
+
+def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], every: int = 20) -> None:
+    """Snapshot the current state once ``every`` batches have arrived since the last snapshot."""
+    done = _snapshots(spark, path)
+    top = spark.read.parquet(path).select(F.max(BATCH)).collect()[0][0]
+    if top is None or top - (done[-1] if done else -1) < every:
+        return
+    state = read_upsert_log(spark, path, keys, keep_batch=True).where(F.col(BATCH) <= top)
+    state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_compacted/upto={top}")
 
 
 def keyed_state(
