@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedreel.functions.columns import NAME_PATTERN, fetch_time, name_page
-from feedreel.operators.clean import curate_pages
+from feedreel.operators.clean import curate_pages, latest_records
 from feedreel.plans.catalog import CURATED_CATALOG_SQL, LATEST_RECORDS_SQL, genre_codes, movie_pages
 from feedreel.presets import MOVIE, TV
 from feedreel.session import new_work_dir
@@ -247,3 +247,20 @@ SELECT l.id, l.name, l.original_name, l.first_air_date, l.original_language,
        coalesce(n.genre, 'empty') AS genre
 FROM l LEFT JOIN names n USING (id)
 """
+
+
+def tv_unknown_genre_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Genre codes that curated tv shows carry but the lookup lacks, with how many
+    shows carry each and the smallest such id, so the lookup can be extended."""
+    pages = parse_pages(landed_pages(spark, tables), TV, keep=("file_name",))
+    shows = latest_records(pages, TV).select("id", F.explode(F.array_distinct("genre_ids")).alias("genre_id")).where(F.col("genre_id").isNotNull())
+    known = genre_codes(spark, tables).select(F.col("id_cat").alias("genre_id"))
+    return shows.join(known, "genre_id", "left_anti").groupBy("genre_id").agg(F.count("*").alias("titles"), F.min("id").alias("example_id"))
+
+
+TV_UNKNOWN_CODES_SQL = f"""
+SELECT genre_id, count(DISTINCT id) AS titles, min(id) AS example_id
+FROM (SELECT id, unnest(genre_ids) AS genre_id FROM ({_TV_LATEST_SQL}))
+WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT id_cat FROM genre_codes)
+GROUP BY genre_id
+"""

@@ -19,6 +19,7 @@ CASES = [
     ("raw_movie_catalog", Z.raw_movie_catalog, Z.RAW_CATALOG_SQL),
     ("curate_from_raw_zone", Z.curate_from_raw_zone, Z.RAW_CATALOG_SQL),
     ("curate_tv_catalog", Z.curate_tv_catalog, Z.TV_CATALOG_SQL),
+    ("tv_unknown_genre_codes", Z.tv_unknown_genre_codes, Z.TV_UNKNOWN_CODES_SQL),
 ]
 
 
