@@ -125,7 +125,7 @@ SELECT * EXCLUDE (rn) FROM (
     SELECT file_name, page, position, fetched_at, unnest(r)
     FROM (
       SELECT file_name, page, i - 1 AS position, results[i] AS r,
-             timezone('UTC', try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S')) AS fetched_at
+             try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S') AS fetched_at
       FROM (SELECT file_name, page, results, generate_subscripts(results, 1) AS i FROM movie_pages)
     ) WHERE r IS NOT NULL AND r.id IS NOT NULL
   )

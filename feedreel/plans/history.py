@@ -112,7 +112,7 @@ SELECT * EXCLUDE (rn) FROM (
     SELECT file_name, page, position, fetched_at, unnest(r)
     FROM (
       SELECT file_name, page, i - 1 AS position, results[i] AS r,
-             timezone('UTC', try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S')) AS fetched_at
+             try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S') AS fetched_at
       FROM (SELECT file_name, page, results, generate_subscripts(results, 1) AS i FROM movie_pages)
     ) WHERE r IS NOT NULL AND r.id IS NOT NULL AND fetched_at IS NOT NULL
   )
@@ -141,10 +141,6 @@ SELECT id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*)
 FROM ({VERSIONS_SQL}) GROUP BY id
 """
 
-_DIFF_COND = " OR ".join(
-    f"(n.{c} IS DISTINCT FROM p.{c} AND NOT (isnan(n.{c}) AND isnan(p.{c})))" if c in ("popularity", "vote_average") else f"n.{c} IS DISTINCT FROM p.{c}"
-    for c in COMPARED
-)
 _DIFF_LIST = "concat_ws(',', " + ", ".join(
     f"CASE WHEN (n.{c} IS DISTINCT FROM p.{c} AND NOT coalesce(isnan(n.{c}) AND isnan(p.{c}), false)) THEN '{c}' END"
     if c in ("popularity", "vote_average")

@@ -167,7 +167,7 @@ SELECT *, CASE
   WHEN json_type(doc, '$.page') IN ('BIGINT', 'UBIGINT') AND json_type(doc, '$.results') = 'ARRAY' THEN NULL
   WHEN json_exists(doc, '$.status_code') AND NOT json_exists(doc, '$.results') THEN 'error_body'
   ELSE 'wrong_shape' END AS reason
-FROM (SELECT *, {_DOC} AS doc FROM landed_pages)
+FROM (SELECT * REPLACE (timezone('UTC', landed_at) AS landed_at), {_DOC} AS doc FROM landed_pages)
 """
 
 QUARANTINE_SQL = f"""
@@ -176,7 +176,7 @@ SELECT DISTINCT file_name, landed_at, kind, size_bytes, reason FROM ({VALID_BODY
 
 LOADED_PAGES_SQL = f"""
 SELECT DISTINCT file_name,
-       timezone('UTC', try_strptime(regexp_extract(file_name, '(\\d{{8}}_\\d{{6}})_\\d+\\.json$', 1), '%Y%m%d_%H%M%S')) AS fetched_at,
+       try_strptime(regexp_extract(file_name, '(\\d{{8}}_\\d{{6}})_\\d+\\.json$', 1), '%Y%m%d_%H%M%S') AS fetched_at,
        CAST(doc ->> '$.page' AS BIGINT) AS page,
        CAST(doc ->> '$.total_pages' AS BIGINT) AS total_pages,
        CAST(doc ->> '$.total_results' AS BIGINT) AS total_results,
@@ -203,7 +203,7 @@ FROM (
          coalesce(regexp_full_match(file_name, 'raw/[^/]+/\d{8}_\d{6}_\d+\.json') AND ts IS NOT NULL AND np >= 1, false) AS ok
   FROM (
     SELECT DISTINCT file_name, page,
-           timezone('UTC', try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S')) AS ts,
+           try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S') AS ts,
            try_cast(regexp_extract(file_name, '_(\d+)\.json$', 1) AS BIGINT) AS np
     FROM movie_pages
   )

@@ -206,7 +206,11 @@ def request_windows(reqs: DataFrame, minutes: int = 10) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
-REQUESTS_SQL = "(SELECT DISTINCT ON (request_id) * FROM page_requests ORDER BY request_id)"
+# Timestamps are compared and returned as naive UTC, whatever the DuckDB session zone.
+REQUESTS_SQL = (
+    "(SELECT DISTINCT ON (request_id) * REPLACE (timezone('UTC', run_started_at) AS run_started_at, timezone('UTC', requested_at) AS requested_at)"
+    " FROM page_requests ORDER BY request_id)"
+)
 
 _RUNS_SQL = f"""
 runs AS (
@@ -239,8 +243,8 @@ WHERE NOT EXISTS (SELECT 1 FROM saved s WHERE s.run_started_at = w.run_started_a
 """
 
 ERROR_RATES_SQL = f"""
-SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, http_status, count(*) AS requests,
-       count(*) / sum(count(*)) OVER (PARTITION BY CAST(timezone('UTC', requested_at) AS DATE)) AS share
+SELECT CAST(requested_at AS DATE) AS request_date, http_status, count(*) AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(requested_at AS DATE)) AS share
 FROM {REQUESTS_SQL} GROUP BY 1, 2
 """
 
