@@ -185,3 +185,21 @@ def test_upsert_log_compaction_keeps_latest_rows(spark, tmp_path):
     after = sorted(map(tuple, read_upsert_log(spark, log, ["k"]).collect()))
     assert (tmp_path / "log" / "_compacted" / "upto=5").exists()
     assert after == [r if r[0] != 4 else (4, 999) for r in before]
+
+
+def test_results_do_not_depend_on_session_zone(spark, small):
+    from feedreel.plans import history, raw_zone, requests
+
+    def epoch_rows(df):
+        cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema.fields]
+        return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+    jobs = [requests.request_error_rates, raw_zone.page_lineage, history.movie_first_last_seen]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    in_utc = [epoch_rows(job(spark, small)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = [epoch_rows(job(spark, small)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert in_utc == elsewhere
