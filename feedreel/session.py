@@ -24,9 +24,15 @@ SESSION_DEFAULTS = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "feedreel", **conf) -> SparkSession:
-    """A local session tuned for small data: few shuffle partitions, AQE on, UTC."""
-    b = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "feedreel", driver_memory: str = "8g", **conf) -> SparkSession:
+    """A local session tuned for small data: few shuffle partitions, AQE on, UTC.
+
+    In local mode the driver JVM runs every task, so its heap (``driver_memory``,
+    effective when this call starts the JVM) bounds how many page batches can
+    be decoded at once; Spark's 1 GB default is too small for 8 parallel scans
+    of nested page tables.
+    """
+    b = SparkSession.builder.master(f"local[{cores}]").appName(app).config("spark.driver.memory", driver_memory)
     settings = dict(SESSION_DEFAULTS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
