@@ -36,8 +36,9 @@ def document(body: str | Column) -> Column:
     after the document) is not JSON either.
     """
     text = _text(body)
-    first = F.regexp_extract(text, r"^\s*(\S)", 1)
-    last = F.regexp_extract(text, r"(\S)\s*\z", 1)
+    ws = F.lit(" \t\n\r")
+    first = F.substring(F.ltrim(text, ws), 1, 1)
+    last = F.substring(F.rtrim(text, ws), -1, 1)
     unclosed = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
     return F.when(~unclosed, F.try_parse_json(text))
 
