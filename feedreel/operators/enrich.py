@@ -30,11 +30,6 @@ def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str, broadc
     return df.join(right, df[key] == right[dim_key], "left").drop(right[dim_key])
 
 
-def lookup_size(dim: DataFrame, limit: int = MAP_LOOKUP_LIMIT) -> int:
-    """Number of lookup rows, counted only up to ``limit + 1``."""
-    return dim.limit(limit + 1).count()
-
-
 def lookup_map(dim: DataFrame, key: str, label: str, limit: int = MAP_LOOKUP_LIMIT) -> Column | None:
     """The lookup as a map literal, or None when it has more than ``limit`` rows.
 

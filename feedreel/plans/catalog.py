@@ -114,7 +114,7 @@ def lookup_title_rows(spark: SparkSession, tables: str, value: str | None = None
     return lookup_rows(c, "original_title", value).select("id", "original_title", "title", "release_date", "genre")
 
 
-# Reference SQL (DuckDB) over views named after the stored tables; tests compare
+# Equivalent SQL (DuckDB) over views named after the stored tables; tests compare
 # the jobs above with it.
 
 LATEST_RECORDS_SQL = r"""

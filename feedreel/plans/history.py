@@ -103,7 +103,7 @@ def catalog_diff_vs_published(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("id", "change", F.when(F.col("change") == "changed", F.array_join("_d", ",")).otherwise("").alias("changed_columns"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 VERSIONS_SQL = r"""
 SELECT * EXCLUDE (rn) FROM (

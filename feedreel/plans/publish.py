@@ -196,7 +196,7 @@ def incremental_catalog_refresh(spark: SparkSession, tables: str, since=None) ->
     return refresh_catalog(spark, movie_pages(spark, tables), genre_codes(spark, tables), table, f"{folder}/state-store", since=since)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 MERGED_CATALOG_SQL = f"""
 WITH n AS ({CURATED_CATALOG_SQL})

@@ -157,7 +157,7 @@ def land_raw_pages(spark: SparkSession, tables: str) -> DataFrame:
     return read_raw_zone(spark, zone).select("file_name", "kind", "fetched_at", "page", "body")
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 _DOC = "CAST(regexp_replace(body, '^' || chr(65279), '') AS VARCHAR)"
 

@@ -178,7 +178,7 @@ def title_normalized_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.where(F.col("titles") >= 2)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 VALID_DATE = r"(regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}$') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL)"
 

@@ -204,7 +204,7 @@ def request_windows(reqs: DataFrame, minutes: int = 10) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 # Timestamps are compared and returned as naive UTC, whatever the DuckDB session zone.
 REQUESTS_SQL = (

@@ -1,4 +1,4 @@
-"""Catalog jobs against their reference SQL on the stored sample tables."""
+"""Catalog jobs against their equivalent SQL on the stored sample tables."""
 
 from __future__ import annotations
 

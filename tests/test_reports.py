@@ -1,4 +1,4 @@
-"""Catalog reports against their reference SQL on the stored sample tables."""
+"""Catalog reports against their equivalent SQL on the stored sample tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Request-log jobs against their reference SQL, plus the approximate quantiles."""
+"""Request-log jobs against their equivalent SQL, plus the approximate quantiles."""
 
 from __future__ import annotations
 
