@@ -78,7 +78,7 @@ def similar_pairs(items: DataFrame, key: str, block: str, grams: str, threshold:
 
 def near_duplicate_titles(spark: SparkSession, tables: str, threshold: float = THRESHOLD) -> DataFrame:
     """Same-day catalog titles whose normalized original titles share >= 80% of their 3-grams."""
-    c = catalog(spark, tables).where(F.col("original_title").isNotNull() & F.col("release_date").isNotNull() & (F.trim("release_date") != ""))
+    c = catalog(spark, tables).where(F.col("original_title").isNotNull() & F.col("release_date").isNotNull() & ~F.col("release_date").rlike(r"^\s*\z"))
     normed = c.select("id", "release_date", normalize_title("original_title").alias("norm"))
     items = normed.select("id", "release_date", char_trigrams("norm").alias("grams"))
     return similar_pairs(items, "id", "release_date", "grams", threshold)
