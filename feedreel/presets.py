@@ -8,7 +8,7 @@ tv presets below describe the media-catalog discovery feed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -109,7 +109,6 @@ class FeedPreset:
     blank_to_empty: tuple[str, ...] = ()
     list_columns: tuple[str, ...] = ()
     output: tuple[str, ...] = ()
-    drop: tuple[str, ...] = field(default_factory=tuple)
 
     @property
     def page(self) -> T.StructType:
@@ -158,3 +157,20 @@ TV = FeedPreset(
 )
 
 PRESETS = {"movie": MOVIE, "tv": TV}
+
+
+def landed_page_files(record: T.StructType = MOVIE_RECORD) -> T.StructType:
+    """Schema of typed landed page files: the page plus its file name and landing time."""
+    return T.StructType([T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType()), *page_schema(record).fields])
+
+
+# Schema of raw landed objects: one row per object with its body text.
+LANDED_OBJECT = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("body", T.StringType()),
+    ]
+)

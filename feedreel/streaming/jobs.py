@@ -32,12 +32,15 @@ def _state(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
     return read_upsert_log(spark, log, keys)
 
 
-def _source(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    schema = spark.read.parquet(folder).schema
+def _source(spark: SparkSession, folder: str, files_per_batch: int, schema=None) -> DataFrame:
+    """The landing folder as a stream; without a schema it is read from the files
+    already there (give one when the folder may start empty)."""
+    if schema is None:
+        schema = spark.read.parquet(folder).schema
     return landing_stream(spark, folder, schema, files_per_batch)
 
 
-def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """Keep the curated movie catalog current as page files land.
 
     State: the best copy per id under the fetch order (a late file with an
@@ -46,7 +49,7 @@ def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame
     """
     mapping = lookup_map(dim, "id_cat", "category")
     fields = [f for f in MOVIE.record.fieldNames() if f != "id"]
-    recs = page_records(_source(spark, pages_folder, files_per_batch).select("file_name", "page", "results"), MOVIE.record.fieldNames())
+    recs = page_records(_source(spark, pages_folder, files_per_batch, schema).select("file_name", "page", "results"), MOVIE.record.fieldNames())
     best = F.max(F.struct(*ORDER_KEY, F.struct(*fields).alias("rec"))).alias("best")
 
     def curate(changed: DataFrame) -> DataFrame:
@@ -58,11 +61,11 @@ def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame
     return _state(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
 
 
-def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """The genre rollup kept current as files land: per id the genre string of its
     best copy is state; the rollup is counted over that state."""
     mapping = lookup_map(dim, "id_cat", "category")
-    recs = page_records(_source(spark, pages_folder, files_per_batch).select("file_name", "page", "results"), ["id", "genre_ids"])
+    recs = page_records(_source(spark, pages_folder, files_per_batch, schema).select("file_name", "page", "results"), ["id", "genre_ids"])
     best = F.max(F.struct(*ORDER_KEY, F.col("genre_ids"))).alias("best")
 
     def genre(changed: DataFrame) -> DataFrame:
@@ -74,13 +77,13 @@ def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame,
     return order_by_count(rollup_counts(state.select("genre"), ["genre"]))
 
 
-def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """Objects and unusable objects per kind and landing hour, counted as objects arrive.
 
     Exact repeats (same name and landing time) are dropped by streaming
     deduplication before the counts are updated.
     """
-    src = _source(spark, objects_folder, files_per_batch).select("file_name", "landed_at", "kind", "body")
+    src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "landed_at", "kind", "body")
     rows = classify_bodies(src).select("file_name", "landed_at", "kind", "reason").dropDuplicates(["file_name", "landed_at"])
     aggs = [
         F.count("*").alias("objects"),
@@ -94,10 +97,10 @@ def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str,
     return _state(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *[a for a in ("objects", "bad", "not_json", "error_body", "wrong_shape")])
 
 
-def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """Never-seen ids per landing hour: the first landing time of each id is
     state; files per hour are counted after a streaming deduplication by name."""
-    src = _source(spark, pages_folder, files_per_batch)
+    src = _source(spark, pages_folder, files_per_batch, schema)
     ids = src.select("landed_at", F.explode("results").alias("r")).where(F.col("r").isNotNull() & F.col("r.id").isNotNull()).select(F.col("r.id").alias("id"), "landed_at")
     first = keyed_state(ids, ["id"], [F.min("landed_at").alias("first_landed")], f"{work}/first-log", f"{work}/checkpoints/first", "first_landing")
     files = src.select("file_name", "landed_at").dropDuplicates(["file_name"])
@@ -108,13 +111,13 @@ def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, fi
     return new.join(counts, "landed_hour", "left").select("landed_hour", "new_ids", "files")
 
 
-def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """Per UTC fetch date: on-time files, their records and distinct ids, and late files.
 
     A file is late when it landed more than 24 hours after its fetch time; late
     files are appended once to ``work/late-files`` and only counted.
     """
-    src = _source(spark, pages_folder, files_per_batch)
+    src = _source(spark, pages_folder, files_per_batch, schema)
     files = src.select(
         "file_name",
         "landed_at",
@@ -149,10 +152,10 @@ def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str,
     return d.select("fetch_date", "files", "records", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"), "late_files")
 
 
-def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
     """The exactly-once landing table: each object name written once, with its
     first landing time and how many times it was listed."""
-    src = _source(spark, objects_folder, files_per_batch).select("file_name", "kind", "landed_at", "size_bytes", "body")
+    src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "kind", "landed_at", "size_bytes", "body")
     table = append_once(src.select("file_name", "kind", "size_bytes", "body"), ["file_name"], f"{work}/landing-table", f"{work}/checkpoints/landing", "landing")
     stats = keyed_state(src, ["file_name"], [F.min("landed_at").alias("first_landed_at"), F.count("*").alias("copies")], f"{work}/copies-log", f"{work}/checkpoints/copies", "copies")
     run_all([table, stats])
@@ -161,13 +164,13 @@ def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work:
     return landed.join(s, "file_name").select("file_name", "kind", "first_landed_at", "copies", "size_bytes", "body")
 
 
-def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int = 1, minutes: int = 10) -> DataFrame:
+def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int = 1, minutes: int = 10, schema=None) -> DataFrame:
     """Tumbling windows (aligned to the UTC hour) of requests, failures and throttling.
 
     Request ids are deduplicated across batches by streaming deduplication
     before the windows are updated.
     """
-    src = _source(spark, requests_folder, files_per_batch).dropDuplicates(["request_id"])
+    src = _source(spark, requests_folder, files_per_batch, schema).dropDuplicates(["request_id"])
     aggs = [
         F.count("*").alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failed"),

@@ -87,6 +87,17 @@ def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], ever
     state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_compacted/upto={top}")
 
 
+def _seed_log(spark: SparkSession, log: str, schema, transform) -> None:
+    """Give a new log an empty batch -1 with the logged schema, so its state
+    reads as empty before the first batch arrives."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return
+    empty = spark.createDataFrame([], schema)
+    (transform(empty) if transform else empty).write.mode("overwrite").parquet(f"{log.rstrip('/')}/{BATCH}=-1")
+
+
 def keyed_state(
     rows: DataFrame,
     keys: Sequence[str | Column],
@@ -104,6 +115,7 @@ def keyed_state(
     where it stopped.
     """
     agg = rows.groupBy(*keys).agg(*aggs)
+    _seed_log(rows.sparkSession, log, agg.schema, transform)
     return (
         agg.writeStream.queryName(name)
         .outputMode("update")

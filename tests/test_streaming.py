@@ -51,3 +51,16 @@ def test_stream_catalog_equals_batch_after_restart(spark, tmp_path, files_per_ba
 
     rollup = jobs.stream_genre_rollup(spark, landing, dim, str(tmp_path / "rollup"), files_per_batch)
     assert_same_rows(spark_rows(rollup), spark_rows(order_by_count(rollup_counts(want.select("genre"), ["genre"]))), "stream rollup")
+
+
+def test_stream_starts_on_an_empty_landing_folder(spark, tmp_path):
+    from feedreel.presets import landed_page_files
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    (tmp_path / "landing").mkdir()
+    dim = inline_dimension(spark)
+    schema = landed_page_files()
+    assert jobs.stream_curate_catalog(spark, landing, dim, work, schema=schema).count() == 0
+    land(spark, landing, made_up_files())
+    got = jobs.stream_curate_catalog(spark, landing, dim, work, schema=schema)
+    assert_same_rows(spark_rows(got), spark_rows(curate_pages(spark.read.parquet(landing), dim, MOVIE)), "from empty")
