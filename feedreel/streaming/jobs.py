@@ -24,6 +24,10 @@ from feedreel.streaming.state import append_once, compact_upsert_log, keyed_stat
 
 ORDER_KEY = ("fetched_at", "page", "position", "file_name")
 LATE_AFTER_HOURS = 24
+# Watermark delay for streams that arrive in event-time order: repeated rows
+# share their event time, so deduplication state older than this is dropped
+# without losing any row, and state stays bounded however long the stream runs.
+DEDUPE_DELAY = "1 hour"
 
 
 def _state(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
@@ -84,7 +88,12 @@ def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str,
     deduplication before the counts are updated.
     """
     src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "landed_at", "kind", "body")
-    rows = classify_bodies(src).select("file_name", "landed_at", "kind", "reason").dropDuplicates(["file_name", "landed_at"])
+    rows = (
+        classify_bodies(src)
+        .select("file_name", "landed_at", "kind", "reason")
+        .withWatermark("landed_at", DEDUPE_DELAY)
+        .dropDuplicatesWithinWatermark(["file_name", "landed_at"])
+    )
     aggs = [
         F.count("*").alias("objects"),
         F.count_if(F.col("reason").isNotNull()).alias("bad"),
@@ -170,7 +179,7 @@ def stream_request_error_windows(spark: SparkSession, requests_folder: str, work
     Request ids are deduplicated across batches by streaming deduplication
     before the windows are updated.
     """
-    src = _source(spark, requests_folder, files_per_batch, schema).dropDuplicates(["request_id"])
+    src = _source(spark, requests_folder, files_per_batch, schema).withWatermark("requested_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
     aggs = [
         F.count("*").alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failed"),
