@@ -1,11 +1,14 @@
 """Streaming jobs over landing folders, restartable from their checkpoints.
 
 Each job takes the folder the objects land in and a work folder holding its
-checkpoints, state logs and outputs. Calling a job runs its streaming queries
-until the files present at start are consumed, then returns the current
+checkpoints, state logs and outputs. By default a job runs its streaming
+queries until the files present at start are consumed, then returns its
 report; calling it again with the same work folder resumes from the
-checkpoints and only reads files that arrived since. Results do not depend on
-how files fall into micro-batches or where a run was stopped.
+checkpoints and only reads files that arrived since. With a processing-time
+``trigger`` (for example ``{"processingTime": "1 minute"}``) the queries keep
+running and are returned instead; the matching ``*_report`` function reads the
+current state at any time. Results do not depend on how files fall into
+micro-batches or where a run was stopped.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from feedreel.operators.reports import order_by_count, rollup_counts
 from feedreel.operators.reshape import page_records
 from feedreel.presets import MOVIE
 from feedreel.sources.pages import ERROR_BODY, NOT_JSON, WRONG_SHAPE, classify_bodies
-from feedreel.streaming.state import append_once, compact_upsert_log, keyed_state, landing_stream, read_upsert_log, run_all
+from feedreel.streaming.state import append_once, compact_upsert_log, keyed_state, landing_stream, read_upsert_log, run_all, runs_to_end
 
 ORDER_KEY = ("fetched_at", "page", "position", "file_name")
 LATE_AFTER_HOURS = 24
@@ -28,6 +31,7 @@ LATE_AFTER_HOURS = 24
 # share their event time, so deduplication state older than this is dropped
 # without losing any row, and state stays bounded however long the stream runs.
 DEDUPE_DELAY = "1 hour"
+BAD_COUNTS = ("objects", "bad", "not_json", "error_body", "wrong_shape")
 
 
 def _state(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
@@ -44,7 +48,14 @@ def _source(spark: SparkSession, folder: str, files_per_batch: int, schema=None)
     return landing_stream(spark, folder, schema, files_per_batch)
 
 
-def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+def _finish(queries, trigger, report):
+    if not runs_to_end(trigger):
+        return queries
+    run_all(queries)
+    return report()
+
+
+def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """Keep the curated movie catalog current as page files land.
 
     State: the best copy per id under the fetch order (a late file with an
@@ -60,12 +71,15 @@ def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame
         flat = changed.select("id", *[F.col(f"best.rec.{f}").alias(f) for f in fields])
         return curate_records(flat, None, MOVIE, mapping=mapping)
 
-    q = keyed_state(recs, ["id"], [best], f"{work}/catalog-log", f"{work}/checkpoints/catalog", "curate_catalog", transform=curate)
-    run_all([q])
+    q = keyed_state(recs, ["id"], [best], f"{work}/catalog-log", f"{work}/checkpoints/catalog", "curate_catalog", transform=curate, trigger=trigger)
+    return _finish([q], trigger, lambda: curate_catalog_report(spark, work))
+
+
+def curate_catalog_report(spark: SparkSession, work: str) -> DataFrame:
     return _state(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
 
 
-def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """The genre rollup kept current as files land: per id the genre string of its
     best copy is state; the rollup is counted over that state."""
     mapping = lookup_map(dim, "id_cat", "category")
@@ -75,17 +89,20 @@ def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame,
     def genre(changed: DataFrame) -> DataFrame:
         return changed.select("id", label_text(names_from_map(F.col("best.genre_ids"), mapping)).alias("genre"))
 
-    q = keyed_state(recs, ["id"], [best], f"{work}/genre-log", f"{work}/checkpoints/genre", "genre_rollup", transform=genre)
-    run_all([q])
+    q = keyed_state(recs, ["id"], [best], f"{work}/genre-log", f"{work}/checkpoints/genre", "genre_rollup", transform=genre, trigger=trigger)
+    return _finish([q], trigger, lambda: genre_rollup_report(spark, work))
+
+
+def genre_rollup_report(spark: SparkSession, work: str) -> DataFrame:
     state = _state(spark, f"{work}/genre-log", ["id"])
     return order_by_count(rollup_counts(state.select("genre"), ["genre"]))
 
 
-def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """Objects and unusable objects per kind and landing hour, counted as objects arrive.
 
-    Exact repeats (same name and landing time) are dropped by streaming
-    deduplication before the counts are updated.
+    Exact repeats (same name and landing time) are dropped by watermarked
+    streaming deduplication before the counts are updated.
     """
     src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "landed_at", "kind", "body")
     rows = (
@@ -101,26 +118,34 @@ def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str,
         F.count_if(F.col("reason") == ERROR_BODY).alias("error_body"),
         F.count_if(F.col("reason") == WRONG_SHAPE).alias("wrong_shape"),
     ]
-    q = keyed_state(rows, ["kind", utc_hour("landed_at").alias("landed_hour")], aggs, f"{work}/bad-log", f"{work}/checkpoints/bad", "bad_pages")
-    run_all([q])
-    return _state(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *[a for a in ("objects", "bad", "not_json", "error_body", "wrong_shape")])
+    q = keyed_state(rows, ["kind", utc_hour("landed_at").alias("landed_hour")], aggs, f"{work}/bad-log", f"{work}/checkpoints/bad", "bad_pages", trigger=trigger)
+    return _finish([q], trigger, lambda: bad_page_counts_report(spark, work))
+
+
+def bad_page_counts_report(spark: SparkSession, work: str) -> DataFrame:
+    return _state(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *BAD_COUNTS)
 
 
-def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """Never-seen ids per landing hour: the first landing time of each id is
     state; files per hour are counted after a streaming deduplication by name."""
     src = _source(spark, pages_folder, files_per_batch, schema)
     ids = src.select("landed_at", F.explode("results").alias("r")).where(F.col("r").isNotNull() & F.col("r.id").isNotNull()).select(F.col("r.id").alias("id"), "landed_at")
-    first = keyed_state(ids, ["id"], [F.min("landed_at").alias("first_landed")], f"{work}/first-log", f"{work}/checkpoints/first", "first_landing")
+    first = keyed_state(ids, ["id"], [F.min("landed_at").alias("first_landed")], f"{work}/first-log", f"{work}/checkpoints/first", "first_landing", trigger=trigger)
     files = src.select("file_name", "landed_at").dropDuplicates(["file_name"])
-    per_hour = keyed_state(files, [utc_hour("landed_at").alias("landed_hour")], [F.count("*").alias("files")], f"{work}/files-log", f"{work}/checkpoints/files", "files_per_hour")
-    run_all([first, per_hour])
+    per_hour = keyed_state(
+        files, [utc_hour("landed_at").alias("landed_hour")], [F.count("*").alias("files")], f"{work}/files-log", f"{work}/checkpoints/files", "files_per_hour", trigger=trigger
+    )
+    return _finish([first, per_hour], trigger, lambda: new_ids_by_hour_report(spark, work))
+
+
+def new_ids_by_hour_report(spark: SparkSession, work: str) -> DataFrame:
     new = _state(spark, f"{work}/first-log", ["id"]).groupBy(utc_hour("first_landed").alias("landed_hour")).agg(F.count("*").alias("new_ids"))
     counts = _state(spark, f"{work}/files-log", ["landed_hour"])
     return new.join(counts, "landed_hour", "left").select("landed_hour", "new_ids", "files")
 
 
-def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """Per UTC fetch date: on-time files, their records and distinct ids, and late files.
 
     A file is late when it landed more than 24 hours after its fetch time; late
@@ -151,33 +176,44 @@ def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str,
         f"{work}/daily-log",
         f"{work}/checkpoints/daily",
         "daily_files",
+        trigger=trigger,
     )
     ids = files.where(~F.col("late")).select("fetch_date", F.explode("ids").alias("id"))
-    day_ids = keyed_state(ids, ["fetch_date", "id"], [F.count("*").alias("_seen")], f"{work}/ids-log", f"{work}/checkpoints/ids", "daily_ids")
-    late = append_once(files.where(F.col("late")).select("file_name", "landed_at", "fetched_at", "fetch_date"), ["file_name"], f"{work}/late-files", f"{work}/checkpoints/late", "late_files")
-    run_all([daily, day_ids, late])
+    day_ids = keyed_state(ids, ["fetch_date", "id"], [F.count("*").alias("_seen")], f"{work}/ids-log", f"{work}/checkpoints/ids", "daily_ids", trigger=trigger)
+    late = append_once(
+        files.where(F.col("late")).select("file_name", "landed_at", "fetched_at", "fetch_date"), ["file_name"], f"{work}/late-files", f"{work}/checkpoints/late", "late_files", trigger=trigger
+    )
+    return _finish([daily, day_ids, late], trigger, lambda: daily_fetch_counts_report(spark, work))
+
+
+def daily_fetch_counts_report(spark: SparkSession, work: str) -> DataFrame:
     distinct_ids = _state(spark, f"{work}/ids-log", ["fetch_date", "id"]).groupBy("fetch_date").agg(F.count("*").alias("distinct_ids"))
     d = _state(spark, f"{work}/daily-log", ["fetch_date"]).join(distinct_ids, "fetch_date", "left")
     return d.select("fetch_date", "files", "records", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"), "late_files")
 
 
-def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None) -> DataFrame:
+def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """The exactly-once landing table: each object name written once, with its
     first landing time and how many times it was listed."""
     src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "kind", "landed_at", "size_bytes", "body")
-    table = append_once(src.select("file_name", "kind", "size_bytes", "body"), ["file_name"], f"{work}/landing-table", f"{work}/checkpoints/landing", "landing")
-    stats = keyed_state(src, ["file_name"], [F.min("landed_at").alias("first_landed_at"), F.count("*").alias("copies")], f"{work}/copies-log", f"{work}/checkpoints/copies", "copies")
-    run_all([table, stats])
+    table = append_once(src.select("file_name", "kind", "size_bytes", "body"), ["file_name"], f"{work}/landing-table", f"{work}/checkpoints/landing", "landing", trigger=trigger)
+    stats = keyed_state(
+        src, ["file_name"], [F.min("landed_at").alias("first_landed_at"), F.count("*").alias("copies")], f"{work}/copies-log", f"{work}/checkpoints/copies", "copies", trigger=trigger
+    )
+    return _finish([table, stats], trigger, lambda: dedupe_landed_objects_report(spark, work))
+
+
+def dedupe_landed_objects_report(spark: SparkSession, work: str) -> DataFrame:
     landed = spark.read.schema("file_name string, kind string, size_bytes bigint, body string").parquet(f"{work}/landing-table")
     s = _state(spark, f"{work}/copies-log", ["file_name"])
     return landed.join(s, "file_name").select("file_name", "kind", "first_landed_at", "copies", "size_bytes", "body")
 
 
-def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int = 1, minutes: int = 10, schema=None) -> DataFrame:
+def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int = 1, minutes: int = 10, schema=None, trigger=None):
     """Tumbling windows (aligned to the UTC hour) of requests, failures and throttling.
 
-    Request ids are deduplicated across batches by streaming deduplication
-    before the windows are updated.
+    Request ids are deduplicated across batches by watermarked streaming
+    deduplication before the windows are updated.
     """
     src = _source(spark, requests_folder, files_per_batch, schema).withWatermark("requested_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
     aggs = [
@@ -186,7 +222,10 @@ def stream_request_error_windows(spark: SparkSession, requests_folder: str, work
         F.count_if(F.col("http_status") == 429).alias("throttled"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     ]
-    q = keyed_state(src, [utc_floor("requested_at", minutes * 60_000_000).alias("window_start")], aggs, f"{work}/windows-log", f"{work}/checkpoints/windows", "request_windows")
-    run_all([q])
-    return _state(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
+    key = utc_floor("requested_at", minutes * 60_000_000).alias("window_start")
+    q = keyed_state(src, [key], aggs, f"{work}/windows-log", f"{work}/checkpoints/windows", "request_windows", trigger=trigger)
+    return _finish([q], trigger, lambda: request_error_windows_report(spark, work))
 
+
+def request_error_windows_report(spark: SparkSession, work: str) -> DataFrame:
+    return _state(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch"
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -107,12 +108,14 @@ def keyed_state(
     name: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     side: Callable[[DataFrame, int], None] | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start a checkpointed streaming aggregation that logs changed keys each batch.
 
-    The query runs until the input available at start is consumed
-    (``availableNow``); starting it again with the same checkpoint resumes
-    where it stopped.
+    By default the query runs until the input available at start is consumed
+    (``availableNow``); a trigger such as ``{"processingTime": "1 minute"}``
+    keeps it running. Starting it again with the same checkpoint resumes where
+    it stopped.
     """
     agg = rows.groupBy(*keys).agg(*aggs)
     _seed_log(rows.sparkSession, log, agg.schema, transform)
@@ -121,12 +124,12 @@ def keyed_state(
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_log_writer(log, side, transform))
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
 
-def append_once(rows: DataFrame, keys: Sequence[str], target: str, checkpoint: str, name: str) -> StreamingQuery:
+def append_once(rows: DataFrame, keys: Sequence[str], target: str, checkpoint: str, name: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each key's first row to ``target`` exactly once (streaming deduplication).
 
     The file sink's commit log makes the append exactly once across restarts.
@@ -138,11 +141,16 @@ def append_once(rows: DataFrame, keys: Sequence[str], target: str, checkpoint: s
         .format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
 
+def runs_to_end(trigger: dict | None) -> bool:
+    """Whether queries started with ``trigger`` stop once their input is consumed."""
+    return trigger is None or bool(trigger.get("availableNow")) or bool(trigger.get("once"))
+
+
 def run_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for streaming queries to consume their input, surfacing any failure."""
     for q in queries:

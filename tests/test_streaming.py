@@ -64,3 +64,21 @@ def test_stream_starts_on_an_empty_landing_folder(spark, tmp_path):
     land(spark, landing, made_up_files())
     got = jobs.stream_curate_catalog(spark, landing, dim, work, schema=schema)
     assert_same_rows(spark_rows(got), spark_rows(curate_pages(spark.read.parquet(landing), dim, MOVIE)), "from empty")
+
+
+def test_stream_keeps_running_with_a_processing_time_trigger(spark, tmp_path):
+    from feedreel.presets import landed_page_files
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    (tmp_path / "landing").mkdir()
+    dim = inline_dimension(spark)
+    queries = jobs.stream_curate_catalog(spark, landing, dim, work, schema=landed_page_files(), trigger={"processingTime": "1 second"})
+    try:
+        land(spark, landing, made_up_files())
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = jobs.curate_catalog_report(spark, work)
+    assert_same_rows(spark_rows(got), spark_rows(curate_pages(spark.read.parquet(landing), dim, MOVIE)), "continuous")
