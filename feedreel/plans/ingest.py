@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedreel.session import new_work_dir
 from feedreel.sinks.raw_zone import land_objects, read_raw_zone
 from feedreel.sources.api import discover_params, read_discover, trailing_window
 
@@ -18,16 +19,55 @@ def landed_name(kind: F.Column, fetched_at: F.Column, page: F.Column) -> F.Colum
     return F.concat(F.lit("raw/"), kind, F.lit("/"), stamp, F.lit("_"), page.cast("string"), F.lit(".json"))
 
 
-def ingest_window(spark: SparkSession, zone: str, kind: str = "movie", as_of: dt.date | None = None, days: int = 1, **source_options) -> DataFrame:
+def request_log(fetched: DataFrame, run_started_at: dt.datetime, params: dict) -> DataFrame:
+    """One row per fetched page in the layout of the ingestion request log.
+
+    ``request_id`` is the run's start second times 100,000 plus the page, so
+    ids grow with runs and pages; ``attempts`` counts the tries of the page.
+    """
+    total = F.get_json_object(F.col("body"), "$.total_pages").try_cast("bigint")
+    started = F.lit(run_started_at).cast("timestamp")
+    return fetched.select(
+        (F.unix_seconds(started) * 100_000 + F.col("page")).alias("request_id"),
+        started.alias("run_started_at"),
+        F.col("fetched_at").alias("requested_at"),
+        "kind",
+        "page",
+        F.lit(params.get("language")).cast("string").alias("language"),
+        F.lit(params.get("with_original_language")).cast("string").alias("with_original_language"),
+        F.lit(params.get("primary_release_date.gte")).cast("string").alias("release_date_gte"),
+        F.lit(params.get("primary_release_date.lte")).cast("string").alias("release_date_lte"),
+        F.lit(params.get("include_adult") == "true").alias("include_adult"),
+        F.lit(params.get("include_video") == "true").alias("include_video"),
+        "http_status",
+        F.when(F.col("http_status") == 200, total).alias("total_pages"),
+        "attempts",
+        "elapsed_ms",
+        F.when(F.col("http_status") == 200, F.col("file_name")).alias("saved_as"),
+    )
+
+
+def ingest_window(
+    spark: SparkSession, zone: str, kind: str = "movie", as_of: dt.date | None = None, days: int = 1, log: str | None = None, **source_options
+) -> DataFrame:
     """Fetch the ``days``-day window ending ``as_of`` (today by default) and land it.
 
-    Pages are fetched once: the landing write is the only action on the
-    source. Successful responses are landed whole; the others are left out,
-    and the request log tells which pages to refetch. Returns the zone read
-    back.
+    Pages are fetched once: with a request log (``log``, the Parquet table the
+    request-log reports read) the responses are first staged under the
+    session's shared folder and both the log and the landing read that copy;
+    without one, landing is the only action on the source.
+    Successful responses are landed whole in the raw zone; the others are left
+    out and show up in the log for a refetch. Returns the zone read back.
     """
+    run_started_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     gte, lte = trailing_window(as_of or dt.datetime.now(dt.timezone.utc).date(), days)
-    pages = read_discover(spark, kind, discover_params(gte=gte, lte=lte), **source_options)
+    params = discover_params(gte=gte, lte=lte)
+    pages = read_discover(spark, kind, params, **source_options)
     named = pages.withColumn("file_name", landed_name(F.col("kind"), F.col("fetched_at"), F.col("page")))
+    if log is not None:
+        staged = new_work_dir(spark, "responses")
+        named.write.mode("errorifexists").parquet(staged)
+        named = spark.read.parquet(staged)
+        request_log(named, run_started_at, params).write.mode("append").parquet(log)
     land_objects(named.where(F.col("http_status") == 200).select("file_name", "kind", "body", F.col("fetched_at").alias("landed_at")), zone)
     return read_raw_zone(spark, zone).where(F.col("kind") == kind)

@@ -5,8 +5,8 @@ the executors. The page count is fixed once per run (from the ``total_pages``
 option, else from page 1, fetched once on the driver), the page range is split
 into partitions of ``pages_per_partition`` pages, and each task fetches its
 pages with a timeout and bounded retries with backoff. Each row is one
-response: ``kind, page, fetched_at, http_status, body`` with the body kept as
-the exact text returned.
+response: ``kind, page, fetched_at, http_status, attempts, elapsed_ms, body``
+with the body kept as the exact text returned.
 
 The bearer token is read from the environment variable named by ``token_env``
 on whichever machine makes the request, never from an option.
@@ -29,7 +29,7 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-SCHEMA = "kind string, page bigint, fetched_at timestamp, http_status int, body string"
+SCHEMA = "kind string, page bigint, fetched_at timestamp, http_status int, attempts int, elapsed_ms int, body string"
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
@@ -108,18 +108,29 @@ def transport_from(options: dict) -> Transport:
     return HttpTransport(options.get("base_url", "https://api.example.invalid/3"), options.get("kind", "movie"), params, options.get("token_env", "CATALOG_API_TOKEN"), float(options.get("timeout", "30")))
 
 
-def fetch(transport: Transport, page: int, retries: int, backoff: float) -> tuple[int, str]:
-    """One page, retried on network errors and throttling or server errors."""
-    status, body = 0, ""
+def fetch_with_stats(transport: Transport, page: int, retries: int, backoff: float) -> tuple[int, str, int, int]:
+    """One page, retried on network errors and throttling or server errors.
+
+    Returns (status, body, attempts, elapsed milliseconds of the last attempt).
+    """
+    status, body, elapsed = 0, "", 0
     for attempt in range(retries + 1):
+        started = time.perf_counter()
         try:
             status, body = transport.get(page)
         except (urllib.error.URLError, TimeoutError, OSError) as err:
             status, body = 0, json.dumps({"success": False, "status_code": 0, "status_message": str(err)})
+        elapsed = int((time.perf_counter() - started) * 1000)
         if status not in RETRY_STATUSES and status != 0:
-            return status, body
+            return status, body, attempt + 1, elapsed
         if attempt < retries:
             time.sleep(backoff * (2**attempt))
+    return status, body, retries + 1, elapsed
+
+
+def fetch(transport: Transport, page: int, retries: int, backoff: float) -> tuple[int, str]:
+    """One page's final (status, body), retried as :func:`fetch_with_stats` does."""
+    status, body, _, _ = fetch_with_stats(transport, page, retries, backoff)
     return status, body
 
 
@@ -153,8 +164,9 @@ class DiscoverReader(DataSourceReader):
         if hasattr(transport, "prefetch"):
             transport.prefetch(partition.first, partition.last)
         for page in range(partition.first, partition.last + 1):
-            status, body = fetch(transport, page, retries, backoff)
-            yield (kind, page, dt.datetime.now(dt.timezone.utc).replace(microsecond=0), status, body)
+            fetched_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+            status, body, attempts, elapsed = fetch_with_stats(transport, page, retries, backoff)
+            yield (kind, page, fetched_at, status, attempts, elapsed, body)
 
 
 class DiscoverSource(DataSource):
