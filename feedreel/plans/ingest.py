@@ -4,10 +4,12 @@ land every response page in the raw zone."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedreel.plans.requests import pages_to_refetch
 from feedreel.session import new_work_dir
 from feedreel.sinks.raw_zone import land_objects, read_raw_zone
 from feedreel.sources.api import discover_params, read_discover, trailing_window
@@ -48,7 +50,16 @@ def request_log(fetched: DataFrame, run_started_at: dt.datetime, params: dict) -
 
 
 def ingest_window(
-    spark: SparkSession, zone: str, kind: str = "movie", as_of: dt.date | None = None, days: int = 1, log: str | None = None, **source_options
+    spark: SparkSession,
+    zone: str,
+    kind: str = "movie",
+    as_of: dt.date | None = None,
+    days: int = 1,
+    log: str | None = None,
+    window: tuple[str, str] | None = None,
+    pages: list[int] | None = None,
+    run_started_at: dt.datetime | None = None,
+    **source_options,
 ) -> DataFrame:
     """Fetch the ``days``-day window ending ``as_of`` (today by default) and land it.
 
@@ -57,11 +68,16 @@ def ingest_window(
     session's shared folder and both the log and the landing read that copy;
     without one, landing is the only action on the source.
     Successful responses are landed whole in the raw zone; the others are left
-    out and show up in the log for a refetch. Returns the zone read back.
+    out and show up in the log for a refetch. ``window`` (gte, lte) and
+    ``pages`` fetch given pages of a given window instead, logged under the
+    given ``run_started_at``, as :func:`resume_run` does. Returns the zone read
+    back.
     """
-    run_started_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    gte, lte = trailing_window(as_of or dt.datetime.now(dt.timezone.utc).date(), days)
+    run_started_at = run_started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    gte, lte = window or trailing_window(as_of or dt.datetime.now(dt.timezone.utc).date(), days)
     params = discover_params(gte=gte, lte=lte)
+    if pages is not None:
+        source_options["pages"] = json.dumps(sorted(set(int(p) for p in pages)))
     pages = read_discover(spark, kind, params, **source_options)
     named = pages.withColumn("file_name", landed_name(F.col("kind"), F.col("fetched_at"), F.col("page")))
     if log is not None:
@@ -71,3 +87,25 @@ def ingest_window(
         request_log(named, run_started_at, params).write.mode("append").parquet(log)
     land_objects(named.where(F.col("http_status") == 200).select("file_name", "kind", "body", F.col("fetched_at").alias("landed_at")), zone)
     return read_raw_zone(spark, zone).where(F.col("kind") == kind)
+
+
+def resume_run(spark: SparkSession, tables: str, zone: str, run_started_at=None, kind: str = "movie", log: str | None = None, **source_options) -> DataFrame:
+    """Refetch exactly the pages a stopped or failed run still needs.
+
+    The plan comes from ``pages_to_refetch`` over ``tables`` (its request log),
+    for the given run or, by default, the latest run with pages left. The page
+    list of one run is bounded by that run's reported page count, so it is
+    brought to the driver to plan the fetch; the run's own window is asked for
+    again. Returns the zone read back (unchanged when nothing is left).
+    """
+    plan = pages_to_refetch(spark, tables)
+    if run_started_at is not None:
+        plan = plan.where(F.col("run_started_at") == F.lit(run_started_at).cast("timestamp"))
+    else:
+        plan = plan.where(F.col("run_started_at") == plan.select(F.max("run_started_at")).scalar())
+    rows = plan.select("run_started_at", "page", "release_date_gte", "release_date_lte").collect()
+    if not rows:
+        return read_raw_zone(spark, zone).where(F.col("kind") == kind)
+    window = (rows[0].release_date_gte, rows[0].release_date_lte)
+    started = rows[0].run_started_at
+    return ingest_window(spark, zone, kind, log=log, window=window, pages=[r.page for r in rows], run_started_at=started, **source_options)

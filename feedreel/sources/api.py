@@ -2,7 +2,8 @@
 
 ``spark.read.format("discover")`` fetches every page of one discovery query on
 the executors. The page count is fixed once per run (from the ``total_pages``
-option, else from page 1, fetched once on the driver), the page range is split
+option, else from page 1, fetched once on the driver), or a ``pages`` option
+(a JSON list) names exactly the pages to fetch, as when a run resumes; the pages are split
 into partitions of ``pages_per_partition`` pages, and each task fetches its
 pages with a timeout and bounded retries with backoff. Each row is one
 response: ``kind, page, fetched_at, http_status, attempts, elapsed_ms, body``
@@ -135,8 +136,13 @@ def fetch(transport: Transport, page: int, retries: int, backoff: float) -> tupl
 
 
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
-        self.first, self.last = first, last
+    """Pages ``first..last`` of the run, or exactly ``pages`` when given."""
+
+    def __init__(self, first: int, last: int, pages: list[int] | None = None):
+        self.first, self.last, self.pages = first, last, pages
+
+    def numbers(self) -> list[int]:
+        return self.pages if self.pages is not None else list(range(self.first, self.last + 1))
 
 
 class DiscoverReader(DataSourceReader):
@@ -153,8 +159,12 @@ class DiscoverReader(DataSourceReader):
             return 0
 
     def partitions(self):
-        n = self.total_pages()
         size = max(1, int(self.options.get("pages_per_partition", "10")))
+        if "pages" in self.options:
+            wanted = sorted(set(int(p) for p in json.loads(self.options["pages"])))
+            chunks = [wanted[i : i + size] for i in range(0, len(wanted), size)]
+            return [PageRange(c[0], c[-1], c) for c in chunks]
+        n = self.total_pages()
         return [PageRange(lo, min(n, lo + size - 1)) for lo in range(1, n + 1, size)]
 
     def read(self, partition: PageRange):
@@ -163,7 +173,7 @@ class DiscoverReader(DataSourceReader):
         retries, backoff = int(self.options.get("retries", "3")), float(self.options.get("backoff", "1"))
         if hasattr(transport, "prefetch"):
             transport.prefetch(partition.first, partition.last)
-        for page in range(partition.first, partition.last + 1):
+        for page in partition.numbers():
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
             status, body, attempts, elapsed = fetch_with_stats(transport, page, retries, backoff)
             yield (kind, page, fetched_at, status, attempts, elapsed, body)

@@ -55,3 +55,28 @@ def test_replay_source_reads_pages_on_executors(spark, tmp_path):
     rows = {r.page: r for r in got.collect()}
     assert [rows[i + 1].body for i in range(3)] == bodies
     assert rows[4].http_status == 404
+
+
+def test_resume_refetches_only_the_missing_pages(spark, tmp_path):
+    import datetime as dt
+
+    from feedreel.plans.ingest import ingest_window, resume_run
+    from feedreel.plans.requests import pages_to_refetch
+
+    # Made-up API pages: a run of five pages of which 3 and 5 are not served at first.
+    def body(p):
+        return json.dumps({"page": p, "results": [{"id": 100 + p}], "total_pages": 5, "total_results": 5})
+
+    replay = str(tmp_path / "replay")
+    spark.createDataFrame([(p, body(p)) for p in (1, 2, 4)], "page bigint, body string").write.parquet(replay)
+    tables, zone = str(tmp_path / "tables"), str(tmp_path / "zone")
+    log = f"{tables}/page_requests.parquet"
+    opts = dict(transport=f"replay:{replay}", pages_per_partition=2, retries=0, backoff=0)
+    ingest_window(spark, zone, "movie", as_of=dt.date(2024, 5, 2), days=1, log=log, total_pages=5, **opts)
+    assert sorted(r.page for r in pages_to_refetch(spark, tables).collect()) == [3, 5]
+    spark.createDataFrame([(p, body(p)) for p in (3, 5)], "page bigint, body string").write.mode("append").parquet(replay)
+    landed = resume_run(spark, tables, zone, log=log, **opts)
+    assert sorted(r.page for r in landed.collect()) == [1, 2, 3, 4, 5]
+    assert pages_to_refetch(spark, tables).count() == 0
+    plan_window = spark.read.parquet(log).select("release_date_gte", "release_date_lte").distinct().collect()
+    assert [tuple(r) for r in plan_window] == [("2024-05-01", "2024-05-02")]
