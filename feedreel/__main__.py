@@ -4,9 +4,11 @@
     python -m feedreel run curate_movie_catalog /data/tables --out /data/out/catalog
     python -m feedreel run lookup_title_rows /data/tables --param value="Some Title" --show 20
     python -m feedreel stream stream_curate_catalog /data/landing /data/work --lookup /data/tables
+    python -m feedreel stream stream_bad_page_counts /data/landing /data/work --every "1 minute"
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it) or shows
-rows; ``stream`` resumes a streaming job from its work folder.
+rows; ``stream`` resumes a streaming job from its work folder and, with
+``--every``, keeps it running.
 """
 
 from __future__ import annotations
@@ -64,6 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("landing")
     stream.add_argument("work")
     stream.add_argument("--lookup", help="tables folder holding genre_codes (catalog and rollup streams)")
+    stream.add_argument("--every", help="keep running, one micro-batch per interval (for example '1 minute')")
     stream.add_argument("--cores", default="*")
     args = ap.parse_args(argv)
 
@@ -81,11 +84,16 @@ def main(argv: list[str] | None = None) -> None:
             df.show(args.show or 20, truncate=False)
         return
     fn = getattr(stream_jobs, args.job)
+    trigger = {"processingTime": args.every} if args.every else None
     if "dim" in inspect.signature(fn).parameters:
-        df = fn(spark, args.landing, catalog.genre_codes(spark, args.lookup), args.work)
+        out = fn(spark, args.landing, catalog.genre_codes(spark, args.lookup), args.work, trigger=trigger)
     else:
-        df = fn(spark, args.landing, args.work)
-    df.show(20, truncate=False)
+        out = fn(spark, args.landing, args.work, trigger=trigger)
+    if trigger is None:
+        out.show(20, truncate=False)
+        return
+    for q in out:
+        q.awaitTermination()
 
 
 if __name__ == "__main__":

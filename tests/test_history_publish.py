@@ -97,3 +97,26 @@ def test_refresh_in_batches_equals_one_run(spark, small, tmp_path):
     P.refresh_catalog(spark, pages, genre_codes(spark, small), many, work, until=cuts[-1])
     P.refresh_catalog(spark, pages, genre_codes(spark, small), many, work)
     same(spark.table(many), spark.table(one))
+
+
+def test_external_table_files_outlive_the_table(spark, tmp_path):
+    from feedreel.sinks.catalog import save_external_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS exttest LOCATION '{tmp_path}/wh'")
+    df = spark.range(5)
+    save_external_table(df, "exttest.t", str(tmp_path / "files"))
+    spark.sql("DROP TABLE exttest.t")
+    assert spark.read.parquet(str(tmp_path / "files")).count() == 5
+
+
+def test_create_table_fails_when_name_is_taken(spark, tmp_path):
+    from feedreel.sinks.catalog import create_table
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS ctastest LOCATION '{tmp_path}/wh'")
+    spark.range(3).createOrReplaceTempView("ctas_src")
+    assert create_table(spark, "ctastest.copy", query="SELECT * FROM ctas_src").count() == 3
+    empty = create_table(spark, "ctastest.cols", columns=[("id", "bigint"), ("title", "string")])
+    assert empty.count() == 0 and [(f.name, f.dataType.simpleString()) for f in empty.schema] == [("id", "bigint"), ("title", "string")]
+    with pytest.raises(Exception):
+        create_table(spark, "ctastest.copy", query="SELECT * FROM ctas_src")
+    assert spark.table("ctastest.copy").count() == 3
