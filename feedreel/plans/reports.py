@@ -7,9 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedreel.functions.columns import parse_date
+from feedreel.functions.columns import is_missing, parse_date, utc_date
 from feedreel.functions.text import normalize_title
-from feedreel.operators.clean import curate_records
+from feedreel.operators.clean import curate_records, dedupe_by_key, latest_first
 from feedreel.operators.reports import (
     distinct_keys,
     distinct_labels,
@@ -21,8 +21,8 @@ from feedreel.operators.reports import (
     rollup_counts,
     top_n_per_group,
 )
-from feedreel.operators.reshape import filter_trailing_days
-from feedreel.plans.catalog import CURATED_CATALOG_SQL, GENRE_LABELS_SQL, LATEST_RECORDS_SQL, catalog, deduped, genre_codes, genre_labels
+from feedreel.operators.reshape import filter_trailing_days, page_records
+from feedreel.plans.catalog import CURATED_CATALOG_SQL, GENRE_LABELS_SQL, LATEST_RECORDS_SQL, catalog, deduped, genre_codes, genre_labels, movie_pages
 from feedreel.presets import MOVIE
 
 
@@ -300,3 +300,54 @@ e AS (SELECT max(try_cast(release_date AS DATE)) AS d FROM c WHERE {_valid('rele
 SELECT id, release_date, title, original_language, genre FROM c, e
 WHERE {_valid('release_date')} AND try_cast(release_date AS DATE) BETWEEN e.d - 1 AND e.d
 """
+
+
+def profile_missing_by_fetch_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Missing cells per record field and UTC fetch day, to follow data quality
+    run over run.
+
+    Per fetch day each id counts once (its latest copy that day); the missing
+    tests are those of the catalog profile, applied to the raw record fields.
+    One aggregation per day, then each day's counts unfold into one row per
+    field.
+    """
+    fields = MOVIE.record.fieldNames()
+    recs = page_records(movie_pages(spark, tables).select("file_name", "page", "results"), fields).withColumn("fetch_date", utc_date("fetched_at"))
+    daily = dedupe_by_key(recs.where(F.col("fetch_date").isNotNull()), ["id", "fetch_date"], latest_first())
+    types = {f.name: f.dataType for f in MOVIE.record.fields}
+    counts = daily.groupBy("fetch_date").agg(F.count("*").alias("rows"), *[F.count_if(is_missing(c, types[c])).alias(c) for c in fields])
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(types[c].simpleString()).alias("data_type"), F.col(c).alias("missing")) for c in fields]))
+    return counts.select("fetch_date", cells.alias("s"), "rows").select("fetch_date", "s.column_name", "s.data_type", "s.missing", "rows")
+
+
+_RAW_TYPES = {f.name: f.dataType.simpleString() for f in MOVIE.record.fields}
+
+
+def _raw_missing(c: str) -> str:
+    t = _RAW_TYPES[c]
+    if t == "string":
+        return _missing_str(c)
+    if t == "double":
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
+DAILY_RECORDS_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, fetch_date ORDER BY fetched_at DESC, page DESC NULLS LAST, position DESC NULLS LAST, file_name DESC) AS rn
+  FROM (
+    SELECT file_name, page, position, fetched_at, CAST(fetched_at AS DATE) AS fetch_date, unnest(r)
+    FROM (
+      SELECT file_name, page, i - 1 AS position, results[i] AS r,
+             try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S') AS fetched_at
+      FROM (SELECT file_name, page, results, generate_subscripts(results, 1) AS i FROM movie_pages)
+    ) WHERE r IS NOT NULL AND r.id IS NOT NULL AND fetched_at IS NOT NULL
+  )
+) WHERE rn = 1
+"""
+
+PROFILE_BY_DAY_SQL = " UNION ALL ".join(
+    f"SELECT fetch_date, '{c}' AS column_name, '{_RAW_TYPES[c]}' AS data_type, count(*) FILTER (WHERE {_raw_missing(c)}) AS missing, count(*) AS rows "
+    f"FROM ({DAILY_RECORDS_SQL}) GROUP BY fetch_date"
+    for c in MOVIE.record.fieldNames()
+)

@@ -26,6 +26,7 @@ CASES = [
     ("top_popular_per_genre", R.top_popular_per_genre, R.TOP_POPULAR_SQL),
     ("vote_summary_by_genre", R.vote_summary_by_genre, R.VOTE_SUMMARY_SQL),
     ("trailing_release_window", R.trailing_release_window, R.TRAILING_WINDOW_SQL),
+    ("profile_missing_by_fetch_day", R.profile_missing_by_fetch_day, R.PROFILE_BY_DAY_SQL),
 ]
 
 
