@@ -88,10 +88,12 @@ def components(memberships: DataFrame, node: str = "id", group: str = "group", m
     """Connected components of nodes linked through shared groups.
 
     ``memberships`` has one row per (node, group). Returns ``node, component``
-    where component is the smallest node of its component. Each round is two
-    aggregations and two joins; hot groups are pre-aggregated map-side and
-    their joins split by adaptive skew handling. The loop stops when a round
-    changes no label (one count per round reaches the driver).
+    where component is the smallest node of its component. Each round takes,
+    per group, the smallest label of its members and gives it back to them,
+    then jumps every label to its label's label, so chains shorten
+    geometrically instead of one link per round. Hot groups are pre-aggregated
+    map-side and their joins split by adaptive skew handling. The loop stops
+    when a round changes no label (one count per round reaches the driver).
     """
     m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     m = _checkpointed(m)
@@ -100,7 +102,10 @@ def components(memberships: DataFrame, node: str = "id", group: str = "group", m
     for _ in range(max_rounds):
         g_labels = m.join(node_labels, "n").groupBy("g").agg(F.min("c").alias("gl"))
         updated = m.join(g_labels, "g").groupBy("n").agg(F.min("gl").alias("c2"))
-        nxt = _checkpointed(node_labels.join(updated, "n").select("n", F.least("c", "c2").alias("c")))
+        merged = node_labels.join(updated, "n").select("n", F.least("c", "c2").alias("c"))
+        hop = merged.select(F.col("n").alias("c"), F.col("c").alias("cc"))
+        jumped = merged.join(hop, "c", "left").select("n", F.least("c", F.coalesce("cc", "c")).alias("c"))
+        nxt = _checkpointed(jumped)
         changed = nxt.join(node_labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old")).count()
         node_labels = nxt
         if changed == 0:

@@ -101,7 +101,8 @@ def test_clusters_match_union_find(spark, small):
 
 
 def test_components_follow_long_chains(spark):
-    chain = [(i, f"g{i // 2}") for i in range(1, 40)] + [(i, f"h{(i + 1) // 2}") for i in range(1, 40)]
+    n = 600
+    chain = [(i, f"g{i // 2}") for i in range(1, n)] + [(i, f"h{(i + 1) // 2}") for i in range(1, n)]
     df = spark.createDataFrame(chain, "id bigint, group string")
-    got = {r.id: r.component for r in S.components(df).collect()}
-    assert set(got.values()) == {1}
+    got = {r.id: r.component for r in S.components(df, max_rounds=30).collect()}
+    assert set(got.values()) == {1} and len(got) == n - 1
