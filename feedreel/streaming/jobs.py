@@ -22,7 +22,7 @@ from feedreel.operators.enrich import label_text, lookup_map, names_from_map
 from feedreel.operators.reports import order_by_count, rollup_counts
 from feedreel.operators.reshape import page_records
 from feedreel.presets import MOVIE
-from feedreel.sources.pages import ERROR_BODY, NOT_JSON, WRONG_SHAPE, classify_bodies
+from feedreel.sources.pages import ERROR_BODY, NOT_JSON, WRONG_SHAPE, classify_bodies, parse_pages
 from feedreel.streaming.state import append_once, compact_upsert_log, keyed_state, landing_stream, read_upsert_log, run_all, runs_to_end
 
 ORDER_KEY = ("fetched_at", "page", "position", "file_name")
@@ -229,3 +229,28 @@ def stream_request_error_windows(spark: SparkSession, requests_folder: str, work
 
 def request_error_windows_report(spark: SparkSession, work: str) -> DataFrame:
     return _state(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
+
+
+def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame, work: str, preset=MOVIE, files_per_batch: int = 1, schema=None, trigger=None):
+    """Keep a preset's curated table current from raw landed objects (text bodies).
+
+    Each arriving body is parsed once; usable pages of the preset's kind feed
+    the same best-copy-per-id state as :func:`stream_curate_catalog`, and each
+    batch curates only the ids it changed.
+    """
+    mapping = lookup_map(dim, "id_cat", "category")
+    fields = [f for f in preset.record.fieldNames() if f != preset.key]
+    pages = parse_pages(_source(spark, objects_folder, files_per_batch, schema), preset, keep=("file_name",))
+    recs = page_records(pages.select("file_name", "page", "results"), preset.record.fieldNames())
+    best = F.max(F.struct(*ORDER_KEY, F.struct(*fields).alias("rec"))).alias("best")
+
+    def curate(changed: DataFrame) -> DataFrame:
+        flat = changed.select(preset.key, *[F.col(f"best.rec.{f}").alias(f) for f in fields])
+        return curate_records(flat, None, preset, mapping=mapping)
+
+    q = keyed_state(recs, [preset.key], [best], f"{work}/{preset.kind}-log", f"{work}/checkpoints/{preset.kind}", f"curate_raw_{preset.kind}", transform=curate, trigger=trigger)
+    return _finish([q], trigger, lambda: curate_raw_report(spark, work, preset))
+
+
+def curate_raw_report(spark: SparkSession, work: str, preset=MOVIE) -> DataFrame:
+    return _state(spark, f"{work}/{preset.kind}-log", [preset.key]).select(*preset.output)
