@@ -42,11 +42,20 @@ def stream_job_names() -> list[str]:
     return [n for n, f in inspect.getmembers(stream_jobs, inspect.isfunction) if n.startswith("stream_") and f.__module__ == stream_jobs.__name__]
 
 
+def parse_value(value: str):
+    """'true'/'false' become booleans and whole numbers ints; anything else stays text."""
+    if value.lower() in ("true", "false"):
+        return value.lower() == "true"
+    if value.lstrip("-").isdigit():
+        return int(value)
+    return value
+
+
 def parse_params(items: list[str]) -> dict:
     out = {}
     for item in items:
         key, _, value = item.partition("=")
-        out[key] = value
+        out[key] = parse_value(value)
     return out
 
 
