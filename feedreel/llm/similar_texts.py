@@ -5,8 +5,8 @@ product with itself would count the overlap of every pair. Only blocks of it are
 computed. Two sets that are similar enough share one of their rarest n-grams, so
 only those enter; equal sets are one row; and a column multiplies with a few of
 its documents at a time, leaving out those already linked, until none is open.
-Pairs whose sizes rule the similarity out are discarded, the rest is counted on
-the whole texts. No bound is put on the size of a group or of a column.
+Pairs whose sizes or parity bits rule the similarity out are discarded, the rest
+is counted on the whole texts. No bound is put on the size of a group or of a column.
 """
 
 from __future__ import annotations
@@ -26,9 +26,11 @@ from feedreel.session import new_work_dir
 
 WORDS = 5
 PERCENT = 80
-FIRST_BLOCK, GROWTH = 1, 16
-"""Documents by which a column is multiplied in the first step, and the growth of that number from step to step."""
+FIRST_BLOCK, GROWTH = 4, 64
+"""Documents by which a column is multiplied first, and the growth of that number from step to step."""
 CHUNK = 1 << 16
+PARITY_WORDS = 8
+"""64-bit words of a set's parity bits. Each n-gram flips one bit, so two sets differ in at least as many n-grams as bits."""
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -43,6 +45,12 @@ def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield run_hashes(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
+def parity(grams: np.ndarray) -> np.ndarray:
+    """The parity bits of a set."""
+    flips = np.bincount((grams >> np.uint64(40)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def tally_rows(counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """A task's tally in numbered chunks, those without any count left out."""
     for i in range(0, len(counts), CHUNK):
@@ -68,7 +76,7 @@ def tally(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def measure(docs: DataFrame, words: int, size: int) -> DataFrame:
-    """Rows (own, id, n, node) for each of (own, id, text), and rows (chunk, counts) that tally n-grams.
+    """Rows (own, id, n, node, bits) for each of (own, id, text), and rows (chunk, counts) that tally n-grams.
 
     `node` stands for the set of n-grams: equal sets have the same one.
     """
@@ -78,18 +86,19 @@ def measure(docs: DataFrame, words: int, size: int) -> DataFrame:
         kind = None
         for batch in batches:
             kind = batch.schema.field("id").type
-            n, nodes = [], []
+            n, nodes, bits = [], [], []
             for grams in ngram_sets(batch.column("text"), words):
+                bits.append(parity(grams))
                 np.add.at(counts, (grams % np.uint64(size)).astype(np.int64), 1)
                 n.append(len(grams))
                 nodes.append(int.from_bytes(blake2b(grams.tobytes(), digest_size=8).digest(), "little", signed=True))
             nothing = pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("own"), batch.column("id"), pa.array(n, pa.int32()), pa.array(nodes, pa.int64()), *nothing], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column("own"), batch.column("id"), pa.array(n, pa.int32()), pa.array(nodes, pa.int64()), pa.array(bits, pa.list_(pa.int64())), *nothing], names=names)
         for chunk, data in tally_rows(counts) if kind else ():
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, kind), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.array([chunk], pa.int32()), pa.array([data])], names=names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, kind), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.array([chunk], pa.int32()), pa.array([data])], names=names)
 
-    names = ["own", "id", "n", "node", "chunk", "counts"]
-    return docs.mapInArrow(run, f"own long, id {docs.schema['id'].dataType.simpleString()}, n int, node long, chunk int, counts binary")
+    names = ["own", "id", "n", "node", "bits", "chunk", "counts"]
+    return docs.mapInArrow(run, f"own long, id {docs.schema['id'].dataType.simpleString()}, n int, node long, bits array<bigint>, chunk int, counts binary")
 
 
 def rare_ngrams(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -186,32 +195,40 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
 
     grams = rare_ngrams(rows, words, percent, common)
     shared = kept(grams.groupBy("gram").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("gram"), "shared")
-    incidence = kept(grams.join(shared, "gram", "left_semi").distinct(), "incidence")
-    own = nodes.groupBy("node").agg(F.min("own").alias("own"))
+    sets = measured.where("chunk is null").groupBy("node").agg(F.min("own").alias("own"), F.first("bits").alias("bits"))
+    incidence = kept(grams.join(shared, "gram", "left_semi").distinct().join(sets.select("node", "bits"), "node"), "incidence")
+    own = sets.select("node", "own")
+    differing = " + ".join(f"bit_count(bits[{i}] ^ bits_b[{i}])" for i in range(PARITY_WORDS))
+    possible = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and ({100 + percent}) * ({differing}) <= {100 - percent} * (n + n_b)"
 
     labels = spark.createDataFrame([], "node long, component long")
-    links, done, block, step = None, 0, FIRST_BLOCK, 0
+    links, done, block, step = None, 0, 0, 0
     while True:
-        labelled = incidence.join(labels, "node", "left").select("gram", "node", "n", F.coalesce("component", "node").alias("component"))
+        labelled = incidence.join(labels, "node", "left").select("gram", "node", "n", "bits", F.coalesce("component", "node").alias("component"))
         several = labelled.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("rows")).where(f"x < y and rows > {done + 1}").select("gram")
         still_open = labelled.join(several, "gram", "left_semi")
         rank = F.row_number().over(Window.partitionBy("gram").orderBy("node"))
-        factors = still_open.withColumn("rank", rank).where(F.col("rank") <= block).where(F.col("rank") > done)
-        factors = factors.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-        pairs = still_open.join(factors, "gram").where(f"node > b and component != component_b and 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-        pairs = kept(pairs.select(F.col("node").alias("a"), "b").distinct(), f"pairs-{step}")
-        if pairs.isEmpty():
-            if several.isEmpty():
-                break
-        else:
+        factors = still_open.withColumn("rank", rank).where(F.col("rank") <= max(1, block)).where(F.col("rank") > done)
+        factors = factors.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"), F.col("component").alias("component_b"))
+        pairs = still_open.join(factors, "gram").where(f"node > b and component != component_b and {possible}")
+        if block:
+            pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
+        else:  # each document only with the one that it shares most with: this links large groups at little cost
+            overlaps = pairs.groupBy("node", "b").agg(F.count("*").alias("overlap"))
+            pairs = overlaps.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
+        pairs = kept(pairs, f"pairs-{step}")
+        if not pairs.isEmpty():
             needed = own.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
             texts = maybe_in(rows, "own", members(needed.select("own"), size)).join(needed, "own").dropDuplicates(["node"]).select("node", "text")
             sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             new = kept(similar(sided.select("a", "b", "text_a", "text_b"), words, percent), f"links-{step}")
-            links = new if links is None else links.unionByName(new)
-            ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("group"))
-            labels = components(ends, "node", "group") if not links.isEmpty() else labels
-        done, block, step = block, block * GROWTH, step + 1
+            if not new.isEmpty():
+                links = new if links is None else links.unionByName(new)
+                labels = components(links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("group")), "node", "group")
+        elif block and several.isEmpty():
+            break
+        step += 1
+        done, block = block, max(FIRST_BLOCK, block * GROWTH)
 
     placed = nodes.join(labels, "node", "left").select("id", "n", F.when(F.col("n") > 0, F.coalesce("component", "node")).alias("component"))
     smallest = placed.where("n > 0").groupBy("component").agg(F.min("id").alias("group"))
