@@ -51,11 +51,13 @@ def parse_value(value: str):
     return value
 
 
-def parse_params(items: list[str]) -> dict:
+def parse_params(items: list[str], job=None) -> dict:
+    """Parameters from ``key=value`` items; those that ``job`` declares as text stay text."""
+    declared = {k: str(p.annotation) for k, p in inspect.signature(job).parameters.items()} if job else {}
     out = {}
     for item in items:
         key, _, value = item.partition("=")
-        out[key] = parse_value(value)
+        out[key] = value if declared.get(key, "").startswith("str") else parse_value(value)
     return out
 
 
@@ -86,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
     # "--cores cluster" takes the session spark-submit configured (master, checkpoint dir).
     spark = SparkSession.builder.getOrCreate() if args.cores == "cluster" else local_session(cores=args.cores)
     if args.command == "run":
-        df = batch_jobs()[args.job](spark, args.tables, **parse_params(args.param))
+        job = batch_jobs()[args.job]
+        df = job(spark, args.tables, **parse_params(args.param, job))
         if args.out:
             df.write.mode("overwrite").parquet(args.out)
         if args.show or not args.out:

@@ -18,7 +18,7 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # A landed object is named raw/{kind}/{yyyyMMdd}_{HHmmss}_{page}.json.
-NAME_PATTERN = r"^raw/([^/]+)/(\d{8}_\d{6})_(\d+)\.json$"
+NAME_PATTERN = r"^raw/([^/]+)/(\d{8}_\d{6})_(\d+)\.json\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -77,12 +77,12 @@ def is_missing(c: str, dtype: T.DataType, tokens: tuple[str, ...] = ("None", "NU
 
 def parse_date(c: str | Column) -> Column:
     """Strict yyyy-MM-dd calendar date, NULL when blank or invalid (never raises)."""
-    return F.try_to_date(col_of(c), "yyyy-MM-dd")
+    return F.when(F.length(col_of(c)) == 10, F.try_to_date(col_of(c), "yyyy-MM-dd"))
 
 
 def fetch_time(file_name: str | Column) -> Column:
     """Fetch time written in a landed file name, read as UTC; NULL if absent or unreal."""
-    stamp = F.regexp_extract(col_of(file_name), r"(\d{8}_\d{6})_\d+\.json$", 1)
+    stamp = F.regexp_extract(col_of(file_name), r"(\d{8}_\d{6})_\d+\.json\z", 1)
     return F.when(stamp != "", F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyyMMdd_HHmmssX")))
 
 

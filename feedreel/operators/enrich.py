@@ -34,14 +34,15 @@ def lookup_map(dim: DataFrame, key: str, label: str, limit: int = MAP_LOOKUP_LIM
     """The lookup as a map literal, or None when it has more than ``limit`` rows.
 
     Only a lookup whose size has just been checked is brought to the driver.
-    A key listed twice keeps its last name.
+    A key listed twice has its first name in alphabetical order.
     """
     rows = dim.select(key, label).where(F.col(key).isNotNull()).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
     pairs = {}
     for r in rows:
-        pairs[r[0]] = r[1]
+        if r[0] not in pairs or (r[1] is not None and (pairs[r[0]] is None or r[1] < pairs[r[0]])):
+            pairs[r[0]] = r[1]
     if not pairs:
         return F.create_map().cast("map<bigint,string>")
     return F.map_from_arrays(
@@ -59,7 +60,7 @@ def names_from_map(codes: Column, mapping: Column) -> Column:
 def unknown_count(codes: Column, mapping: Column) -> Column:
     """How many elements of ``codes`` the lookup does not know (0 for NULL)."""
     misses = F.filter(codes, lambda c: c.isNull() | F.try_element_at(mapping, c).isNull())
-    return F.coalesce(F.size(misses), F.lit(0)).cast("int")
+    return F.when(codes.isNull(), 0).otherwise(F.size(misses)).cast("int")
 
 
 def label_text(labels: Column, sep: str = LIST_SEP, empty: str = EMPTY) -> Column:
@@ -108,7 +109,8 @@ def decode_codes(
         return out
 
     bridge = explode_codes(df.select(key, column), column, "_code", "_pos").drop(column)
-    joined = bridge.join(dim.select(F.col(dim_key).alias("_code"), F.col(dim_label).alias("_label")), "_code", "left")
+    names = dim.groupBy(F.col(dim_key).alias("_code")).agg(F.min(dim_label).alias("_label"))
+    joined = bridge.join(names, "_code", "left")
     aggs = [ordered_labels("_label", "_pos").alias(output)]
     if unknown:
         aggs.append(F.count_if(F.col("_pos").isNotNull() & F.col("_label").isNull()).cast("int").alias(unknown))

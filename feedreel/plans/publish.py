@@ -50,26 +50,29 @@ def register_catalog_view(spark: SparkSession, tables: str, name: str = "catalog
     return spark.sql(f"SELECT * FROM {name}")
 
 
-def save_catalog_table(spark: SparkSession, tables: str, mode: str = "errorifexists") -> DataFrame:
-    """The catalog saved as a managed Parquet table and read back."""
-    _, db = run_space(spark, "table")
-    return save_table(catalog(spark, tables), f"{db}.movie_catalog", mode)
+def save_catalog_table(spark: SparkSession, tables: str, mode: str = "errorifexists", name: str | None = None) -> DataFrame:
+    """The catalog saved as the managed Parquet table ``name`` and read back.
+
+    Without a name it goes into a new database of its own.
+    """
+    name = name or f"{run_space(spark, 'table')[1]}.movie_catalog"
+    return save_table(catalog(spark, tables), name, mode)
 
 
-def export_catalog_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """The catalog exported as one CSV file with a header, twice (the second
-    replaces the first), and read back with the catalog's types."""
-    folder, _ = run_space(spark, "export")
+def export_catalog_csv(spark: SparkSession, tables: str, folder: str | None = None, file_name: str = "movie_catalog.csv") -> DataFrame:
+    """The catalog exported as one CSV file with a header, and read back with the catalog's types.
+
+    Without a folder it goes into a new one below the session's shared folder.
+    """
     c = catalog(spark, tables)
-    export_csv(c, f"{folder}/csv", "movie_catalog.csv")
-    path = export_csv(c, f"{folder}/csv", "movie_catalog.csv")
+    path = export_csv(c, folder or f"{new_work_dir(spark, 'export')}/csv", file_name)
     return read_csv(spark, path, c.schema)
 
 
-def save_external_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """The catalog as a table whose Parquet files live under a chosen path."""
-    folder, db = run_space(spark, "external")
-    return save_external_table(catalog(spark, tables), f"{db}.movie_catalog", f"{folder}/files/movie_catalog")
+def save_external_catalog(spark: SparkSession, tables: str, name: str | None = None, path: str | None = None) -> DataFrame:
+    """The catalog as the table ``name`` whose Parquet files live under ``path``; by default both are new."""
+    folder, db = run_space(spark, "external") if not (name and path) else ("", "")
+    return save_external_table(catalog(spark, tables), name or f"{db}.movie_catalog", path or f"{folder}/files/movie_catalog")
 
 
 def create_table_as_select(spark: SparkSession, tables: str) -> DataFrame:

@@ -89,12 +89,12 @@ def validate_objects(objects: DataFrame, preset=MOVIE) -> DataFrame:
 
 
 def curate_from_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily job: parse every raw body once into a validated table
+    """The daily job: parse every raw movie body once into a validated table
     (partitioned by status), quarantine the unusable objects, curate the usable
     movie pages and publish the catalog as a view, a Parquet table and one CSV.
     Returns the published table read back."""
     out = new_work_dir(spark, "daily")
-    validate_objects(landed_pages(spark, tables)).write.partitionBy("status").parquet(f"{out}/validated")
+    validate_objects(landed_pages(spark, tables).where(F.col("kind") == MOVIE.kind)).write.partitionBy("status").parquet(f"{out}/validated")
     validated = spark.read.parquet(f"{out}/validated")
     bad = validated.where(F.col("status") != "ok").select("file_name", "landed_at", "kind", "size_bytes", "body", F.col("status").alias("reason"))
     bad.dropDuplicates(["file_name", "landed_at"]).write.partitionBy("reason").parquet(f"{out}/quarantine")
@@ -137,7 +137,7 @@ def replayed_page_files(spark: SparkSession, tables: str) -> DataFrame:
     24 bytes per row are shuffled, never the pages themselves.
     """
     pages = movie_pages(spark, tables)
-    row = F.struct(*pages.columns)
+    row = F.to_json(F.struct(*pages.columns), {"ignoreNullFields": "false"})  # hashes of the columns would skip NULLs
     hashed = pages.select("file_name", F.xxhash64(row).alias("h1"), F.xxhash64(F.lit("salt"), row).alias("h2"))
     agg = hashed.groupBy("file_name").agg(
         F.count("*").alias("copies"),
@@ -148,12 +148,10 @@ def replayed_page_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def land_raw_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Land every listed object once in a raw zone (text, partitioned by kind and
-    fetch date), land the same listing again to show it adds nothing, and read
-    the zone back."""
+    fetch date) and read the zone back."""
     zone = new_work_dir(spark, "raw-zone")
     objs = landed_pages(spark, tables).select("file_name", "kind", "body", "landed_at")
     land_objects(objs, zone)
-    land_objects(objs, zone)
     return read_raw_zone(spark, zone).select("file_name", "kind", "fetched_at", "page", "body")
 
 

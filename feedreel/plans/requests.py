@@ -93,14 +93,14 @@ def pages_to_refetch(spark: SparkSession, tables: str) -> DataFrame:
     """Per run, every page from 1 to the reported count that was never saved, with
     its last status and attempts: the resume point of a stopped run."""
     p = run_pages(requests(spark, tables))
-    runs = p.where(F.col("reported_pages").isNotNull()).groupBy("run_started_at").agg(
+    runs = p.where(F.col("reported_pages") >= 1).groupBy("run_started_at").agg(
         F.first("reported_pages").alias("reported_pages"),
         F.first("release_date_gte").alias("release_date_gte"),
         F.first("release_date_lte").alias("release_date_lte"),
     )
     wanted = runs.select(
         "run_started_at", "release_date_gte", "release_date_lte", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("reported_pages"))).alias("page")
-    ).where(F.col("page") >= 1)
+    )
     known = p.select("run_started_at", "page", "saved", "last_status", "attempts")
     todo = wanted.join(known, ["run_started_at", "page"], "left").where(~F.coalesce(F.col("saved"), F.lit(False)))
     return todo.select(
@@ -135,9 +135,9 @@ def fetch_window_coverage(spark: SparkSession, tables: str) -> DataFrame:
     runs = r.groupBy("run_started_at").agg(
         F.min("release_date_gte").alias("gte"), F.min("release_date_lte").alias("lte"), F.bool_or(_saved()).alias("saved")
     )
-    days = runs.select(
-        F.explode(F.sequence(parse_date("gte"), parse_date("lte"))).alias("release_day"), "saved"
-    ).where(F.col("release_day").isNotNull())
+    # A window that ends before it starts holds no day; sequence() would count it backwards.
+    span = F.when(parse_date("gte") <= parse_date("lte"), F.sequence(parse_date("gte"), parse_date("lte")))
+    days = runs.select(F.explode(span).alias("release_day"), "saved")
     return days.groupBy("release_day").agg(F.count("*").alias("runs"), F.count_if("saved").alias("saved_runs"))
 
 
@@ -167,7 +167,7 @@ def run_files(spark: SparkSession, tables: str) -> DataFrame:
         "file_name",
         "page",
         "total_results",
-        F.coalesce(F.size(recs), F.lit(0)).cast("bigint").alias("n"),
+        F.when(F.col("results").isNull(), 0).otherwise(F.size(recs)).cast("bigint").alias("n"),
         F.filter(F.transform(recs, lambda r: r["id"]), lambda x: x.isNotNull()).alias("ids"),
     ).dropDuplicates(["file_name"])
     return saved.join(files, "file_name")

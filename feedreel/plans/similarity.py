@@ -16,6 +16,7 @@ over groups until nothing changes, with lineage cut by checkpoints.
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def near_duplicate_titles(spark: SparkSession, tables: str, threshold: float = T
     return similar_pairs(items, "id", "release_date", "grams", threshold)
 
 
-def components(memberships: DataFrame, node: str = "id", group: str = "group", max_rounds: int = 64) -> DataFrame:
+def components(memberships: DataFrame, node: str = "id", group: str = "group", max_rounds: int | None = None) -> DataFrame:
     """Connected components of nodes linked through shared groups.
 
     ``memberships`` has one row per (node, group). Returns ``node, component``
@@ -93,13 +94,14 @@ def components(memberships: DataFrame, node: str = "id", group: str = "group", m
     then jumps every label to its label's label, so chains shorten
     geometrically instead of one link per round. Hot groups are pre-aggregated
     map-side and their joins split by adaptive skew handling. The loop stops
-    when a round changes no label (one count per round reaches the driver).
+    when a round changes no label (one count per round reaches the driver);
+    ``max_rounds`` makes it an error to need more.
     """
     m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     m = _checkpointed(m)
     labels = m.groupBy("g").agg(F.min("n").alias("l"))
     node_labels = _checkpointed(m.join(labels, "g").groupBy("n").agg(F.min("l").alias("c")))
-    for _ in range(max_rounds):
+    for _ in count() if max_rounds is None else range(max_rounds):
         g_labels = m.join(node_labels, "n").groupBy("g").agg(F.min("c").alias("gl"))
         updated = m.join(g_labels, "g").groupBy("n").agg(F.min("gl").alias("c2"))
         merged = node_labels.join(updated, "n").select("n", F.least("c", "c2").alias("c"))

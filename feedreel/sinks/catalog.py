@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # NULL is written as \N so that it stays distinct from '' (written as "") and
 # from any text; quotes are doubled, padding is kept.
@@ -87,6 +88,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
 
 
+def _marked_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Text cells that look like the NULL marker behind backslashes, rewritten."""
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
 def export_csv(df: DataFrame, folder: str, file_name: str, single_file: bool = True) -> str:
     """Write ``df`` as CSV with a header, quoting so every value round-trips.
 
@@ -98,6 +105,7 @@ def export_csv(df: DataFrame, folder: str, file_name: str, single_file: bool = T
     into ``folder/file_name`` as a directory.
     """
     spark = df.sparkSession
+    df = _marked_text(df, r"^(\\+N)\z", r"\\$1")  # one more backslash tells text from the NULL marker
     target = f"{folder.rstrip('/')}/{file_name}"
     if not single_file:
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
@@ -121,7 +129,8 @@ def export_csv(df: DataFrame, folder: str, file_name: str, single_file: bool = T
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV written by :func:`export_csv` with the given schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    cells = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return _marked_text(cells, r"^\\(\\+N)\z", "$1")
 
 
 def publish_catalog(df: DataFrame, view: str, table: str, csv_folder: str, csv_name: str) -> DataFrame:

@@ -52,8 +52,9 @@ def land_objects(objects: DataFrame, uri: str) -> None:
     )
     if _zone_exists(spark, uri):
         landed = read_raw_zone(spark, uri).select("file_name", "kind", "fetch_date")
-        dates = incoming.select("kind", "fetch_date").distinct()
-        landed = landed.join(dates, ["kind", "fetch_date"], "left_semi").select("file_name")
+        dates = incoming.select(F.col("kind").alias("k"), F.col("fetch_date").alias("d")).distinct()
+        same_day = (F.col("kind") == F.col("k")) & F.col("fetch_date").eqNullSafe(F.col("d"))  # names without a real time have no date
+        landed = landed.join(dates, same_day, "left_semi").select("file_name")
         incoming = incoming.join(landed, "file_name", "left_anti")
     (
         incoming.select("file_name", "fetched_at", "page", "landed_at", "body", "kind", "fetch_date")

@@ -31,16 +31,13 @@ def _text(body: str | Column) -> Column:
 def document(body: str | Column) -> Column:
     """The body as a VARIANT after dropping one leading U+FEFF; NULL when not JSON.
 
-    The parser stops after the first complete value, so a body that opens an
-    object or array but does not end with its closing bracket (text trailing
-    after the document) is not JSON either.
+    The parser stops after the first complete value, so the body is parsed as
+    the first of two array elements: only when the second one is found right
+    behind it does nothing else trail after the document.
     """
-    text = _text(body)
-    ws = F.lit(" \t\n\r")
-    first = F.substring(F.ltrim(text, ws), 1, 1)
-    last = F.substring(F.rtrim(text, ws), -1, 1)
-    unclosed = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
-    return F.when(~unclosed, F.try_parse_json(text))
+    pair = F.try_parse_json(F.concat(F.lit("["), _text(body), F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _has(doc: Column, path: str) -> Column:

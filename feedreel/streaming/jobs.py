@@ -27,10 +27,6 @@ from feedreel.streaming.state import append_once, compact_upsert_log, keyed_stat
 
 ORDER_KEY = ("fetched_at", "page", "position", "file_name")
 LATE_AFTER_HOURS = 24
-# Watermark delay for streams that arrive in event-time order: repeated rows
-# share their event time, so deduplication state older than this is dropped
-# without losing any row, and state stays bounded however long the stream runs.
-DEDUPE_DELAY = "1 hour"
 BAD_COUNTS = ("objects", "bad", "not_json", "error_body", "wrong_shape")
 
 
@@ -101,15 +97,14 @@ def genre_rollup_report(spark: SparkSession, work: str) -> DataFrame:
 def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """Objects and unusable objects per kind and landing hour, counted as objects arrive.
 
-    Exact repeats (same name and landing time) are dropped by watermarked
-    streaming deduplication before the counts are updated.
+    Exact repeats (same name and landing time) are dropped before the counts are
+    updated. One state row for each object keeps this right however late it comes.
     """
     src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "landed_at", "kind", "body")
     rows = (
         classify_bodies(src)
         .select("file_name", "landed_at", "kind", "reason")
-        .withWatermark("landed_at", DEDUPE_DELAY)
-        .dropDuplicatesWithinWatermark(["file_name", "landed_at"])
+        .dropDuplicates(["file_name", "landed_at"])
     )
     aggs = [
         F.count("*").alias("objects"),
@@ -156,7 +151,7 @@ def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str,
         "file_name",
         "landed_at",
         fetch_time("file_name").alias("fetched_at"),
-        F.size(F.filter("results", lambda r: r.isNotNull())).alias("n"),
+        F.when(F.col("results").isNotNull(), F.size(F.filter("results", lambda r: r.isNotNull()))).alias("n"),
         F.filter(F.transform("results", lambda r: r["id"]), lambda x: x.isNotNull()).alias("ids"),
     ).withColumns(
         {
@@ -212,10 +207,10 @@ def dedupe_landed_objects_report(spark: SparkSession, work: str) -> DataFrame:
 def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int = 1, minutes: int = 10, schema=None, trigger=None):
     """Tumbling windows (aligned to the UTC hour) of requests, failures and throttling.
 
-    Request ids are deduplicated across batches by watermarked streaming
-    deduplication before the windows are updated.
+    Repeated request ids are dropped before the windows are updated, in whatever
+    order the log arrives.
     """
-    src = _source(spark, requests_folder, files_per_batch, schema).withWatermark("requested_at", DEDUPE_DELAY).dropDuplicatesWithinWatermark(["request_id"])
+    src = _source(spark, requests_folder, files_per_batch, schema).dropDuplicates(["request_id"])
     aggs = [
         F.count("*").alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failed"),

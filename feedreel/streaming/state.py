@@ -78,10 +78,28 @@ def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=
     return latest if keep_batch else latest.drop(BATCH)
 
 
+def _last_written(spark: SparkSession, path: str) -> int | None:
+    """The last batch of the log before any that is not completely written."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    last = None
+    for batch in sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}=")):
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{BATCH}={batch}/_SUCCESS")):
+            break
+        last = batch
+    return last
+
+
 def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], every: int = 20) -> None:
-    """Snapshot the current state once ``every`` batches have arrived since the last snapshot."""
+    """Snapshot the current state once ``every`` batches have been written since the last snapshot.
+
+    A batch counts once its ``_SUCCESS`` file exists, so one that is still being
+    written is left to the log.
+    """
     done = _snapshots(spark, path)
-    top = spark.read.parquet(path).select(F.max(BATCH)).collect()[0][0]
+    top = _last_written(spark, path)
     if top is None or top - (done[-1] if done else -1) < every:
         return
     state = read_upsert_log(spark, path, keys, keep_batch=True).where(F.col(BATCH) <= top)

@@ -203,3 +203,39 @@ def test_results_do_not_depend_on_session_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert in_utc == elsewhere
+
+
+def test_trailing_content_is_not_json(spark):
+    from feedreel.sources.pages import classify_bodies
+
+    page = '{"page": 1, "results": []}'
+    bodies = {page: None, f"﻿ {page} \n": None, page + "}": "not_json", f"{page} {page}": "not_json", "5 x": "not_json", "5": "wrong_shape", "": "not_json", page + ',"end"': "not_json"}
+    rows = classify_bodies(spark.createDataFrame([(b,) for b in bodies], "body string")).select("body", "reason").collect()
+    assert {r.body: r.reason for r in rows} == bodies
+
+
+def test_objects_without_a_fetch_time_land_once(spark, tmp_path):
+    from feedreel.sinks.raw_zone import land_objects, read_raw_zone
+
+    objects = spark.createDataFrame([("raw/movie/unnamed.json", "movie", "{}"), ("raw/movie/20240101_000000_1.json", "movie", "{}")], "file_name string, kind string, body string")
+    for _ in range(2):
+        land_objects(objects, f"{tmp_path}/zone")
+    assert read_raw_zone(spark, f"{tmp_path}/zone").count() == 2
+
+
+def test_csv_keeps_null_markers_and_empty_text(spark, tmp_path):
+    from feedreel.sinks.catalog import export_csv, read_csv
+
+    rows = [(0, "\\\\N"), (1, "\\N"), (2, None), (3, ""), (4, '""'), (5, " a,\n\"b\" ")]
+    df = spark.createDataFrame(rows, "id int, title string")
+    assert sorted(map(tuple, read_csv(spark, export_csv(df, str(tmp_path), "out.csv"), df.schema).collect())) == rows
+
+
+def test_repeated_lookup_code_has_one_name_in_both_strategies(spark):
+    from feedreel.operators.enrich import decode_codes
+
+    rows = spark.createDataFrame([(1, [18]), (2, None)], "id int, codes array<bigint>")
+    lookup = spark.createDataFrame([(18, "Drama2"), (18, "Drama")], "id_cat bigint, category string")
+    for strategy in ("map", "join"):
+        got = {r.id: (r.labels, r.unknown) for r in decode_codes(rows, "codes", lookup, "id", unknown="unknown", strategy=strategy).collect()}
+        assert got[1] == (["Drama"], 0) and got[2][1] == 0
