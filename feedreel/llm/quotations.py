@@ -40,7 +40,7 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
     messages = messages.drop("own_text", "quote_depth", "reply_to")
     parsed = messages.withColumn("__lines", lines(F.col(text)))
     own = F.filter("__lines", lambda x: (x["level"] == 0) & ~x["introduces"])
-    parsed = parsed.withColumn("own_text", F.trim(F.array_join(F.transform(own, lambda x: x["text"]), "\n"))).withColumn("quote_depth", F.coalesce(F.array_max(F.transform("__lines", lambda x: x["level"])), F.lit(0)))
+    parsed = parsed.withColumn("own_text", F.regexp_replace(F.array_join(F.transform(own, lambda x: x["text"]), "\n"), r"^\s+|\s+\z", "")).withColumn("quote_depth", F.coalesce(F.array_max(F.transform("__lines", lambda x: x["level"])), F.lit(0)))
     passages = parsed.select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.explode("__lines").alias("line"))
     passages = passages.select("c", "t", F.col("line.level").alias("level"), F.xxhash64(normal(F.col("line.text"))).alias("passage"), F.trim(normal(F.col("line.text"))).alias("plain")).where("plain != '' and level < 2")
     written = passages.where("level = 0").select("c", "passage", F.col("t").alias("source")).distinct()
