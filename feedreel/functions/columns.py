@@ -96,6 +96,12 @@ def name_page(file_name: str | Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
+def names_a_page(file_name: str | Column) -> Column:
+    """Whether a name is that of a landed page: the pattern kept, a real fetch time, a page from 1 on."""
+    page = F.coalesce(name_page(file_name) >= 1, F.lit(False))
+    return F.coalesce(col_of(file_name).rlike(NAME_PATTERN) & fetch_time(file_name).isNotNull() & page, F.lit(False))
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     micros = F.unix_micros(col_of(ts))

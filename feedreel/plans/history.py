@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedreel.functions.columns import utc_date
 from feedreel.operators.clean import dedupe_by_key
 from feedreel.operators.reshape import page_records
 from feedreel.plans.catalog import CURATED_CATALOG_SQL, catalog, movie_pages
@@ -103,6 +104,17 @@ def catalog_diff_vs_published(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("id", "change", F.when(F.col("change") == "changed", F.array_join("_d", ",")).otherwise("").alias("changed_columns"))
 
 
+def weekly_vote_gainers(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
+    """Per week (from Monday, UTC), the ``n`` titles that gained the most votes since their last copy before it."""
+    counted = versions(spark, tables).where(F.col("vote_count").isNotNull())
+    week = F.trunc(utc_date("fetched_at"), "week").cast("date").alias("week_start")
+    last = counted.groupBy("id", week).agg(F.max_by(F.struct("vote_count", "title"), "fetched_at").alias("last"))
+    before = F.lag("last.vote_count").over(Window.partitionBy("id").orderBy("week_start"))
+    gains = last.select("week_start", "id", "last.title", (F.col("last.vote_count") - before).alias("votes_gained")).where(F.col("votes_gained") > 0)
+    chart = Window.partitionBy("week_start").orderBy(F.col("votes_gained").desc(), "id")
+    return gains.withColumn("rank", F.row_number().over(chart)).where(F.col("rank") <= n).select("week_start", "rank", "id", "title", "votes_gained")
+
+
 # Equivalent SQL (DuckDB).
 
 VERSIONS_SQL = r"""
@@ -155,3 +167,15 @@ SELECT coalesce(n.id, p.id) AS id,
        CASE WHEN p.id IS NOT NULL AND n.id IS NOT NULL THEN {_DIFF_LIST} ELSE '' END AS changed_columns
 FROM n FULL JOIN p ON n.id = p.id
 """
+
+VOTE_GAINERS_SQL = f"""
+WITH v AS (SELECT *, CAST(date_trunc('week', fetched_at) AS DATE) AS week_start FROM ({VERSIONS_SQL}) WHERE vote_count IS NOT NULL),
+w AS (SELECT id, week_start, max(fetched_at) AS last_fetch FROM v GROUP BY ALL),
+g AS (
+  SELECT w.week_start, id, v.title,
+         v.vote_count - (SELECT arg_max(e.vote_count, e.fetched_at) FROM v e WHERE e.id = w.id AND e.week_start < w.week_start) AS votes_gained
+  FROM w JOIN v USING (id) WHERE v.fetched_at = w.last_fetch
+)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY votes_gained DESC, id) AS INTEGER) AS rank, id, title, votes_gained
+FROM g WHERE votes_gained > 0 QUALIFY rank <= 20
+"""

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedreel.operators.clean import curate_records, dedupe_by_key, latest_first
+from feedreel.operators.enrich import decode_codes, label_text
 from feedreel.operators.reshape import page_records
 from feedreel.plans.catalog import CURATED_CATALOG_SQL, catalog, genre_codes, movie_pages
 from feedreel.plans.history import published_catalog
-from feedreel.presets import MOVIE
+from feedreel.presets import LIST_SEP, MOVIE
 from feedreel.session import new_work_dir
 from feedreel.sinks.catalog import (
     create_database,
@@ -30,6 +31,10 @@ from feedreel.sinks.catalog import (
     save_table,
 )
 
+# Where the image links of earlier publications point.
+OLD_IMAGE_PREFIX = "img.catalog-cdn.invalid/t/p/w600_and_h900_bestv2"
+MAX_TEXT = 2**31 - 1
+
 
 def run_space(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """A fresh folder and a database located in it, for one run of a job."""
@@ -102,9 +107,13 @@ def upsert_table(spark: SparkSession, table: str, new: DataFrame, folder: str, k
     the old version or the new one, never a mix. Rerunning with the same input
     gives the same table.
     """
-    current = spark.table(table)
+    return replace_rows(spark, table, upsert(new, spark.table(table), key), folder)
+
+
+def replace_rows(spark: SparkSession, table: str, rows: DataFrame, folder: str) -> DataFrame:
+    """Put ``rows`` in place of an external table's content: written in full first, then swapped in."""
     version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex}"
-    upsert(new, current, key).write.mode("errorifexists").parquet(version)
+    rows.write.mode("errorifexists").parquet(version)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
@@ -128,6 +137,28 @@ def merge_catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return upsert_table(spark, table, new, f"{folder}/versions")
 
 
+def repaired(published: DataFrame, dim: DataFrame, old_prefix: str) -> DataFrame:
+    """Published rows with genres decoded anew from their codes and image links at the current address.
+
+    Rows without an id are dropped. Repaired rows repair to themselves.
+    """
+    codes = F.transform(F.split("genre_ids", LIST_SEP), lambda c: c.try_cast("bigint"))  # 'empty' is no number
+    rows = decode_codes(published.where(F.col("id").isNotNull()).withColumn("_codes", codes), "_codes", dim, "id", output="_labels")
+
+    def moved(c: str) -> Column:
+        return F.when(F.col(c).startswith(old_prefix), F.concat(F.lit(MOVIE.image_prefix), F.substring(c, len(old_prefix) + 1, MAX_TEXT))).otherwise(F.col(c))
+
+    links = {c: moved(c) for c in MOVIE.image_columns}
+    return rows.withColumns({MOVIE.label: label_text(F.col("_labels")), **links}).select(*published.columns)
+
+
+def repair_published_catalog(spark: SparkSession, tables: str, old_prefix: str = OLD_IMAGE_PREFIX) -> DataFrame:
+    """Repair the published catalog table in place and return it; readers see the old rows or the new ones."""
+    folder, db = run_space(spark, "repair")
+    table = published_table(spark, tables, db)
+    return replace_rows(spark, table, repaired(spark.table(table), genre_codes(spark, tables), old_prefix), f"{folder}/versions")
+
+
 STATE_COLUMNS = ("fetched_at", "file_name", "page", "position")
 
 
@@ -207,3 +238,14 @@ SELECT * FROM n
 UNION ALL
 SELECT * FROM published_catalog p WHERE p.id IS NULL OR p.id NOT IN (SELECT id FROM n)
 """
+
+REPAIRED_CATALOG_SQL = f"""
+WITH p AS (SELECT * FROM published_catalog WHERE id IS NOT NULL),
+codes AS (SELECT id, unnest(string_split(genre_ids, ', ')) AS code, generate_subscripts(string_split(genre_ids, ', '), 1) AS i FROM p),
+names AS (SELECT c.id, string_agg(category, ', ' ORDER BY i) AS genre FROM codes c JOIN genre_codes g ON CAST(g.id_cat AS VARCHAR) = c.code GROUP BY c.id)
+SELECT p.* REPLACE (
+  CASE WHEN starts_with(backdrop_path, '{OLD_IMAGE_PREFIX}') THEN '{MOVIE.image_prefix}' || substr(backdrop_path, {len(OLD_IMAGE_PREFIX) + 1}) ELSE backdrop_path END AS backdrop_path,
+  CASE WHEN starts_with(poster_path, '{OLD_IMAGE_PREFIX}') THEN '{MOVIE.image_prefix}' || substr(poster_path, {len(OLD_IMAGE_PREFIX) + 1}) ELSE poster_path END AS poster_path,
+  coalesce((SELECT n.genre FROM names n WHERE n.id = p.id), 'empty') AS genre)
+FROM p
+"""

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from feedreel.functions.columns import NAME_PATTERN, fetch_time, name_page
-from feedreel.operators.clean import curate_pages, latest_records
+from feedreel.functions.columns import fetch_time, name_kind, name_page, names_a_page, utc_date
+from feedreel.operators.clean import curate_pages, curate_records, latest_records
 from feedreel.plans.catalog import CURATED_CATALOG_SQL, LATEST_RECORDS_SQL, genre_codes, movie_pages
-from feedreel.presets import MOVIE, TV
+from feedreel.presets import LANDED_OBJECT, MOVIE, TV, FeedPreset
 from feedreel.session import new_work_dir
-from feedreel.sinks.catalog import create_database, publish_catalog
-from feedreel.sinks.raw_zone import land_objects, read_raw_zone
+from feedreel.sinks.catalog import create_database, publish_catalog, save_table
+from feedreel.sinks.raw_zone import archive_objects, land_objects, read_archive, read_raw_zone
 from feedreel.sources.pages import bad_objects, classify_bodies, parse_pages, typed_page
 from feedreel.sources.tables import read_table
 
@@ -31,12 +32,11 @@ def landed_pages(spark: SparkSession, tables: str) -> DataFrame:
 def load_landed_movie_pages(spark: SparkSession, tables: str) -> DataFrame:
     """One row per usable movie page file: fetch time, page fields and per-page record stats.
 
-    The per-page measures are computed on the parsed body where it is read, so
-    only small rows are shuffled when repeated listings of a name collapse.
+    Unusable bodies go to the run's quarantine. The per-page measures are
+    computed where a page is read, so only small rows are shuffled when repeated
+    listings of a name collapse.
     """
-    objs = landed_pages(spark, tables).where(F.col("kind") == "movie")
-    c = classify_bodies(objs.select("file_name", "kind", "body"))
-    pages = c.where(F.col("reason").isNull()).select("file_name", *typed_page(F.col("_doc"), MOVIE.record))
+    pages = usable_pages(landed_pages(spark, tables), MOVIE, new_work_dir(spark, "load"))
     ids = F.filter(F.transform("results", lambda r: r["id"]), lambda x: x.isNotNull())
     stats = pages.select(
         "file_name",
@@ -71,7 +71,13 @@ def raw_movie_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return curate_pages(pages, genre_codes(spark, tables), MOVIE)
 
 
-def validate_objects(objects: DataFrame, preset=MOVIE) -> DataFrame:
+def preset_objects(preset: FeedPreset) -> T.StructType:
+    """Schema of validated objects, but for their status."""
+    objects = [f for f in LANDED_OBJECT if f.name != "body"] + [LANDED_OBJECT["body"]]
+    return T.StructType(objects + preset.page.fields)
+
+
+def validate_objects(objects: DataFrame, preset: FeedPreset = MOVIE) -> DataFrame:
     """Every object parsed once: ``status`` is 'ok' or the rejection reason.
 
     Usable pages of the preset's kind carry their typed page fields; unusable
@@ -88,21 +94,53 @@ def validate_objects(objects: DataFrame, preset=MOVIE) -> DataFrame:
     return typed
 
 
-def curate_from_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
-    """The daily job: parse every raw movie body once into a validated table
-    (partitioned by status), quarantine the unusable objects, curate the usable
-    movie pages and publish the catalog as a view, a Parquet table and one CSV.
-    Returns the published table read back."""
-    out = new_work_dir(spark, "daily")
-    validate_objects(landed_pages(spark, tables).where(F.col("kind") == MOVIE.kind)).write.partitionBy("status").parquet(f"{out}/validated")
-    validated = spark.read.parquet(f"{out}/validated")
+def usable_pages(objects: DataFrame, preset: FeedPreset, out: str) -> DataFrame:
+    """The usable pages of the preset's kind, read back from a table below ``out``.
+
+    Each body is parsed once, into a validated table partitioned by status. The
+    unusable ones are kept, with their reason, in the quarantine beside it.
+    """
+    spark = objects.sparkSession
+    validate_objects(objects.where(F.col("kind") == preset.kind), preset).write.partitionBy("status").parquet(f"{out}/validated")
+    # The status column is declared: a table without any object has no folder to tell it by.
+    schema = T.StructType([*preset_objects(preset).fields, T.StructField("status", T.StringType())])
+    validated = spark.read.schema(schema).parquet(f"{out}/validated")
     bad = validated.where(F.col("status") != "ok").select("file_name", "landed_at", "kind", "size_bytes", "body", F.col("status").alias("reason"))
     bad.dropDuplicates(["file_name", "landed_at"]).write.partitionBy("reason").parquet(f"{out}/quarantine")
-    pages = validated.where(F.col("status") == "ok").select("file_name", "page", "results")
+    return validated.where(F.col("status") == "ok").select("file_name", *preset.page.fieldNames())
+
+
+def curate_from_raw_zone(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily job: parse every raw movie body once, quarantine the unusable
+    objects, curate the usable pages and publish the catalog as a view, a Parquet
+    table and one CSV. Returns the published table read back."""
+    out = new_work_dir(spark, "daily")
+    pages = usable_pages(landed_pages(spark, tables), MOVIE, out)
     db = create_database(spark, "daily_" + out.rsplit("-", 1)[-1], f"{out}/warehouse")
     return publish_catalog(curate_pages(pages, genre_codes(spark, tables), MOVIE), "movie_catalog", f"{db}.movie_catalog", f"{out}/export", "movie_catalog.csv")
 
 
+# Fields of tv records under the names that movie records give them.
+SHOW_FIELDS = {"name": "title", "original_name": "original_title", "first_air_date": "release_date"}
+
+
+def curate_all_kinds(spark: SparkSession, tables: str, name: str | None = None) -> DataFrame:
+    """The daily job for movies and tv: one catalog with a ``kind`` column, saved as the table ``name``.
+
+    Each kind is decoded with its own lookup; unusable bodies of both go to the
+    run's quarantine. Running it again replaces the table. Without a name the
+    table goes into a new database.
+    """
+    out = new_work_dir(spark, "daily-all")
+    objects = landed_pages(spark, tables)
+    movies = curate_pages(usable_pages(objects, MOVIE, f"{out}/movie"), genre_codes(spark, tables), MOVIE)
+    shows = latest_records(usable_pages(objects, TV, f"{out}/tv"), TV).withColumnsRenamed(SHOW_FIELDS)
+    shows = curate_records(shows, read_table(spark, tables, "tv_genre_codes"), MOVIE)
+    both = movies.select(F.lit("movie").alias("kind"), "*").unionByName(shows.select(F.lit("tv").alias("kind"), "*"))
+    name = name or f"{create_database(spark, 'daily_' + out.rsplit('-', 1)[-1], f'{out}/warehouse')}.catalog"
+    return save_table(both, name, "overwrite")
+
+
 def curate_tv_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """The tv catalog from raw tv bodies, with the movie catalog's cleaning rules."""
     pages = parse_pages(landed_pages(spark, tables), TV, keep=("file_name",))
@@ -116,14 +154,12 @@ def page_lineage(spark: SparkSession, tables: str) -> DataFrame:
     unreal time or a page below 1, get NULLs and ``name_valid`` false.
     """
     files = movie_pages(spark, tables).select("file_name", "page").dropDuplicates(["file_name"])
-    fetched = fetch_time("file_name")
-    number = name_page("file_name")
-    valid = F.col("file_name").rlike(NAME_PATTERN) & fetched.isNotNull() & F.coalesce(number >= 1, F.lit(False))
+    valid = names_a_page("file_name")
     out = files.select(
         "file_name",
-        F.when(valid, F.regexp_extract("file_name", NAME_PATTERN, 1)).alias("kind"),
-        F.when(valid, fetched).alias("fetched_at"),
-        F.when(valid, number).alias("name_page"),
+        F.when(valid, name_kind("file_name")).alias("kind"),
+        F.when(valid, fetch_time("file_name")).alias("fetched_at"),
+        F.when(valid, name_page("file_name")).alias("name_page"),
         valid.alias("name_valid"),
         "page",
     )
@@ -155,6 +191,22 @@ def land_raw_pages(spark: SparkSession, tables: str) -> DataFrame:
     return read_raw_zone(spark, zone).select("file_name", "kind", "fetched_at", "page", "body")
 
 
+def archive_raw_zone(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Pack every landed object into the archive at ``folder`` and return its manifest.
+
+    The manifest counts, per kind and fetch date, what the archive holds when
+    read back, so that it can be checked before anyone deletes the originals.
+    """
+    folder = folder or new_work_dir(spark, "archive")
+    archive_objects(landed_pages(spark, tables), folder)
+    day = F.when(names_a_page("file_name"), utc_date(fetch_time("file_name"))).alias("fetch_date")
+    held = read_archive(spark, folder).select("kind", day, "file_name", "landed_at", F.octet_length("body").cast("bigint").alias("bytes"))
+    files = held.groupBy("kind", "fetch_date", "file_name").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.min("landed_at").alias("landed_at"))
+    return files.groupBy("kind", "fetch_date").agg(
+        F.sum("n").alias("objects"), F.count("*").alias("files"), F.sum("bytes").alias("bytes"), F.min("landed_at").alias("first_landed_at")
+    )
+
+
 # Equivalent SQL (DuckDB).
 
 _DOC = "CAST(regexp_replace(body, '^' || chr(65279), '') AS VARCHAR)"
@@ -262,3 +314,29 @@ FROM (SELECT id, unnest(genre_ids) AS genre_id FROM ({_TV_LATEST_SQL}))
 WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT id_cat FROM genre_codes)
 GROUP BY genre_id
 """
+
+ALL_KINDS_SQL = f"""
+WITH l AS ({_TV_LATEST_SQL}),
+names AS (
+  SELECT id, string_agg(category, ', ' ORDER BY i) AS genre
+  FROM (SELECT id, i, genre_ids[i] AS code FROM (SELECT id, genre_ids, generate_subscripts(genre_ids, 1) AS i FROM l)) b
+  JOIN tv_genre_codes g ON g.id_cat = b.code GROUP BY id
+)
+SELECT 'movie' AS kind, * FROM ({RAW_CATALOG_SQL})
+UNION ALL
+SELECT 'tv', coalesce('{TV.image_prefix}' || backdrop_path, 'empty'), coalesce(nullif(array_to_string(genre_ids, ', '), ''), 'empty'), id,
+       original_language, original_name, CASE WHEN overview = '' THEN 'empty' ELSE overview END, popularity,
+       coalesce('{TV.image_prefix}' || poster_path, 'empty'), first_air_date, name, vote_average, vote_count, coalesce(genre, 'empty')
+FROM l LEFT JOIN names USING (id)
+"""
+
+ARCHIVE_MANIFEST_SQL = r"""
+WITH o AS (SELECT kind, file_name, body, min(timezone('UTC', landed_at)) AS landed_at FROM landed_pages GROUP BY ALL),
+d AS (
+  SELECT *, CASE WHEN regexp_full_match(file_name, 'raw/[^/]+/\d{8}_\d{6}_\d+\.json') AND try_cast(regexp_extract(file_name, '_(\d+)\.json$', 1) AS BIGINT) >= 1
+            THEN CAST(try_strptime(regexp_extract(file_name, '(\d{8}_\d{6})_\d+\.json$', 1), '%Y%m%d_%H%M%S') AS DATE) END AS fetch_date
+  FROM o
+)
+SELECT kind, fetch_date, count(*) AS objects, count(DISTINCT file_name) AS files, CAST(sum(strlen(body)) AS BIGINT) AS bytes, min(landed_at) AS first_landed_at
+FROM d GROUP BY kind, fetch_date
+"""

@@ -1,31 +1,31 @@
-"""Suggest genres for untagged titles from the words of their titles and overviews.
-
-A one-vs-rest Bernoulli naive Bayes model learnt with Spark aggregations:
-for every genre, its prior log-odds, and for every (word, genre) the log ratio
-of the word's document frequency inside versus outside the genre, both rates
-smoothed toward the word's overall rate, so a word that says nothing about a
-genre weighs about zero.
-A document's score for a genre is the prior plus the ratios of its distinct
-words; genres scoring above zero (posterior above one half) are suggested,
-and a document with none gets its best-scoring genre.
-
-Training is two aggregations (words per genre, words overall); scoring is one
-join of document words with the model on the word and one aggregation per
-document. The per-genre table is as small as the genre lookup and is
-broadcast; nothing else is.
+"""Suggest a genre for untagged titles from the words of their texts.
+
+A word speaks for a genre by how much more often the genre's titles hold it than
+its share of all titles would have it. With m imagined titles per word that are
+spread like the rest, the weight of a word for a genre is log(1 + n / (m * share)),
+n being the genre's titles with the word. The terms that this leaves out are the
+same for every genre, so a genre whose titles lack a word needs no row: the
+absence counts without being stored. The genre with the largest sum of its log
+share and its words' weights is suggested.
+
+Learning is two aggregations; suggesting is one join on the word and one
+aggregation per title.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedreel.plans.reports import catalog_with_labels
 from feedreel.presets import EMPTY
+from feedreel.session import new_work_dir
+from feedreel.sources.tables import read_table
 
-MIN_DOCS = 2
-# Weight of the background word rate in the smoothed per-genre rates (m-estimate).
-ALPHA = 10.0
+# Imagined titles per word: the more, the less a rare word says.
+PRIOR_TITLES = 5.0
+HELD_OUT = 5
+"""Tagged titles whose id is divisible by this are kept from learning."""
 
 
 def words(text: Column) -> Column:
@@ -34,48 +34,40 @@ def words(text: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: F.length(t) >= 2))
 
 
-def document_text(title: str = "title", overview: str = "overview") -> Column:
-    body = F.when(F.col(overview) != EMPTY, F.col(overview))
-    return F.concat_ws(" ", F.col(title), body)
-
-
-def train(docs: DataFrame, key: str = "id", text: str = "words", labels: str = "labels", min_docs: int = MIN_DOCS, alpha: float = ALPHA) -> tuple[DataFrame, DataFrame]:
-    """Learn (word, category, weight) and (category, prior) from labelled documents."""
-    n = docs.select(F.count("*")).scalar()
-    tagged = docs.select(key, text, F.explode(F.array_distinct(labels)).alias("category"))
-    genre_docs = tagged.groupBy("category").agg(F.count("*").alias("n_g"))
-    priors = genre_docs.select("category", "n_g", (F.log(F.col("n_g") + 1) - F.log(n - F.col("n_g") + 1)).alias("prior"))
-    word_docs = docs.select(F.explode(text).alias("word")).groupBy("word").agg(F.count("*").alias("n_w")).where(F.col("n_w") >= min_docs)
-    word_genre = tagged.select("category", F.explode(text).alias("word")).groupBy("word", "category").agg(F.count("*").alias("n_wg"))
-    joined = word_genre.join(word_docs, "word").join(F.broadcast(priors), "category")
-    background = F.col("n_w") / n
-    inside = (F.col("n_wg") + alpha * background) / (F.col("n_g") + alpha)
-    outside = (F.col("n_w") - F.col("n_wg") + alpha * background) / (n - F.col("n_g") + alpha)
-    model = joined.select("word", "category", (F.log(inside) - F.log(outside)).alias("weight"))
-    return model, priors.select("category", "prior")
-
-
-def suggest(model: DataFrame, priors: DataFrame, docs: DataFrame, key: str = "id", text: str = "words") -> DataFrame:
-    """Per document: suggested categories (best first) and the best score."""
-    hits = docs.select(key, F.explode(text).alias("word")).join(model, "word")
-    scores = hits.groupBy(key, "category").agg(F.sum("weight").alias("evidence")).join(F.broadcast(priors), "category")
-    scored = scores.select(key, "category", (F.col("evidence") + F.col("prior")).alias("score"))
-    best = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("category"))
-    ranked = scored.withColumn("_r", F.row_number().over(best)).where((F.col("score") > 0) | (F.col("_r") == 1))
-    picked = ranked.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("_r"), F.col("category")))), lambda s: s["category"]).alias("suggested"),
-        F.max("score").alias("score"),
-    )
-    top_prior = priors.orderBy(F.col("prior").desc(), F.col("category")).limit(1).select("category").scalar()
-    out = docs.select(key).join(picked, key, "left")
-    return out.select(key, F.coalesce("suggested", F.array(top_prior)).alias("suggested"), "score")
+def train(docs: DataFrame, text: str = "words", labels: str = "labels", prior: float = PRIOR_TITLES) -> tuple[DataFrame, DataFrame]:
+    """Learn (word, category, weight) and (category, share) from labelled documents."""
+    tagged = docs.select(text, F.explode(F.array_distinct(labels)).alias("category"))
+    counts = tagged.groupBy("category").agg(F.count("*").alias("n"))
+    shares = counts.select("category", (F.col("n") / counts.select(F.sum("n")).scalar()).alias("share"))
+    pairs = tagged.select("category", F.explode(text).alias("word")).groupBy("word", "category").agg(F.count("*").alias("n"))
+    return pairs.join(shares, "category").select("word", "category", F.log1p(F.col("n") / (prior * F.col("share"))).alias("weight")), shares
+
+
+def suggest(model: DataFrame, shares: DataFrame, docs: DataFrame, key: str = "id", text: str = "words") -> DataFrame:
+    """Per document its best category; the commonest one where no word is known."""
+    evidence = docs.select(key, F.explode(text).alias("word")).join(model, "word").groupBy(key, "category").agg(F.sum("weight").alias("evidence"))
+    score = F.round(F.col("evidence") + F.log("share"), 9)  # sums differ in their last digits with the order of rows
+    best = evidence.join(shares, "category").groupBy(key).agg(F.min(F.struct((-score).alias("s"), "category"))["category"].alias("best"))
+    commonest = shares.select(F.min(F.struct((-F.col("share")).alias("s"), "category"))["category"]).scalar()
+    return docs.select(key).join(best, key, "left").select(key, F.coalesce("best", commonest).alias("suggested"))
+
+
+def title_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Per catalog title its genre names and the words of title, overview and synopsis, written once and read back."""
+    titles = catalog_with_labels(spark, tables).select("id", "title", "overview", "labels")
+    texts = titles.join(read_table(spark, tables, "synopses").select("id", "synopsis"), "id", "left")
+    text = F.concat_ws(" ", "title", F.when(F.col("overview") != EMPTY, F.col("overview")), "synopsis")
+    folder = new_work_dir(spark, "title-words")
+    texts.select("id", "labels", words(text).alias("words")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def genre_tagger_from_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Genres suggested for catalog titles whose genre is 'empty', learnt from the tagged ones."""
-    c = catalog_with_labels(spark, tables).select("id", "title", "genre", "labels", words(document_text()).alias("words"))
-    tagged = c.where(F.size("labels") > 0)
-    untagged = c.where(F.col("genre") == EMPTY)
-    model, priors = train(tagged)
-    s = suggest(model, priors, untagged)
-    return untagged.select("id", "title").join(s, "id").select("id", "title", F.array_join("suggested", ", ").alias("suggested_genre"), "score")
+    """A genre for every untagged title and, to measure the suggestions, every held-out tagged one."""
+    titles = title_words(spark, tables)
+    tagged = F.size("labels") > 0
+    held_out = F.col("id") % HELD_OUT == 0
+    model, shares = train(titles.where(tagged & ~held_out))
+    asked = titles.where(~tagged | held_out)
+    suggested = suggest(model, shares, asked)
+    return asked.select("id", tagged.alias("held_out")).join(suggested, "id").select("id", "held_out", F.col("suggested").alias("suggested_genre"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedreel.functions.columns import fetch_time, name_page, utc_date
+from feedreel.sinks.catalog import list_files
 
 ZONE_SCHEMA = "file_name string, fetched_at timestamp, page bigint, landed_at timestamp, body string, kind string, fetch_date date"
 
@@ -62,3 +63,28 @@ def land_objects(objects: DataFrame, uri: str) -> None:
         .partitionBy("kind", "fetch_date")
         .json(uri)
     )
+
+
+ARCHIVE_SCHEMA = "kind string, file_name string, landed_at timestamp, digest string, body string"
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived objects, each with its first arrival and the SHA-256 of its body."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(folder)
+
+
+def archive_objects(objects: DataFrame, folder: str) -> None:
+    """Append to the Parquet archive at ``folder`` every object that it lacks.
+
+    An object is a name of a kind with one body: other bodies under the name are
+    objects of their own. Files are sized by their bytes, not by kind or day, and
+    each holds a range of fetch times, so a reader of one day skips most of them.
+    """
+    spark = objects.sparkSession
+    key = ["kind", "file_name", "digest"]
+    first = Window.partitionBy(*key).orderBy(F.col("landed_at").asc_nulls_last())
+    new = objects.select("kind", "file_name", "landed_at", F.sha2("body", 256).alias("digest"), "body")
+    new = new.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+    if list_files(spark, folder):
+        new = new.join(read_archive(spark, folder).select(*key), key, "left_anti").select(*new.columns)
+    new.repartitionByRange("kind", "file_name").sortWithinPartitions("kind", "file_name").write.mode("append").parquet(folder)

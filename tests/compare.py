@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("movie_pages", "landed_pages", "page_requests", "published_catalog", "genre_codes")
+TABLES = ("movie_pages", "landed_pages", "page_requests", "published_catalog", "genre_codes", "tv_page_requests", "tv_genre_codes", "synopses")
 
 
 def tables_dir(scale: str) -> str:

@@ -14,6 +14,8 @@ CASES = [
     ("catalog_scd2_history", H.catalog_scd2_history, H.SCD2_SQL),
     ("movie_first_last_seen", H.movie_first_last_seen, H.FIRST_LAST_SEEN_SQL),
     ("catalog_diff_vs_published", H.catalog_diff_vs_published, H.CATALOG_DIFF_SQL),
+    ("weekly_vote_gainers", H.weekly_vote_gainers, H.VOTE_GAINERS_SQL),
+    ("repair_published_catalog", P.repair_published_catalog, P.REPAIRED_CATALOG_SQL),
     ("merge_catalog_upsert", P.merge_catalog_upsert, P.MERGED_CATALOG_SQL),
     ("incremental_catalog_refresh", P.incremental_catalog_refresh, P.MERGED_CATALOG_SQL),
 ]

@@ -19,6 +19,8 @@ CASES = [
     ("raw_movie_catalog", Z.raw_movie_catalog, Z.RAW_CATALOG_SQL),
     ("curate_from_raw_zone", Z.curate_from_raw_zone, Z.RAW_CATALOG_SQL),
     ("curate_tv_catalog", Z.curate_tv_catalog, Z.TV_CATALOG_SQL),
+    ("curate_all_kinds", Z.curate_all_kinds, Z.ALL_KINDS_SQL),
+    ("archive_raw_zone", Z.archive_raw_zone, Z.ARCHIVE_MANIFEST_SQL),
     ("tv_unknown_genre_codes", Z.tv_unknown_genre_codes, Z.TV_UNKNOWN_CODES_SQL),
 ]
 

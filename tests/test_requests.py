@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_matches_sql, duck, tables_dir
 
+from feedreel.plans import backfill as B
 from feedreel.plans import requests as Q
 
 CASES = [
@@ -16,6 +17,8 @@ CASES = [
     ("lost_results_by_run", Q.lost_results_by_run, Q.LOST_RESULTS_SQL),
     ("pagination_drift_ids", Q.pagination_drift_ids, Q.DRIFT_IDS_SQL),
     ("request_windows", lambda s, d: Q.request_windows(Q.requests(s, d)), Q.REQUEST_WINDOWS_SQL),
+    ("run_resume_plan_by_kind", B.run_resume_plan_by_kind, B.RESUME_PLAN_SQL),
+    ("backfill_release_windows", B.backfill_release_windows, B.BACKFILL_WINDOWS_SQL),
 ]
 
 

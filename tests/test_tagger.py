@@ -1,13 +1,15 @@
-"""Genre tagger: held-out accuracy on made-up documents with planted words, and
-well-formed suggestions on the catalog."""
+"""Genre tagger: held-out accuracy on made-up documents with planted words and on the catalog."""
 
 from __future__ import annotations
 
 import random
+
+from compare import tables_dir
 from pyspark.sql import functions as F
 
 from feedreel.plans import tagger as T
 from feedreel.plans.reports import catalog_with_labels
+from feedreel.sources.tables import read_table
 
 
 def made_up_docs(n, seed):
@@ -28,26 +30,25 @@ def test_learns_planted_words_on_held_out_rows(spark):
     df = spark.createDataFrame(rows, "id bigint, text string, labels array<string>").withColumn("words", T.words(F.col("text")))
     train = df.where(F.col("id") % 5 != 0)
     held = df.where(F.col("id") % 5 == 0)
-    model, priors = T.train(train)
-    got = {r.id: r.suggested for r in T.suggest(model, priors, held).collect()}
+    model, shares = T.train(train)
+    got = {r.id: r.suggested for r in T.suggest(model, shares, held).collect()}
     truth = {r[0]: r[2][0] for r in rows if r[0] % 5 == 0}
-    hits = sum(got[i][0] == g for i, g in truth.items())
+    hits = sum(got[i] == g for i, g in truth.items())
     assert hits / len(truth) >= 0.95
 
 
-def test_catalog_suggestions_are_known_genres(spark, small):
-    c = catalog_with_labels(spark, small).where(F.size("labels") > 0).select("id", "labels", T.words(T.document_text()).alias("words"))
-    train = c.where(F.col("id") % 5 != 0)
-    held = c.where(F.col("id") % 5 == 0)
-    model, priors = T.train(train)
-    known = {r.category for r in priors.collect()}
-    got = T.suggest(model, priors, held).collect()
-    assert len(got) == held.count()
-    assert all(r.suggested and set(r.suggested) <= known for r in got)
+def test_held_out_titles_with_a_synopsis_are_mostly_right(spark):
+    folder = tables_dir("sf0.1")
+    truth = {r.id: r.labels for r in catalog_with_labels(spark, folder).select("id", "labels").collect()}
+    told = {r.id for r in read_table(spark, folder, "synopses").where("trim(synopsis) <> ''").collect()}
+    got = T.genre_tagger_from_text(spark, folder).collect()
+    assert {r.id for r in got} == {i for i, names in truth.items() if not names or i % 5 == 0}
+    assert all(r.suggested_genre is not None and r.held_out == bool(truth[r.id]) for r in got)
+    scored = [r.suggested_genre in truth[r.id] for r in got if r.held_out and r.id in told]
+    assert sum(scored) / len(scored) >= 0.7
 
 
-def test_registered_tagger_covers_every_untagged_title(spark, small):
-    out = T.genre_tagger_from_text(spark, small)
-    untagged = catalog_with_labels(spark, small).where(F.col("genre") == "empty").count()
-    assert out.count() == untagged
-    assert out.where(F.col("suggested_genre").isNull() | (F.col("suggested_genre") == "")).count() == 0
+def test_nothing_to_learn_from_gives_no_suggestion(spark):
+    docs = spark.createDataFrame([(1, ["ghost"], []), (2, [], None)], "id bigint, words array<string>, labels array<string>")
+    model, shares = T.train(docs)
+    assert [r.suggested for r in T.suggest(model, shares, docs).collect()] == [None, None]
