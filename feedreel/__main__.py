@@ -18,11 +18,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from feedreel.plans import approx, catalog, history, publish, raw_zone, reports, requests, similarity, tagger
+from feedreel.plans import approx, backfill, catalog, history, publish, raw_zone, reports, requests, search, similarity, tagger
 from feedreel.session import local_session
 from feedreel.streaming import jobs as stream_jobs
 
-MODULES = (catalog, reports, raw_zone, requests, history, publish, approx, similarity, tagger)
+MODULES = (catalog, reports, raw_zone, requests, history, publish, approx, similarity, tagger, backfill, search)
 
 
 def batch_jobs() -> dict:

@@ -45,11 +45,6 @@ def fill_blank(c: str | Column, value: str) -> Column:
     return F.when(c == "", F.lit(value)).otherwise(c)
 
 
-def strip_ws(c: str | Column) -> Column:
-    """Trim white space of any kind (not only blanks) from both ends."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
-
-
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 

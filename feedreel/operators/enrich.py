@@ -24,10 +24,9 @@ from feedreel.presets import EMPTY, LIST_SEP
 MAP_LOOKUP_LIMIT = 10_000
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str, broadcast: bool = False) -> DataFrame:
+def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> DataFrame:
     """Left equi-join; rows whose key is NULL or unknown keep NULL lookup columns."""
-    right = F.broadcast(dim) if broadcast else dim
-    return df.join(right, df[key] == right[dim_key], "left").drop(right[dim_key])
+    return df.join(dim, df[key] == dim[dim_key], "left").drop(dim[dim_key])
 
 
 def lookup_map(dim: DataFrame, key: str, label: str, limit: int = MAP_LOOKUP_LIMIT) -> Column | None:
@@ -89,16 +88,15 @@ def decode_codes(
     output: str = "labels",
     unknown: str | None = None,
     strategy: str = "auto",
-    mapping: Column | None = None,
 ) -> DataFrame:
     """Add ``output``: the array of names of ``column``'s codes, in code order.
 
     ``key`` must identify a row of ``df``. ``unknown``, if given, names an int
     column counting the codes the lookup lacks. ``strategy`` is ``map``,
-    ``join`` or ``auto`` (map literal when the lookup is small enough). A
-    ``mapping`` already built by :func:`lookup_map` skips the lookup read.
+    ``join`` or ``auto`` (map literal when the lookup is small enough).
     """
-    if mapping is None and strategy in ("auto", "map"):
+    mapping = None
+    if strategy in ("auto", "map"):
         mapping = lookup_map(dim, dim_key, dim_label)
         if mapping is None and strategy == "map":
             raise ValueError(f"lookup has more than {MAP_LOOKUP_LIMIT} rows; use the join strategy")

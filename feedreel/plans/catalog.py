@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedreel.operators.clean import curate_pages, latest_records
-from feedreel.operators.enrich import decode_codes, label_text
+from feedreel.operators.enrich import decode_codes, join_dimension, label_text
 from feedreel.operators.reshape import explode_codes, explode_records, filter_catalog, flatten_struct, lookup_rows
 from feedreel.presets import MOVIE, MOVIE_RECORD
 from feedreel.sources.tables import read_table
@@ -66,8 +66,7 @@ def explode_genre_codes(spark: SparkSession, tables: str) -> DataFrame:
 def join_genre_names(spark: SparkSession, tables: str) -> DataFrame:
     """Bridge rows with the code's name; unknown and missing codes keep NULL."""
     bridge = explode_genre_codes(spark, tables)
-    dim = genre_codes(spark, tables).select(F.col("id_cat").alias("genre_id"), "category")
-    return bridge.join(dim, "genre_id", "left").select("id", "position", "genre_id", "category")
+    return join_dimension(bridge, genre_codes(spark, tables), "genre_id", "id_cat").select("id", "position", "genre_id", "category")
 
 
 def decode_genre_codes(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,8 +37,8 @@ def request_log(fetched: DataFrame, run_started_at: dt.datetime, params: dict) -
         "page",
         F.lit(params.get("language")).cast("string").alias("language"),
         F.lit(params.get("with_original_language")).cast("string").alias("with_original_language"),
-        F.lit(params.get("primary_release_date.gte")).cast("string").alias("release_date_gte"),
-        F.lit(params.get("primary_release_date.lte")).cast("string").alias("release_date_lte"),
+        F.lit(params.get("air_date.gte")).cast("string").alias("release_date_gte"),
+        F.lit(params.get("air_date.lte")).cast("string").alias("release_date_lte"),
         F.lit(params.get("include_adult") == "true").alias("include_adult"),
         F.lit(params.get("include_video") == "true").alias("include_video"),
         "http_status",
@@ -63,10 +63,9 @@ def ingest_window(
 ) -> DataFrame:
     """Fetch the ``days``-day window ending ``as_of`` (today by default) and land it.
 
-    Pages are fetched once: with a request log (``log``, the Parquet table the
-    request-log reports read) the responses are first staged under the
-    session's shared folder and both the log and the landing read that copy;
-    without one, landing is the only action on the source.
+    Each page is fetched once: the responses are staged under the session's
+    shared folder, and both the landing and the request log (``log``, the Parquet
+    table that the request-log reports read) use that copy.
     Successful responses are landed whole in the raw zone; the others are left
     out and show up in the log for a refetch. ``window`` (gte, lte) and
     ``pages`` fetch given pages of a given window instead, logged under the
@@ -75,15 +74,15 @@ def ingest_window(
     """
     run_started_at = run_started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     gte, lte = window or trailing_window(as_of or dt.datetime.now(dt.timezone.utc).date(), days)
-    params = discover_params(gte=gte, lte=lte)
+    params = discover_params(kind, gte=gte, lte=lte)
     if pages is not None:
         source_options["pages"] = json.dumps(sorted(set(int(p) for p in pages)))
     pages = read_discover(spark, kind, params, **source_options)
     named = pages.withColumn("file_name", landed_name(F.col("kind"), F.col("fetched_at"), F.col("page")))
+    staged = new_work_dir(spark, "responses")
+    named.write.mode("errorifexists").parquet(staged)
+    named = spark.read.parquet(staged)
     if log is not None:
-        staged = new_work_dir(spark, "responses")
-        named.write.mode("errorifexists").parquet(staged)
-        named = spark.read.parquet(staged)
         request_log(named, run_started_at, params).write.mode("append").parquet(log)
     land_objects(named.where(F.col("http_status") == 200).select("file_name", "kind", "body", F.col("fetched_at").alias("landed_at")), zone)
     return read_raw_zone(spark, zone).where(F.col("kind") == kind)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from feedreel.functions.columns import fetch_time, name_kind, name_page, names_a_page, utc_date
 from feedreel.operators.clean import curate_pages, curate_records, latest_records
+from feedreel.operators.reshape import rename_columns
 from feedreel.plans.catalog import CURATED_CATALOG_SQL, LATEST_RECORDS_SQL, genre_codes, movie_pages
 from feedreel.presets import LANDED_OBJECT, MOVIE, TV, FeedPreset
 from feedreel.session import new_work_dir
@@ -134,7 +135,7 @@ def curate_all_kinds(spark: SparkSession, tables: str, name: str | None = None)
     out = new_work_dir(spark, "daily-all")
     objects = landed_pages(spark, tables)
     movies = curate_pages(usable_pages(objects, MOVIE, f"{out}/movie"), genre_codes(spark, tables), MOVIE)
-    shows = latest_records(usable_pages(objects, TV, f"{out}/tv"), TV).withColumnsRenamed(SHOW_FIELDS)
+    shows = rename_columns(latest_records(usable_pages(objects, TV, f"{out}/tv"), TV), SHOW_FIELDS)
     shows = curate_records(shows, read_table(spark, tables, "tv_genre_codes"), MOVIE)
     both = movies.select(F.lit("movie").alias("kind"), "*").unionByName(shows.select(F.lit("tv").alias("kind"), "*"))
     name = name or f"{create_database(spark, 'daily_' + out.rsplit('-', 1)[-1], f'{out}/warehouse')}.catalog"

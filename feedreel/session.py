@@ -8,7 +8,6 @@ session without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,14 +71,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared folder (not yet created)."""
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str | None:
-    """Filesystem path of a ``file:`` URI or plain path; None for other schemes."""
-    if uri.startswith("file://"):
-        return uri[len("file://") :]
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)

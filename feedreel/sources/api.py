@@ -12,10 +12,8 @@ with the body kept as the exact text returned.
 The bearer token is read from the environment variable named by ``token_env``
 on whichever machine makes the request, never from an option.
 
-Transports: ``http`` (the default) calls ``{base_url}/discover/{kind}``;
-``replay:<folder>`` serves bodies from a Parquet folder of ``(page, body)``
-rows instead, so the source runs without a network; each task reads only the
-rows of its own page range.
+At most ``max_concurrency`` tasks ask at a time, each for one page after the
+other. A run whose first page can't be read fails instead of returning no rows.
 """
 
 from __future__ import annotations
@@ -34,8 +32,12 @@ SCHEMA = "kind string, page bigint, fetched_at timestamp, http_status int, attem
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
-def discover_params(language="pt-BR", with_original_language="en", gte=None, lte=None, include_adult=False, include_video=False, sort_by="") -> dict:
-    """Request parameters of a discovery query over a release-date window."""
+# Per kind, the request parameters that take the window of days.
+WINDOW_PARAMS = {"movie": ("primary_release_date", "air_date"), "tv": ("first_air_date", "air_date")}
+
+
+def discover_params(kind="movie", language="pt-BR", with_original_language="en", gte=None, lte=None, include_adult=False, include_video=False, sort_by="") -> dict:
+    """Request parameters of a discovery query over a window of release or first air dates."""
     p = {
         "language": language,
         "sort_by": sort_by,
@@ -44,9 +46,9 @@ def discover_params(language="pt-BR", with_original_language="en", gte=None, lte
         "with_original_language": with_original_language,
     }
     if gte:
-        p.update({"primary_release_date.gte": gte, "air_date.gte": gte})
+        p.update({f"{name}.gte": gte for name in WINDOW_PARAMS[kind]})
     if lte:
-        p.update({"primary_release_date.lte": lte, "air_date.lte": lte})
+        p.update({f"{name}.lte": lte for name in WINDOW_PARAMS[kind]})
     return {k: v for k, v in p.items() if v is not None}
 
 
@@ -80,35 +82,6 @@ class HttpTransport(Transport):
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-class ReplayTransport(Transport):
-    """Serves recorded bodies from a Parquet folder of ``(page bigint, body string)`` rows."""
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:") :] if folder.startswith("file:") else folder
-        self.pages: dict[int, str] = {}
-
-    def prefetch(self, first: int, last: int) -> None:
-        import pyarrow.dataset as ds
-
-        table = ds.dataset(self.folder, format="parquet").to_table(
-            columns=["page", "body"], filter=(ds.field("page") >= first) & (ds.field("page") <= last)
-        )
-        self.pages = dict(zip(table.column("page").to_pylist(), table.column("body").to_pylist()))
-
-    def get(self, page: int) -> tuple[int, str]:
-        if page not in self.pages:
-            return 404, json.dumps({"success": False, "status_code": 34, "status_message": "page not found"})
-        return 200, self.pages[page]
-
-
-def transport_from(options: dict) -> Transport:
-    spec = options.get("transport", "http")
-    if spec.startswith("replay:"):
-        return ReplayTransport(spec[len("replay:") :])
-    params = json.loads(options.get("params", "{}"))
-    return HttpTransport(options.get("base_url", "https://api.example.invalid/3"), options.get("kind", "movie"), params, options.get("token_env", "CATALOG_API_TOKEN"), float(options.get("timeout", "30")))
-
-
 def fetch_with_stats(transport: Transport, page: int, retries: int, backoff: float) -> tuple[int, str, int, int]:
     """One page, retried on network errors and throttling or server errors.
 
@@ -152,27 +125,39 @@ class DiscoverReader(DataSourceReader):
     def total_pages(self) -> int:
         if "total_pages" in self.options:
             return int(self.options["total_pages"])
-        status, body = fetch(transport_from(self.options), 1, int(self.options.get("retries", "3")), float(self.options.get("backoff", "1")))
+        status, body = fetch(self.transport(1, 1), 1, int(self.options.get("retries", "3")), float(self.options.get("backoff", "1")))
         try:
-            return int(json.loads(body).get("total_pages") or 0) if status == 200 else 0
-        except ValueError:
-            return 0
+            return int(json.loads(body)["total_pages"]) if status == 200 else self.no_pages(status, body)
+        except (ValueError, KeyError, TypeError):
+            return self.no_pages(status, body)
+
+    def no_pages(self, status: int, body: str) -> int:
+        raise RuntimeError(f"the first page tells no page count: status {status}, {body[:200]}")
+
+    def transport(self, first: int, last: int) -> Transport:
+        """What answers requests for the pages ``first`` to ``last``."""
+        o = self.options
+        params = json.loads(o.get("params", "{}"))
+        return HttpTransport(o.get("base_url", "https://api.example.invalid/3"), o.get("kind", "movie"), params, o.get("token_env", "CATALOG_API_TOKEN"), float(o.get("timeout", "30")))
+
+    def size(self, pages: int) -> int:
+        """Pages per task, so that there are no more tasks than requests allowed at a time."""
+        return max(1, int(self.options.get("pages_per_partition", "10")), -(-pages // int(self.options.get("max_concurrency", "8"))))
 
     def partitions(self):
-        size = max(1, int(self.options.get("pages_per_partition", "10")))
         if "pages" in self.options:
             wanted = sorted(set(int(p) for p in json.loads(self.options["pages"])))
+            size = self.size(len(wanted))
             chunks = [wanted[i : i + size] for i in range(0, len(wanted), size)]
             return [PageRange(c[0], c[-1], c) for c in chunks]
         n = self.total_pages()
+        size = self.size(n)
         return [PageRange(lo, min(n, lo + size - 1)) for lo in range(1, n + 1, size)]
 
     def read(self, partition: PageRange):
-        transport = transport_from(self.options)
+        transport = self.transport(partition.first, partition.last)
         kind = self.options.get("kind", "movie")
         retries, backoff = int(self.options.get("retries", "3")), float(self.options.get("backoff", "1"))
-        if hasattr(transport, "prefetch"):
-            transport.prefetch(partition.first, partition.last)
         for page in partition.numbers():
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
             status, body, attempts, elapsed = fetch_with_stats(transport, page, retries, backoff)
@@ -191,8 +176,11 @@ class DiscoverSource(DataSource):
         return DiscoverReader(dict(self.options))
 
 
-def read_discover(spark, kind: str = "movie", params: dict | None = None, **options):
-    """All pages of one discovery query as a DataFrame (see the module notes)."""
-    spark.dataSource.register(DiscoverSource)
+def read_discover(spark, kind: str = "movie", params: dict | None = None, source: type[DiscoverSource] = DiscoverSource, **options):
+    """All pages of one discovery query as a DataFrame (see the module notes).
+
+    ``source`` may name a subclass that reaches the API in another way.
+    """
+    spark.dataSource.register(source)
     opts = {"kind": kind, "params": json.dumps(params or {}), **{k: str(v) for k, v in options.items()}}
-    return spark.read.format("discover").options(**opts).load()
+    return spark.read.format(source.name()).options(**opts).load()

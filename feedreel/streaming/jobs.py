@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedreel.functions.columns import fetch_time, utc_date, utc_floor, utc_hour
 from feedreel.operators.clean import curate_records
-from feedreel.operators.enrich import label_text, lookup_map, names_from_map
+from feedreel.operators.enrich import decode_codes, label_text
 from feedreel.operators.reports import order_by_count, rollup_counts
 from feedreel.operators.reshape import page_records
 from feedreel.presets import MOVIE
@@ -58,14 +58,13 @@ def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame
     older fetch time never wins; a replayed file changes nothing). Each batch
     curates only the ids it changed and logs them.
     """
-    mapping = lookup_map(dim, "id_cat", "category")
     fields = [f for f in MOVIE.record.fieldNames() if f != "id"]
     recs = page_records(_source(spark, pages_folder, files_per_batch, schema).select("file_name", "page", "results"), MOVIE.record.fieldNames())
     best = F.max(F.struct(*ORDER_KEY, F.struct(*fields).alias("rec"))).alias("best")
 
     def curate(changed: DataFrame) -> DataFrame:
         flat = changed.select("id", *[F.col(f"best.rec.{f}").alias(f) for f in fields])
-        return curate_records(flat, None, MOVIE, mapping=mapping)
+        return curate_records(flat, dim, MOVIE)
 
     q = keyed_state(recs, ["id"], [best], f"{work}/catalog-log", f"{work}/checkpoints/catalog", "curate_catalog", transform=curate, trigger=trigger)
     return _finish([q], trigger, lambda: curate_catalog_report(spark, work))
@@ -78,12 +77,12 @@ def curate_catalog_report(spark: SparkSession, work: str) -> DataFrame:
 def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None, trigger=None):
     """The genre rollup kept current as files land: per id the genre string of its
     best copy is state; the rollup is counted over that state."""
-    mapping = lookup_map(dim, "id_cat", "category")
     recs = page_records(_source(spark, pages_folder, files_per_batch, schema).select("file_name", "page", "results"), ["id", "genre_ids"])
     best = F.max(F.struct(*ORDER_KEY, F.col("genre_ids"))).alias("best")
 
     def genre(changed: DataFrame) -> DataFrame:
-        return changed.select("id", label_text(names_from_map(F.col("best.genre_ids"), mapping)).alias("genre"))
+        named = decode_codes(changed.select("id", "best.genre_ids"), "genre_ids", dim, "id")
+        return named.select("id", label_text(F.col("labels")).alias("genre"))
 
     q = keyed_state(recs, ["id"], [best], f"{work}/genre-log", f"{work}/checkpoints/genre", "genre_rollup", transform=genre, trigger=trigger)
     return _finish([q], trigger, lambda: genre_rollup_report(spark, work))
@@ -233,7 +232,6 @@ def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame,
     the same best-copy-per-id state as :func:`stream_curate_catalog`, and each
     batch curates only the ids it changed.
     """
-    mapping = lookup_map(dim, "id_cat", "category")
     fields = [f for f in preset.record.fieldNames() if f != preset.key]
     pages = parse_pages(_source(spark, objects_folder, files_per_batch, schema), preset, keep=("file_name",))
     recs = page_records(pages.select("file_name", "page", "results"), preset.record.fieldNames())
@@ -241,7 +239,7 @@ def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame,
 
     def curate(changed: DataFrame) -> DataFrame:
         flat = changed.select(preset.key, *[F.col(f"best.rec.{f}").alias(f) for f in fields])
-        return curate_records(flat, None, preset, mapping=mapping)
+        return curate_records(flat, dim, preset)
 
     q = keyed_state(recs, [preset.key], [best], f"{work}/{preset.kind}-log", f"{work}/checkpoints/{preset.kind}", f"curate_raw_{preset.kind}", transform=curate, trigger=trigger)
     return _finish([q], trigger, lambda: curate_raw_report(spark, work, preset))

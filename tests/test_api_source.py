@@ -1,9 +1,13 @@
-"""The discovery source without a network: retries, page splitting, replay."""
+"""The discovery source without a network: retries, page splitting, HTTP answers."""
 
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
+import urllib.error
+
+import pytest
 
 from feedreel.sources import api
 
@@ -47,36 +51,45 @@ def test_trailing_window_includes_both_ends():
     assert params["primary_release_date.gte"] == "2024-02-29" and params["include_adult"] == "false"
 
 
-def test_replay_source_reads_pages_on_executors(spark, tmp_path):
-    bodies = ['{"page": 1, "results": []}', '{\n  "page": 2,\n  "results": [{"id": 1}]\n}\n', '{"page": 3, "results": [] ']
-    df = spark.createDataFrame([(i + 1, b) for i, b in enumerate(bodies)], "page bigint, body string")
-    df.write.parquet(str(tmp_path / "replay"))
-    got = api.read_discover(spark, "movie", {}, transport=f"replay:{tmp_path / 'replay'}", total_pages=4, pages_per_partition=2, retries=0, backoff=0)
-    rows = {r.page: r for r in got.collect()}
-    assert [rows[i + 1].body for i in range(3)] == bodies
-    assert rows[4].http_status == 404
-
-
-def test_resume_refetches_only_the_missing_pages(spark, tmp_path):
-    import datetime as dt
-
-    from feedreel.plans.ingest import ingest_window, resume_run
-    from feedreel.plans.requests import pages_to_refetch
-
-    # Made-up API pages: a run of five pages of which 3 and 5 are not served at first.
-    def body(p):
-        return json.dumps({"page": p, "results": [{"id": 100 + p}], "total_pages": 5, "total_results": 5})
-
-    replay = str(tmp_path / "replay")
-    spark.createDataFrame([(p, body(p)) for p in (1, 2, 4)], "page bigint, body string").write.parquet(replay)
-    tables, zone = str(tmp_path / "tables"), str(tmp_path / "zone")
-    log = f"{tables}/page_requests.parquet"
-    opts = dict(transport=f"replay:{replay}", pages_per_partition=2, retries=0, backoff=0)
-    ingest_window(spark, zone, "movie", as_of=dt.date(2024, 5, 2), days=1, log=log, total_pages=5, **opts)
-    assert sorted(r.page for r in pages_to_refetch(spark, tables).collect()) == [3, 5]
-    spark.createDataFrame([(p, body(p)) for p in (3, 5)], "page bigint, body string").write.mode("append").parquet(replay)
-    landed = resume_run(spark, tables, zone, log=log, **opts)
-    assert sorted(r.page for r in landed.collect()) == [1, 2, 3, 4, 5]
-    assert pages_to_refetch(spark, tables).count() == 0
-    plan_window = spark.read.parquet(log).select("release_date_gte", "release_date_lte").distinct().collect()
-    assert [tuple(r) for r in plan_window] == [("2024-05-01", "2024-05-02")]
+def test_tv_window_asks_for_first_air_dates():
+    params = api.discover_params("tv", gte="2024-02-29", lte="2024-03-01")
+    assert params["first_air_date.gte"] == "2024-02-29" and "primary_release_date.gte" not in params
+
+
+def answers(monkeypatch, status, body):
+    """Let every HTTP request get a made-up answer; returns the list of requests."""
+    asked = []
+
+    def urlopen(request, timeout):
+        asked.append(request)
+        if status != 200:
+            raise urllib.error.HTTPError(request.full_url, status, "made up", {}, io.BytesIO(body))
+        answer = io.BytesIO(body)
+        answer.status = 200
+        return answer
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", urlopen)
+    return asked
+
+
+def test_http_requests_carry_window_page_and_token(monkeypatch):
+    monkeypatch.setenv("MADE_UP_TOKEN", "not-a-real-token")
+    asked = answers(monkeypatch, 200, '{"page": 7, "results": [], "total_pages": 9, "x": "é"}'.encode())
+    options = {"kind": "tv", "base_url": "https://api.invalid/3/", "params": '{"air_date.gte": "2024-01-01"}', "token_env": "MADE_UP_TOKEN"}
+    reader = api.DiscoverReader(options)
+    assert reader.transport(7, 7).get(7) == (200, '{"page": 7, "results": [], "total_pages": 9, "x": "é"}')
+    assert asked[0].full_url == "https://api.invalid/3/discover/tv?air_date.gte=2024-01-01&page=7"
+    assert asked[0].get_header("Authorization") == "Bearer not-a-real-token"
+    assert reader.total_pages() == 9
+
+
+@pytest.mark.parametrize("status,body", [(401, b'{"status_code": 7}'), (200, b"<html>"), (200, b'{"page": 1}')])
+def test_a_first_page_without_a_count_is_an_error(monkeypatch, status, body):
+    answers(monkeypatch, status, body)
+    with pytest.raises(RuntimeError, match="no page count"):
+        api.DiscoverReader({"backoff": "0"}).partitions()
+
+
+def test_no_more_tasks_than_requests_at_a_time():
+    parts = api.DiscoverReader({"total_pages": "1000", "pages_per_partition": "5", "max_concurrency": "4"}).partitions()
+    assert len(parts) == 4 and [p for part in parts for p in part.numbers()] == list(range(1, 1001))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedreel.operators.clean import curate_pages
+from feedreel.operators.enrich import collect_labels
 from feedreel.operators.reports import order_by_count, profile_missing, rollup_counts
-from feedreel.operators.reshape import explode_records, filter_trailing_days
+from feedreel.operators.reshape import drop_columns, explode_records, filter_trailing_days, rename_columns
 from feedreel.presets import IMAGE_PREFIX, MOVIE, MOVIE_RECORD
 from feedreel.sources.tables import inline_dimension
 
@@ -239,3 +240,9 @@ def test_repeated_lookup_code_has_one_name_in_both_strategies(spark):
     for strategy in ("map", "join"):
         got = {r.id: (r.labels, r.unknown) for r in decode_codes(rows, "codes", lookup, "id", unknown="unknown", strategy=strategy).collect()}
         assert got[1] == (["Drama"], 0) and got[2][1] == 0
+
+
+def test_bridge_rows_fold_back_into_ordered_labels(spark):
+    rows = spark.createDataFrame([(1, 1, "B", "x"), (1, 0, "A", "y"), (1, 2, None, "z"), (2, 0, None, "x")], "key int, place int, name string, extra string")
+    bridge = rename_columns(drop_columns(rows, ["extra"]), {"key": "id"})
+    assert {r.id: r.labels for r in collect_labels(bridge, ["id"], "name", "place").collect()} == {1: ["A", "B"], 2: []}

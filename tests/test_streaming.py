@@ -10,6 +10,7 @@ from compare import assert_same_rows, spark_rows
 from test_edge_cases import PAGES, page, rec
 
 from feedreel.operators.clean import curate_pages
+from feedreel.operators.enrich import MAP_LOOKUP_LIMIT
 from feedreel.operators.reports import order_by_count, rollup_counts
 from feedreel.presets import MOVIE
 from feedreel.sources.tables import inline_dimension
@@ -53,6 +54,21 @@ def test_stream_catalog_equals_batch_after_restart(spark, tmp_path, files_per_ba
     assert_same_rows(spark_rows(rollup), spark_rows(order_by_count(rollup_counts(want.select("genre"), ["genre"]))), "stream rollup")
 
 
+def test_lookup_size_changes_no_result(spark, tmp_path):
+    # A made-up lookup above the size of a map literal; one code is listed twice.
+    dim = spark.range(MAP_LOOKUP_LIMIT + 1).selectExpr("id as id_cat", "concat('name ', id) as category")
+    dim = dim.unionByName(spark.createDataFrame([(18, "another name")], "id_cat bigint, category string"))
+    landing = str(tmp_path / "landing")
+    land(spark, landing, made_up_files())
+    got = jobs.stream_curate_catalog(spark, landing, dim, str(tmp_path / "work"), files_per_batch=5)
+    want = curate_pages(spark.read.parquet(landing), dim, MOVIE)
+    assert_same_rows(spark_rows(got), spark_rows(want), "large lookup")
+    small = curate_pages(spark.read.parquet(landing), dim.where("id_cat < 100 or id_cat = 9999"), MOVIE)
+    assert_same_rows(spark_rows(want), spark_rows(small), "small lookup")
+    rollup = jobs.stream_genre_rollup(spark, landing, dim, str(tmp_path / "rollup"), files_per_batch=5)
+    assert_same_rows(spark_rows(rollup), spark_rows(order_by_count(rollup_counts(want.select("genre"), ["genre"]))), "rollup")
+
+
 def test_stream_starts_on_an_empty_landing_folder(spark, tmp_path):
     from feedreel.presets import landed_page_files
 
