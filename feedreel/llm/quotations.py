@@ -8,7 +8,7 @@ and free of quotes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedreel.session import new_work_dir
@@ -29,6 +29,13 @@ def normal(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows stored in the session's shared folder and read back."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
     """`messages` with `own_text`, their text without quotes, `quote_depth`, and `reply_to`, the turn that they answer.
 
@@ -42,10 +49,12 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
     own = F.filter("__lines", lambda x: (x["level"] == 0) & ~x["introduces"])
     parsed = parsed.withColumn("own_text", F.regexp_replace(F.array_join(F.transform(own, lambda x: x["text"]), "\n"), r"^\s+|\s+\z", "")).withColumn("quote_depth", F.coalesce(F.array_max(F.transform("__lines", lambda x: x["level"])), F.lit(0)))
     passages = parsed.select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.explode("__lines").alias("line"))
-    passages = passages.select("c", "t", F.col("line.level").alias("level"), F.xxhash64(normal(F.col("line.text"))).alias("passage"), F.trim(normal(F.col("line.text"))).alias("plain")).where("plain != '' and level < 2")
-    written = passages.where("level = 0").select("c", "passage", F.col("t").alias("source")).distinct()
-    quoted = passages.where("level = 1").select("c", "passage", "t").distinct()
-    parents = quoted.join(written, ["c", "passage"]).where("source < t").groupBy("c", "t").agg(F.max("source").alias("reply_to"))
+    passages = passages.select("c", "t", F.col("line.level").alias("level"), F.trim(normal(F.col("line.text"))).alias("plain")).where("plain != '' and level < 2")
+    turns = passages.groupBy("c", F.xxhash64("plain").alias("passage"), "t").agg(F.bool_or(F.col("level") == 0).alias("writes"), F.bool_or(F.col("level") == 1).alias("quotes"))
+    earlier = Window.partitionBy("c", "passage").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    sources = turns.where("c is not null and t is not null").withColumn("source", F.max(F.when(F.col("writes"), F.col("t"))).over(earlier))
+    # Written before use: a table of numbers, so that nothing reads the texts again for it.
+    parents = written(sources.where("quotes and source is not null").groupBy("c", "t").agg(F.max("source").alias("reply_to")), "replies")
     joined = parsed.join(parents, (F.col(conversation) == F.col("c")) & (F.col(turn) == F.col("t")), "left")
     return joined.select(*messages.columns, "own_text", "quote_depth", "reply_to")
 
@@ -57,18 +66,15 @@ def reply_order(linked: DataFrame, conversation: str = "conv_id", turn: str = "t
     Each pass doubles the distance looked up, so long threads take few passes.
     """
     linked = linked.drop("thread", "depth")
-    spark, work, step = linked.sparkSession, new_work_dir(linked.sparkSession, "threads"), 0
     known = linked.where(F.col(conversation).isNotNull() & F.col(turn).isNotNull())
     ups = known.groupBy(F.col(conversation).alias("c"), F.col(turn).alias("t")).agg(F.max("reply_to").alias("up"))
     ups = ups.select("c", "t", "up", F.when(F.col("up").isNull(), F.col("t")).alias("root"), F.when(F.col("up").isNull(), 0).otherwise(1).cast("long").alias("away"))
     while True:
-        ups.write.parquet(f"{work}/{step}")
-        ups = spark.read.parquet(f"{work}/{step}")
+        ups = written(ups, "threads")
         if ups.where("root is null").isEmpty():
             break
         above = ups.select("c", F.col("t").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"), F.col("away").alias("more"))
         ups = ups.join(above, ["c", "up"], "left").select("c", "t", F.col("next").alias("up"), F.coalesce("root", "top").alias("root"), (F.col("away") + F.coalesce("more", F.lit(0))).alias("away"))
-        step += 1
     found = ups.select("c", "t", F.col("root").alias("thread"), F.col("away").alias("depth"))
     return linked.join(found, (F.col(conversation) == F.col("c")) & (F.col(turn) == F.col("t")), "left").drop("c", "t")
 
