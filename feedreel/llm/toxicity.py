@@ -25,11 +25,10 @@ WIDTHS = (1, 2, 3)
 FILTERS = 6
 SIZE = 8
 LEAST_TEXTS = 5
-LEAST_SHARE = 0.008
-"""Words held by fewer training texts than this number, or share, have one neutral embedding in common."""
+"""Words held by fewer training texts have one neutral embedding in common. It is a number and
+not a share: the toxic words of a language with few texts are rare among all texts."""
 STEPS = 12_000
-"""Texts shown in training, in at least four passes; after the first a label that the
-score contradicts by over 0.9 is taken for an error and not learnt."""
+"""Texts shown in training, in at least four passes."""
 
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[48:58] = LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
@@ -95,7 +94,7 @@ def fit(texts: list[str], labels: np.ndarray, languages: list[str], seed: int =
         starts, ends, rows = word_spans(data, offsets, LETTERS)
         hashes += np.split(span_hashes(data, starts, ends), rows[1:-1])
     known, held = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, hashes)]), return_counts=True)
-    often = held >= max(LEAST_TEXTS, LEAST_SHARE * len(texts))
+    often = held >= LEAST_TEXTS
     known, held = known[often], held[often]
     model = Classifier(
         known,
@@ -122,12 +121,12 @@ def fit(texts: list[str], labels: np.ndarray, languages: list[str], seed: int =
         rate = 0.05 / (1 + 6 * epoch / epochs)
         for i in rng.permutation(order):
             if len(ids[i]):
-                _step(model, ids[i], labels[i], rate, epoch > 0)
+                _step(model, ids[i], labels[i], rate)
     model.thresholds = calibrate(model.scores(column)[~train], labels[~train], [x for x, t in zip(languages, train, strict=True) if not t])
     return model
 
 
-def _step(model: Classifier, ids: np.ndarray, label: int, rate: float, doubt: bool) -> None:
+def _step(model: Classifier, ids: np.ndarray, label: int, rate: float) -> None:
     """One step of gradient descent on one text; only the words of the largest responses learn."""
     padded = np.concatenate([ids, np.zeros(max(WIDTHS) - 1, ids.dtype)])
     vectors = model.embeddings[padded]
@@ -139,8 +138,6 @@ def _step(model: Classifier, ids: np.ndarray, label: int, rate: float, doubt: bo
         values.append(out[top, np.arange(FILTERS)])
     pooled = np.concatenate(values)
     error = 1 / (1 + np.exp(-np.clip(pooled @ model.output + model.offset, -40, 40))) - label
-    if doubt and abs(error) > 0.9:
-        return
     gradient = np.clip(error * model.output, -1, 1)
     model.output -= rate * error * pooled
     model.offset -= rate * error

@@ -150,3 +150,13 @@ def test_toxicity_on_held_out_labels(spark, tables):
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
     # About one label in twenty contradicts its text.
     assert sum(r.predicted == labels[r.doc_id] for r in held) >= 0.9 * len(held)
+
+
+def test_toxicity_is_found_in_every_language(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("toxic = 1").join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    found = defaultdict(list)
+    for r in toxicity.document_toxicity(spark, tables).where("held_out").join(labels, "doc_id").collect():
+        found[r.lang].append(r.predicted)
+    assert found.keys() == {"en", "de", "fr", "es"}
+    assert {lang: sum(x) / len(x) for lang, x in found.items() if sum(x) < 0.5 * len(x)} == {}
