@@ -39,7 +39,8 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 ONE_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|[0-9])"
 SPELLED = re.compile(rf"(?<!\w)(?:plus[ -]+)?{ONE_DIGIT}(?:[ ,.-]{{1,2}}{ONE_DIGIT}){{6,}}(?!\w)", re.IGNORECASE)
 AT_OR_DOT = re.compile(r"\s?[\[({<]\s?(at|dot|@|\.)\s?[\])}>]\s?", re.IGNORECASE)
-SPOKEN = re.compile(r"[\w.%+-]+ at [\w-]+(?: dot [\w-]+)+", re.IGNORECASE)
+# The name before "at" is only looked back at, so that long runs of letters are read once.
+SPOKEN = re.compile(r" at (?<=[\w.%+-] at )[\w-]+(?: dot [\w-]+)+", re.IGNORECASE)
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -123,11 +124,8 @@ def plain_digits(m: re.Match) -> str:
 
 def disguised(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of identifiers that show only once disguises are undone, in source positions."""
-    lower = text.lower()
     letters = not text.isascii() and DISGUISED_LETTER.search(text)
-    digits = sum(word in lower for word in DIGIT_WORDS) > 1 and SPELLED.search(text)
-    dots = "dot" in lower or "at)" in lower or "at]" in lower or "@)" in lower or "@]" in lower
-    if not (letters or digits or dots):
+    if not (letters or SPELLED.search(text) or AT_OR_DOT.search(text) or SPOKEN.search(text)):
         return []
     traced = Traced(text).rewrite(DISGUISED_LETTER, plain_letter)
     traced.rewrite(SPELLED, lambda m: plain_digits(m) if re.search("[a-z]", m[0], re.IGNORECASE) else None)
