@@ -1,10 +1,11 @@
 """The main text of web pages, with boilerplate found by what a host repeats.
 
 Markup settles what it marks: articles stay, menus, notices, adverts, forms and
-comments go. All words outside articles also enter a suffix array for each host,
+comments go. All blocks outside articles also enter a suffix array for each host,
 kept as a distributed table of suffixes that are sorted, by hash, on their first
-words. Suffixes that begin alike on distinct pages are boilerplate; of the blocks
-that markup leaves open only the runs of words that no such repeat covers stay.
+words. Long runs of words and whole blocks are boilerplate where pages with
+different texts repeat them; of the blocks that markup leaves open only the words
+that no such repeat covers stay. Copies of a page prove nothing about its text.
 """
 
 from __future__ import annotations
@@ -18,10 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedreel.llm.columns import add_columns, text_groups
-from feedreel.llm.words import run_hashes, text_slices, word_hashes
-
-RUN = 4
-"""Words by which suffixes are sorted: the shortest repeat that counts."""
+from feedreel.llm.words import mix, run_hashes, text_slices, word_hashes
+
+RUN = 30
+"""Words by which suffixes are sorted: the shortest repeat that counts within a block."""
+BLOCK = 4
+"""Words of the shortest block that counts when all of it is repeated; headings of a word or two stay."""
+COPY_BITS = 6
+"""Pages are copies of one text if their sketches differ in no more of the 64 bits, which is about a fifth of their words."""
 MAIN, MARKED, OPEN = "main", "marked", "open"
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
@@ -89,17 +94,41 @@ def blocks(html: str) -> list[tuple[str, str]]:
 
 
 def suffix_keys(texts: list[str]) -> list[np.ndarray]:
-    """For each text, the hash of the first words of the suffix that begins at each word but the last few."""
+    """For each block, the hash of the first words of the suffix that begins at each word but the last few.
+
+    A block of fewer words than that has one key, of all its words.
+    """
     out = []
     for _, _, data, offsets in text_slices(pa.array(texts, pa.string())):
         words, rows = word_hashes(data, offsets)
         keys = run_hashes(words, RUN).view(np.int64)
-        out += [keys[a : max(a, b - RUN + 1)] for a, b in zip(rows, rows[1:], strict=False)]
+        places = np.arange(len(words)) - np.repeat(rows[:-1], np.diff(rows))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words + mix(places.astype(np.uint64))), dtype=np.uint64)])
+        whole = mix(sums[rows[1:]] - sums[rows[:-1]]).view(np.int64)
+        for i, (a, b) in enumerate(zip(rows, rows[1:], strict=False)):
+            out.append(keys[a : b - RUN + 1] if b - a >= RUN else whole[i : i + (b - a >= BLOCK)])
     return out
 
 
+FACTORS = mix(np.arange(64, dtype=np.uint64)) | np.uint64(1)
+PLACES = np.arange(64, dtype=np.uint64)
+
+
+def sketches(texts: list[str]) -> np.ndarray:
+    """64 bits for each text, one of each of its smallest word hashes: texts that share most words share most bits."""
+    out = []
+    for _, _, data, offsets in text_slices(pa.array(texts, pa.string())):
+        words, rows = word_hashes(data, offsets)
+        for a, b in zip(rows, rows[1:], strict=False):
+            least = np.full(64, 2**64 - 1, np.uint64)
+            for at in range(a, b, 4096):
+                least = np.minimum(least, (FACTORS[:, None] * words[at : min(b, at + 4096)]).min(axis=1))
+            out.append(np.bitwise_or.reduce((mix(least) & np.uint64(1)) << PLACES))
+    return np.array(out, np.uint64).view(np.int64)
+
+
 def parse(pages: DataFrame, html: str) -> DataFrame:
-    """`pages` with `parts`, all blocks but marked boilerplate, and `suffixes`, the keys of all words outside articles.
+    """`pages` with `parts`, all blocks but marked boilerplate, `suffixes`, the keys of all blocks outside articles, and `sketch`.
 
     Only the parts that markup leaves open have suffixes of their own.
     """
@@ -108,32 +137,36 @@ def parse(pages: DataFrame, html: str) -> DataFrame:
         part = pa.list_(pa.struct([("text", pa.string()), ("suffixes", pa.list_(pa.int64()))]))
 
         def columns(batch: pa.RecordBatch) -> list[pa.Array]:
-            parts, outside = [], []
+            parts, outside, sketch = [], [], []
             for group in text_groups(batch.column(batch.schema.get_field_index(html))):
-                for page in group:
-                    found = blocks(page)
-                    parts.append([{"text": text, "suffixes": suffix_keys([text])[0] if zone == OPEN else None} for zone, text in found if zone != MARKED])
-                    outside.append(" ".join(text for zone, text in found if zone != MAIN))
-            return [pa.array(parts, part), pa.array(suffix_keys(outside), pa.list_(pa.int64()))]
+                found = [blocks(page) for page in group]
+                keys = iter(suffix_keys([text for page in found for zone, text in page if zone != MAIN]))
+                for page in found:
+                    keyed = [(zone, text, None if zone == MAIN else next(keys)) for zone, text in page]
+                    parts.append([{"text": text, "suffixes": own if zone == OPEN else None} for zone, text, own in keyed if zone != MARKED])
+                    outside.append(np.concatenate([np.zeros(0, np.int64), *(own for _, _, own in keyed if own is not None)]))
+                sketch.append(sketches([" ".join(text for _, text in page) for page in found]))
+            return [pa.array(parts, part), pa.array(outside, pa.list_(pa.int64())), pa.array(np.concatenate([np.zeros(0, np.int64), *sketch]))]
 
         return columns
 
-    return add_columns(pages, "parts array<struct<text:string,suffixes:array<bigint>>>, suffixes array<bigint>", task)
+    return add_columns(pages, "parts array<struct<text:string,suffixes:array<bigint>>>, suffixes array<bigint>, sketch bigint", task)
 
 
 def extract(pages: DataFrame, page: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Per row of `pages`: page, url, main_text ('' where there is none) and repeated_words.
 
     `repeated_words` counts the places outside the article where text begins that
-    other pages of the host repeat. Rows that share a page id count as one page; a
+    other pages of the host, with other texts, repeat. Rows that share a page id count as one page; a
     NULL id, url or html is allowed, a NULL url being a host of its own.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     parsed = parse(pages.select(F.col(page), F.col(url), F.col(html)), html)
-    parsed = parsed.select(page, url, "parts", "suffixes", F.xxhash64(page, host).alias("own"), F.xxhash64(host).alias("host"))
-    suffixes = parsed.select("own", F.explode(F.array_distinct("suffixes")).alias("suffix"), "host").select("own", F.xxhash64("host", "suffix").alias("start"), "suffix")
-    repeated = suffixes.groupBy("start").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a < b").select("start")
-    covered = suffixes.join(repeated, "start", "left_semi").groupBy("own").agg(F.collect_set("suffix").alias("repeated"))
+    parsed = parsed.select(page, url, "parts", "suffixes", "sketch", F.xxhash64(page, host).alias("own"), F.xxhash64(host).alias("host"))
+    suffixes = parsed.select("own", "sketch", F.explode(F.array_distinct("suffixes")).alias("suffix"), "host").select("own", "sketch", F.xxhash64("host", "suffix").alias("start"), "suffix")
+    differing = F.bit_count(F.bit_or("sketch").bitwiseXOR(F.bit_and("sketch")))
+    repeated = suffixes.groupBy("start").agg(F.min("own").alias("a"), F.max("own").alias("b"), differing.alias("bits")).where(f"a < b and bits > {COPY_BITS}").select("start")
+    covered = suffixes.drop("sketch").join(repeated, "start", "left_semi").groupBy("own").agg(F.collect_set("suffix").alias("repeated"))
     joined = parsed.select(page, url, "parts", "own").join(covered, "own", "left")
     nothing = F.array().cast("array<bigint>")
     repeats = F.coalesce("repeated", nothing)

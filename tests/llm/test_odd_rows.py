@@ -73,6 +73,28 @@ def test_pages(spark):
     assert found == {0: "A&B one two three", 1: "first text of this page alone", 2: "second words that no other has", 3: "", 4: ""}
 
 
+def test_pages_without_articles(spark):
+    """Ordinary phrases and copied texts stay; only what pages with other texts repeat goes."""
+    menu = "<div>our shop news and contact page</div>"
+    notice = " ".join(f"notice{i}" for i in range(40))
+    story = " ".join(f"story{i}" for i in range(60))
+    bodies = {
+        0: f"{menu}<p>{story}</p><p>read 17 times</p>",
+        1: f"{menu}<p>{story}</p><p>read 18 times</p>",
+        2: f"{menu}<p>at the end of the day it rained {notice} in town</p>",
+        3: f"{menu}<p>nobody knew at the end of the day who {notice} had won</p>",
+    }
+    pages = spark.createDataFrame([(i, "http://host.example/x", f"<body>{b}</body>") for i, b in bodies.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.main_text for r in main_text.extract(pages).collect()} == {
+        0: f"{story} read 17 times",
+        1: f"{story} read 18 times",
+        2: "at the end of the day it rained in town",
+        3: "nobody knew at the end of the day who had won",
+    }
+    alone = main_text.extract(pages.where("page_id < 2")).collect()
+    assert all(story in r.main_text for r in alone)
+
+
 def test_quotations(spark):
     turns = [
         (1, 0, "user", "Where is it?\nI looked."),
