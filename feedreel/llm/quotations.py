@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
 Nested quote levels are parsed from the lines of each message. Every quoted
-passage, normalised and hashed, is joined to the message of the same conversation
-that wrote it, which makes that message the parent. The result is in reply order
+passage, normalised and hashed, is joined to the messages of the same conversation
+that hold it one level less deep; the one with most of them is the parent. The result is in reply order
 and free of quotes.
 """
 
@@ -36,11 +36,51 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def passages(parsed: DataFrame, conversation: str, turn: str) -> DataFrame:
+    """Rows (c, t, level, passage): hashes of the lines of each message, and of all its lines at level 0 and at level 1."""
+    hashed = F.transform("__lines", lambda x: F.struct(x["level"].alias("level"), F.xxhash64(F.trim(normal(x["text"]))).alias("passage")))
+    rows = parsed.select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.filter(hashed, lambda x: x["passage"] != F.xxhash64(F.lit(""))).alias("each"))
+
+    def whole(level: int) -> Column:
+        own = F.transform(F.filter("each", lambda x: x["level"] == level), lambda x: x["passage"])
+        return F.struct(F.lit(level).alias("level"), F.xxhash64(own).alias("passage"))
+
+    return rows.where("c is not null and t is not null").select("c", "t", F.inline(F.concat("each", F.filter(F.array(whole(0), whole(1)), lambda x: x["passage"] != F.xxhash64(F.array())))))
+
+
+def parents(parsed: DataFrame, conversation: str, turn: str) -> DataFrame:
+    """Rows (c, t, reply_to) of the messages that quote an earlier one.
+
+    The latest holder of each quoted passage is a candidate. Only where these
+    differ are their passages counted, so a common line never pairs all its
+    writers with all its quoters.
+    """
+    level = F.col("level")
+    # A passage is held at its own level, quoted from one level up, and, if its quoter is missing, from whoever wrote it.
+    uses = F.array(*(F.struct(depth.cast("int").alias("depth"), F.lit(use).alias("use")) for depth, use in ((level, "holds"), (level - 1, "quotes"), (F.when(level > 1, 0), "repeats"))))
+    used = passages(parsed, conversation, turn).select("c", "t", "passage", F.inline(F.filter(uses, lambda x: x["depth"] >= 0)))
+    each = used.groupBy("c", F.xxhash64("depth", "passage").alias("passage"), "t").agg(*(F.bool_or(F.col("use") == use).alias(use) for use in ("holds", "quotes", "repeats")))
+    earlier = Window.partitionBy("c", "passage").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    # Written before use: a table of numbers, so that nothing reads the texts again for it.
+    each = written(each.withColumn("source", F.max(F.when(F.col("holds"), F.col("t"))).over(earlier)), "passages")
+    found = each.where("source is not null and (quotes or repeats)")
+    sets = found.groupBy("c", "t").agg(*(F.collect_set(F.when(F.col(use), F.col("source"))).alias(use) for use in ("quotes", "repeats")))
+    direct = F.size("quotes") > 0
+    options = sets.select("c", "t", direct.alias("direct"), F.when(direct, F.col("quotes")).otherwise(F.col("repeats")).alias("options"))
+    options = written(options, "options")
+    asked = found.select("c", "t", "passage", "quotes").join(options.where(F.size("options") > 1), ["c", "t"]).where("quotes or not direct")
+    asked = asked.select("c", "passage", F.col("t").alias("asks"), F.explode("options").alias("t"))
+    votes = asked.join(each.where("holds").select("c", "passage", "t"), ["c", "passage", "t"]).groupBy("c", "asks", "t").count()
+    most = votes.groupBy("c", F.col("asks").alias("t")).agg(F.max(F.struct("count", "t"))["t"].alias("reply_to"))
+    return options.where(F.size("options") == 1).select("c", "t", F.col("options")[0].alias("reply_to")).unionByName(most)
+
+
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
     """`messages` with `own_text`, their text without quotes, `quote_depth`, and `reply_to`, the turn that they answer.
 
-    A message answers the latest earlier turn that wrote a line which it quotes at
-    the first level. Without such a line, `reply_to` is NULL. Rows with NULL
+    A message answers the earlier turn that holds most of the passages it quotes, the
+    latest of equal ones. If only deeper quotes are left and no earlier turn quotes
+    them, it answers the turn that wrote them. Without a known passage, `reply_to` is NULL. Rows with NULL
     conversation or turn are never linked; of repeated turns each row is linked
     alike. A NULL text reads as ''.
     """
@@ -48,14 +88,8 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
     parsed = messages.withColumn("__lines", lines(F.col(text)))
     own = F.filter("__lines", lambda x: (x["level"] == 0) & ~x["introduces"])
     parsed = parsed.withColumn("own_text", F.regexp_replace(F.array_join(F.transform(own, lambda x: x["text"]), "\n"), r"^\s+|\s+\z", "")).withColumn("quote_depth", F.coalesce(F.array_max(F.transform("__lines", lambda x: x["level"])), F.lit(0)))
-    passages = parsed.select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.explode("__lines").alias("line"))
-    passages = passages.select("c", "t", F.col("line.level").alias("level"), F.trim(normal(F.col("line.text"))).alias("plain")).where("plain != '' and level < 2")
-    turns = passages.groupBy("c", F.xxhash64("plain").alias("passage"), "t").agg(F.bool_or(F.col("level") == 0).alias("writes"), F.bool_or(F.col("level") == 1).alias("quotes"))
-    earlier = Window.partitionBy("c", "passage").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    sources = turns.where("c is not null and t is not null").withColumn("source", F.max(F.when(F.col("writes"), F.col("t"))).over(earlier))
-    # Written before use: a table of numbers, so that nothing reads the texts again for it.
-    parents = written(sources.where("quotes and source is not null").groupBy("c", "t").agg(F.max("source").alias("reply_to")), "replies")
-    joined = parsed.join(parents, (F.col(conversation) == F.col("c")) & (F.col(turn) == F.col("t")), "left")
+    links = written(parents(parsed, conversation, turn), "replies")
+    joined = parsed.join(links, (F.col(conversation) == F.col("c")) & (F.col(turn) == F.col("t")), "left")
     return joined.select(*messages.columns, "own_text", "quote_depth", "reply_to")
 
 

@@ -111,3 +111,21 @@ def test_quotations(spark):
         3: (1, 2, 0, 2, "Thanks."),
         4: (None, 0, None, None, ""),
     }
+
+
+def test_quotes_of_older_turns(spark):
+    turns = [
+        "Hello\nThe key is under the mat.\nThanks",
+        "Only this",
+        "Hello",
+        "Thanks",
+        "> Hello\n> The key is under the mat.\n> Thanks\nFound it.",
+        "> > Only this",
+        "Hello\nThe key is lost.",
+        "> > Hello\n> > The key is under the mat.\n> > Thanks\n> Found it.\nGood.",
+        "The key is under the mat.",
+        "> Hello\n> The key is under the mat.\n> Thanks\nAgain.",
+    ]
+    messages = spark.createDataFrame([(1, i, "user", text) for i, text in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = {r.turn: r.reply_to for r in quotations.link_quotations(messages).collect()}
+    assert found == {0: None, 1: None, 2: None, 3: None, 4: 0, 5: 1, 6: None, 7: 4, 8: None, 9: 0}
