@@ -10,10 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedreel.session import new_work_dir
+
 TEXTS_BYTES = 1_500_000
 """Texts are taken from Arrow into Python strings in groups of about this many bytes."""
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows stored in a new folder below the session's shared one and read back: a lost executor costs no earlier step."""
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def add_columns(df: DataFrame, added: str, task: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]) -> DataFrame:
     """`df` with the columns of the schema text `added`; columns of the same names are replaced.
 
