@@ -8,9 +8,11 @@ its managed tables, so reruns and concurrent runs never collide.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedreel.operators.clean import curate_records, dedupe_by_key, latest_first
 from feedreel.operators.enrich import decode_codes, label_text
@@ -23,17 +25,18 @@ from feedreel.sinks.catalog import (
     create_database,
     create_table,
     export_csv,
-    list_files,
     publish_catalog,
     read_csv,
     register_view,
     save_external_table,
     save_table,
 )
+from feedreel.sinks.versions import VersionedTable
 
 # Where the image links of earlier publications point.
 OLD_IMAGE_PREFIX = "img.catalog-cdn.invalid/t/p/w600_and_h900_bestv2"
 MAX_TEXT = 2**31 - 1
+FIRST_VERSION = "0" * 20
 
 
 def run_space(spark: SparkSession, purpose: str) -> tuple[str, str]:
@@ -43,10 +46,14 @@ def run_space(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return folder, db
 
 
-def publish_movie_catalog(spark: SparkSession, tables: str) -> DataFrame:
-    """Curate once; publish as the view ``movie_catalog``, a Parquet table and one CSV."""
-    folder, db = run_space(spark, "publish")
-    return publish_catalog(catalog(spark, tables), "movie_catalog", f"{db}.movie_catalog", f"{folder}/export", "movie_catalog.csv")
+def publish_movie_catalog(spark: SparkSession, tables: str, view: str = "movie_catalog", table: str | None = None, folder: str | None = None, file_name: str = "movie_catalog.csv") -> DataFrame:
+    """Curate once; publish as a view, a Parquet table and the CSV file ``folder/file_name``.
+
+    Publishing to the same names again replaces all three. Without a table or
+    folder, new ones are made below the session's shared folder.
+    """
+    space, db = run_space(spark, "publish") if not (table and folder) else ("", "")
+    return publish_catalog(catalog(spark, tables), view, table or f"{db}.movie_catalog", folder or f"{space}/export", file_name)
 
 
 def register_catalog_view(spark: SparkSession, tables: str, name: str = "catalog") -> DataFrame:
@@ -80,34 +87,16 @@ def save_external_catalog(spark: SparkSession, tables: str, name: str | None = N
     return save_external_table(catalog(spark, tables), name or f"{db}.movie_catalog", path or f"{folder}/files/movie_catalog")
 
 
-def create_table_as_select(spark: SparkSession, tables: str) -> DataFrame:
-    """A table created by SQL from the catalog view (and an empty one from a column list)."""
-    _, db = run_space(spark, "ctas")
-    view = f"catalog_{uuid.uuid4().hex[:10]}"
-    register_view(catalog(spark, tables), view)
-    create_table(spark, f"{db}.catalog_columns", columns=[(f.name, f.dataType.simpleString()) for f in catalog(spark, tables).schema.fields])
-    return create_table(spark, f"{db}.catalog_copy", query=f"SELECT * FROM {view}")
-
+def create_table_as_select(spark: SparkSession, tables: str, name: str | None = None, query: str | None = None, columns: Sequence[tuple[str, str]] | None = None, view: str = "catalog") -> DataFrame:
+    """The new table ``name`` from a SQL query over the catalog, which it finds as ``view``, or empty from (name, type) pairs.
 
-def upsert(new: DataFrame, published: DataFrame, key: str = "id") -> DataFrame:
-    """Every new row, plus the published rows whose key the new rows lack.
-
-    Published rows with a NULL key are kept as they are. The anti-join
-    shuffles both sides once on the key.
+    Fails if the name is taken. By default a table in a new database copies the catalog.
     """
-    kept = published.join(new.select(key), published[key] == new[key], "left_anti")
-    return new.unionByName(kept.select(*new.columns))
-
-
-def upsert_table(spark: SparkSession, table: str, new: DataFrame, folder: str, key: str = "id") -> DataFrame:
-    """Upsert ``new`` into ``table`` atomically.
-
-    Plain Parquet has no MERGE, so the merged rows are written as a new version
-    folder and the table is pointed at it in one catalog operation: readers see
-    the old version or the new one, never a mix. Rerunning with the same input
-    gives the same table.
-    """
-    return replace_rows(spark, table, upsert(new, spark.table(table), key), folder)
+    name = name or f"{run_space(spark, 'ctas')[1]}.catalog_copy"
+    if columns is None:
+        register_view(catalog(spark, tables), view)
+        query = query or f"SELECT * FROM {view}"
+    return create_table(spark, name, query, columns)
 
 
 def replace_rows(spark: SparkSession, table: str, rows: DataFrame, folder: str) -> DataFrame:
@@ -127,14 +116,23 @@ def published_table(spark: SparkSession, tables: str, db: str) -> str:
     return name
 
 
-def merge_catalog_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert the newly curated catalog into the published catalog, twice (the
-    rerun changes nothing), and return the published table."""
-    folder, db = run_space(spark, "merge")
-    table = published_table(spark, tables, db)
-    new = catalog(spark, tables)
-    upsert_table(spark, table, new, f"{folder}/versions")
-    return upsert_table(spark, table, new, f"{folder}/versions")
+def versioned_catalog(spark: SparkSession, folder: str, published: DataFrame, buckets: int = 32) -> VersionedTable:
+    """The catalog's versions below ``folder``; without any, the published rows become the first."""
+    table = VersionedTable(spark, folder, T.StructType([T.StructField(f.name, f.dataType) for f in published.schema]), MOVIE.key, buckets)
+    if not table.names():
+        table.upsert(FIRST_VERSION, published)
+    return table
+
+
+def merge_catalog_upsert(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Upsert the newly curated catalog into the published one and return its new version.
+
+    Only the buckets that new rows fall into are rewritten. ``folder`` holds the
+    versions; without one, the published catalog starts in a new folder.
+    """
+    table = versioned_catalog(spark, folder or new_work_dir(spark, "merge"), published_catalog(spark, tables))
+    table.upsert(f"{int(table.names()[-1]) + 1:020d}", catalog(spark, tables))
+    return table.read()
 
 
 def repaired(published: DataFrame, dim: DataFrame, old_prefix: str) -> DataFrame:
@@ -162,72 +160,45 @@ def repair_published_catalog(spark: SparkSession, tables: str, old_prefix: str =
 STATE_COLUMNS = ("fetched_at", "file_name", "page", "position")
 
 
-def _latest_progress(spark: SparkSession, work: str):
-    """(processed_until, state folder, sequence) of the last completed batch, or None."""
-    marks = [f for f in list_files(spark, f"{work}/progress") if f.startswith("mark-") and f.endswith(".json")]
-    if not marks:
-        return None
-    rows = spark.read.schema("processed_until timestamp, state string, seq bigint").json([f"{work}/progress/{m}" for m in marks])
-    last = rows.orderBy(F.col("seq").desc()).limit(1).collect()
-    return (last[0].processed_until, last[0].state, last[0].seq) if last else None
-
+def refresh_catalog(spark: SparkSession, pages: DataFrame, dim: DataFrame, published: DataFrame, folder: str, since=None, until=None) -> DataFrame:
+    """Restartable incremental refresh of the published catalog, kept in versions below ``folder``.
 
-def refresh_catalog(spark: SparkSession, pages: DataFrame, dim: DataFrame, table: str, work: str, since=None, until=None) -> DataFrame:
-    """Restartable incremental refresh of a published catalog table.
-
-    Processes the pages landed after the recorded position (or ``since`` on the
-    first batch) up to ``until`` (inclusive; everything when None). The state
-    kept under ``work`` is one latest record per id, with its fetch-order key,
-    over every batch so far, so the catalog of a sequence of batches, stopped
-    and restarted anywhere, equals that of one uninterrupted run. Each batch
-    writes a new state version, upserts the table atomically, and only then
-    records its position.
+    A batch takes the pages landed after the position reached (at first, after
+    ``since``) up to ``until``, both included from there on; everything when None.
+    Beside the catalog lies one latest record per id with its fetch-order key, so a
+    sequence of batches, stopped and restarted anywhere, gives the catalog of one
+    uninterrupted run. Versions are named by the position they reach: a batch is
+    recorded by the same file that makes its catalog readable. Only buckets with
+    titles of the batch are rewritten.
     """
-    progress = _latest_progress(spark, work)
-    fields = MOVIE.record.fieldNames()
-    if progress is None:
-        low, state_path, seq = since, None, 0
-    else:
-        low, state_path, seq = progress
-    batch = pages
-    if low is not None:
-        batch = batch.where(F.col("landed_at") > F.lit(low).cast("timestamp"))
+    table = versioned_catalog(spark, f"{folder}/catalog", published)
+    done = table.names()[-1]
+    low = F.timestamp_micros(F.lit(int(done))) if done != FIRST_VERSION else F.lit(since).cast("timestamp")
+    batch = pages if done == FIRST_VERSION and since is None else pages.where(F.col("landed_at") > low)
     if until is not None:
         batch = batch.where(F.col("landed_at") <= F.lit(until).cast("timestamp"))
+    reached = batch.agg(F.unix_micros(F.max("landed_at"))).first()[0]
+    if reached is None:
+        return table.read()
+    fields = MOVIE.record.fieldNames()
     records = page_records(batch.select("file_name", "page", "results"), fields).select(*fields, *STATE_COLUMNS)
-    if state_path is not None:
-        records = records.unionByName(spark.read.parquet(state_path))
-    state = dedupe_by_key(records, ["id"], latest_first())
-    new_state = f"{work}/state/v-{uuid.uuid4().hex}"
-    state.write.mode("errorifexists").parquet(new_state)
-    high = batch.select(F.max("landed_at")).collect()[0][0]
-    if high is None:
-        high = low
-    upsert_table(spark, table, curate_records(spark.read.parquet(new_state), dim, MOVIE), f"{work}/versions")
-    mark = spark.createDataFrame([(high, new_state, seq + 1)], "processed_until timestamp, state string, seq bigint")
-    tmp = f"{work}/progress/.tmp-{uuid.uuid4().hex}"
-    mark.coalesce(1).write.json(tmp)
-    _commit_mark(spark, tmp, f"{work}/progress/mark-{seq + 1:012d}.json")
-    return spark.table(table)
-
+    state = VersionedTable(spark, f"{folder}/records", records.schema, MOVIE.key, table.buckets)
+    version = f"{reached:020d}"
+    touched = None
+    if version not in state.names():  # else the last run stopped between the two tables
+        touched = state.upsert(version, dedupe_by_key(records, [MOVIE.key], latest_first()), latest_first())
+    ids = records.select(MOVIE.key).distinct()
+    table.upsert(version, curate_records(state.read(version, touched).join(ids, MOVIE.key, "left_semi"), dim, MOVIE))
+    return table.read()
 
-def _commit_mark(spark: SparkSession, tmp: str, target: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    tmp_path = jvm.org.apache.hadoop.fs.Path(tmp)
-    fs = tmp_path.getFileSystem(conf)
-    part = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")][0]
-    if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(target)):
-        raise RuntimeError(f"could not record progress at {target}")
-    fs.delete(tmp_path, True)
 
+def incremental_catalog_refresh(spark: SparkSession, tables: str, since=None, until=None, folder: str | None = None) -> DataFrame:
+    """Curate only files landed after the position reached and upsert them into the published catalog.
 
-def incremental_catalog_refresh(spark: SparkSession, tables: str, since=None) -> DataFrame:
-    """Curate only files landed after ``since`` and upsert them into the published
-    catalog, recording the position reached. Without ``since`` every file is new."""
-    folder, db = run_space(spark, "refresh")
-    table = published_table(spark, tables, db)
-    return refresh_catalog(spark, movie_pages(spark, tables), genre_codes(spark, tables), table, f"{folder}/state-store", since=since)
+    Run again with the same ``folder``, it goes on from where it was. Without one it
+    starts in a new folder, after ``since`` or with every file.
+    """
+    return refresh_catalog(spark, movie_pages(spark, tables), genre_codes(spark, tables), published_catalog(spark, tables), folder or new_work_dir(spark, "refresh"), since, until)
 
 
 # Equivalent SQL (DuckDB).

@@ -88,6 +88,18 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly under ``folder``."""
+    fs, p = _fs(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Callers pass only folders that they made themselves."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
+
+
 def _marked_text(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     """Text cells that look like the NULL marker behind backslashes, rewritten."""
     texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]

@@ -8,6 +8,7 @@ from compare import assert_matches_sql, assert_same_rows, duck, spark_rows, tabl
 from feedreel.plans import history as H
 from feedreel.plans import publish as P
 from feedreel.plans.catalog import catalog, genre_codes, movie_pages
+from feedreel.sinks.catalog import list_files
 
 CASES = [
     ("record_version_history", H.record_version_history, H.VERSION_HISTORY_SQL),
@@ -84,21 +85,38 @@ def test_save_table_fails_when_it_exists(spark, tmp_path):
 
 
 def test_refresh_in_batches_equals_one_run(spark, small, tmp_path):
-    pages = movie_pages(spark, small)
+    pages, dim, published = movie_pages(spark, small), genre_codes(spark, small), H.published_catalog(spark, small)
     cuts = list(pages.selectExpr("percentile_approx(landed_at, array(0.25, 0.5, 0.75))").collect()[0][0])
-    one_db = "refresh_one"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {one_db} LOCATION '{tmp_path}/one'")
-    one = P.published_table(spark, small, one_db)
-    P.refresh_catalog(spark, pages, genre_codes(spark, small), one, f"{tmp_path}/one-work")
-    many_db = "refresh_many"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {many_db} LOCATION '{tmp_path}/many'")
-    many = P.published_table(spark, small, many_db)
-    work = f"{tmp_path}/many-work"
-    for cut in cuts:
-        P.refresh_catalog(spark, pages, genre_codes(spark, small), many, work, until=cut)
-    P.refresh_catalog(spark, pages, genre_codes(spark, small), many, work, until=cuts[-1])
-    P.refresh_catalog(spark, pages, genre_codes(spark, small), many, work)
-    same(spark.table(many), spark.table(one))
+    one = P.refresh_catalog(spark, pages, dim, published, f"{tmp_path}/one")
+    for cut in [*cuts, cuts[-1], None, None]:
+        many = P.refresh_catalog(spark, pages, dim, published, f"{tmp_path}/many", until=cut)
+    same(many, one)
+
+
+def test_refresh_goes_on_after_a_stop_between_its_tables(spark, small, tmp_path, monkeypatch):
+    pages, dim, published = movie_pages(spark, small), genre_codes(spark, small), H.published_catalog(spark, small)
+    cut = pages.selectExpr("percentile_approx(landed_at, 0.5)").first()[0]
+    P.refresh_catalog(spark, pages, dim, published, f"{tmp_path}/work", until=cut)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(P, "curate_records", stop)
+        P.refresh_catalog(spark, pages, dim, published, f"{tmp_path}/work")
+    assert_matches_sql(P.refresh_catalog(spark, pages, dim, published, f"{tmp_path}/work"), duck(small), P.MERGED_CATALOG_SQL, "refresh")
+
+
+def test_publishing_again_replaces(spark, small, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS again LOCATION '{tmp_path}/wh'")
+    for _ in range(2):
+        out = P.publish_movie_catalog(spark, small, table="again.movies", folder=f"{tmp_path}/csv", file_name="movies.csv")
+    same(out, catalog(spark, small))
+    assert list_files(spark, f"{tmp_path}/csv") == ["movies.csv"]
+    assert P.create_table_as_select(spark, small, "again.ids", "SELECT id FROM titles", view="titles").count() == out.count()
+    assert P.create_table_as_select(spark, small, "again.blank", columns=[("id", "bigint")]).collect() == []
+    with pytest.raises(Exception):
+        P.create_table_as_select(spark, small, "again.ids")
 
 
 def test_external_table_files_outlive_the_table(spark, tmp_path):
