@@ -29,6 +29,23 @@ def join_dimension(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> Dat
     return df.join(dim, df[key] == dim[dim_key], "left").drop(dim[dim_key])
 
 
+def join_spread(df: DataFrame, dim: DataFrame, key: str, share: float = 0.02, salts: int = 32) -> DataFrame:
+    """Left equi-join on ``key``, which no two rows of ``dim`` share, with the rows of frequent keys spread over many tasks.
+
+    A key is frequent when it holds at least ``share`` of all rows, so there are at
+    most ``1 / share`` of them. Their rows are dealt over ``salts`` copies of their
+    lookup row; rows without a key are dealt out too, as nothing matches them.
+    """
+    counts = df.groupBy(key).count()
+    total = counts.agg(F.sum("count")).scalar()
+    frequent = [r[0] for r in counts.where((F.col("count") >= F.lit(share) * total) & F.col(key).isNotNull()).select(key).collect()]
+    hot = F.col(key).isin(frequent) if frequent else F.lit(False)
+    dealt = F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
+    salted = df.withColumn("_salt", F.when(hot | F.col(key).isNull(), dealt).otherwise(0))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(dim.withColumn("_salt", F.explode(copies)), [key, "_salt"], "left").drop("_salt")
+
+
 def lookup_map(dim: DataFrame, key: str, label: str, limit: int = MAP_LOOKUP_LIMIT) -> Column | None:
     """The lookup as a map literal, or None when it has more than ``limit`` rows.
 
@@ -108,7 +125,7 @@ def decode_codes(
 
     bridge = explode_codes(df.select(key, column), column, "_code", "_pos").drop(column)
     names = dim.groupBy(F.col(dim_key).alias("_code")).agg(F.min(dim_label).alias("_label"))
-    joined = bridge.join(names, "_code", "left")
+    joined = join_spread(bridge, names, "_code")
     aggs = [ordered_labels("_label", "_pos").alias(output)]
     if unknown:
         aggs.append(F.count_if(F.col("_pos").isNotNull() & F.col("_label").isNull()).cast("int").alias(unknown))

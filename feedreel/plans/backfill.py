@@ -80,7 +80,8 @@ def backfill_release_windows(spark: SparkSession, tables: str) -> DataFrame:
     in_range = pages.where("saved and page >= 1").join(runs.select(*RUN, F.col("reported_pages").alias("n")), list(RUN)).where("page <= n")
     saved = in_range.groupBy(*RUN).agg(F.count("*").alias("saved_pages"))
     missing = F.greatest("reported_pages", F.lit(0)) - F.coalesce("saved_pages", F.lit(0))
-    runs = runs.join(saved, list(RUN), "left").withColumn("open", F.when(missing == 0, 1).otherwise(0))  # an unfinished run only widens the calendar
+    complete = F.col("reported_pages").isNotNull() & (missing == 0)
+    runs = runs.join(saved, list(RUN), "left").withColumn("open", F.when(complete, 1).otherwise(0))  # an unfinished run only widens the calendar
     edges = F.explode(F.array(F.struct(F.col("first").alias("day"), F.col("open").alias("change")), F.struct(F.date_add("last", 1).alias("day"), (-F.col("open")).alias("change"))))
     days = runs.select("kind", "date_parameter", edges.alias("edge")).groupBy("kind", "date_parameter", "edge.day").agg(F.sum("edge.change").alias("change"))
     calendar = Window.partitionBy("kind", "date_parameter")

@@ -24,13 +24,16 @@ def landed_name(kind: F.Column, fetched_at: F.Column, page: F.Column) -> F.Colum
 def request_log(fetched: DataFrame, run_started_at: dt.datetime, params: dict) -> DataFrame:
     """One row per fetched page in the layout of the ingestion request log.
 
-    ``request_id`` is the microsecond of the request and a hash of its page, so
-    ids grow with time and a page asked for again has a new one; ``attempts`` counts the tries of the page.
+    ``request_id`` grows with time: it is made of the second of the request, the page
+    and some bits for its kind and microsecond, so the pages of a run never share one.
+    ``attempts`` counts the tries of the page.
     """
+    second, page = F.unix_seconds("fetched_at"), F.pmod("page", F.lit(1 << 20))
+    request_id = second * (1 << 31) + page * (1 << 11) + F.pmod(F.xxhash64("kind", F.unix_micros("fetched_at")), F.lit(1 << 11))
     total = F.get_json_object(F.col("body"), "$.total_pages").try_cast("bigint")
     started = F.lit(run_started_at).cast("timestamp")
     return fetched.select(
-        (F.unix_micros("fetched_at") * 4096 + F.pmod(F.xxhash64("kind", "page"), F.lit(4096))).alias("request_id"),
+        request_id.alias("request_id"),
         started.alias("run_started_at"),
         F.col("fetched_at").alias("requested_at"),
         "kind",

@@ -31,7 +31,7 @@ from feedreel.sinks.catalog import (
     save_external_table,
     save_table,
 )
-from feedreel.sinks.versions import VersionedTable
+from feedreel.sinks.versions import VersionedTable, buckets_for
 
 # Where the image links of earlier publications point.
 OLD_IMAGE_PREFIX = "img.catalog-cdn.invalid/t/p/w600_and_h900_bestv2"
@@ -116,11 +116,12 @@ def published_table(spark: SparkSession, tables: str, db: str) -> str:
     return name
 
 
-def versioned_catalog(spark: SparkSession, folder: str, published: DataFrame, buckets: int = 32) -> VersionedTable:
+def versioned_catalog(spark: SparkSession, folder: str, published: DataFrame) -> VersionedTable:
     """The catalog's versions below ``folder``; without any, the published rows become the first."""
-    table = VersionedTable(spark, folder, T.StructType([T.StructField(f.name, f.dataType) for f in published.schema]), MOVIE.key, buckets)
+    table = VersionedTable(spark, folder, T.StructType([T.StructField(f.name, f.dataType) for f in published.schema]), MOVIE.key)
     if not table.names():
-        table.upsert(FIRST_VERSION, published)
+        table.buckets = buckets_for(published.count())
+        table.upsert(FIRST_VERSION, published, stored=True)
     return table
 
 

@@ -20,6 +20,12 @@ from feedreel.operators.clean import dedupe_by_key
 from feedreel.sinks.catalog import delete_folder, list_files, list_folders
 
 LIST = "bucket int, part string"
+BUCKET_ROWS = 200_000
+
+
+def buckets_for(rows: int) -> int:
+    """Buckets for a table that will hold about so many rows."""
+    return 1 + rows // BUCKET_ROWS
 
 
 def upsert(new: DataFrame, old: DataFrame, key: str = "id") -> DataFrame:
@@ -32,10 +38,11 @@ class VersionedTable:
     """The table below ``folder``, whose rows have the columns of ``schema`` and at most one row per ``key``.
 
     ``buckets`` is fixed when the first version is written: choose it so that a
-    bucket's rows fit one task. Version names sort in the order of their making.
+    bucket's rows fit one task (:func:`buckets_for`). Version names sort in the order
+    of their making.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: str = "id", buckets: int = 32):
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, key: str = "id", buckets: int = 1):
         self.spark, self.folder, self.schema, self.key = spark, folder.rstrip("/"), schema, key
         self.buckets = buckets
         self.made: set[str] = set()
@@ -77,7 +84,7 @@ class VersionedTable:
             new.write.parquet(f"{self.folder}/{staged}")
             self.made.add(staged)
             new = self.spark.read.schema(self.schema).parquet(f"{self.folder}/{staged}")
-        touched = sorted(r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect())
+        touched = sorted(r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect()) if len(parts) > 1 else [0]
         if touched:
             old = self.read(names[-1], touched) if names else self.read()
             merged = dedupe_by_key(new.unionByName(old), [self.key], order_by) if order_by else upsert(new, old, self.key)

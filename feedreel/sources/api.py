@@ -25,6 +25,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from email.utils import parsedate_to_datetime
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -58,10 +59,25 @@ def trailing_window(as_of: dt.date, days: int) -> tuple[str, str]:
 
 
 class Transport:
+    wait = 0.0
+    """Seconds that the API asked to wait in its last answer."""
+
     def get(self, page: int) -> tuple[int, str]:
         raise NotImplementedError
 
 
+def seconds_to_wait(header: str | None, now: dt.datetime) -> float:
+    """A Retry-After header, a number of seconds or a date, as seconds from now; 0 if it says neither."""
+    try:
+        return max(0.0, float(header))
+    except (TypeError, ValueError):
+        pass
+    try:
+        return max(0.0, (parsedate_to_datetime(header) - now).total_seconds())
+    except (TypeError, ValueError):
+        return 0.0
+
+
 class HttpTransport(Transport):
     def __init__(self, base_url: str, kind: str, params: dict, token_env: str, timeout: float):
         self.url = f"{base_url.rstrip('/')}/discover/{kind}"
@@ -75,15 +91,17 @@ class HttpTransport(Transport):
         token = os.environ.get(self.token_env, "")
         if token:
             req.add_header("Authorization", f"Bearer {token}")
+        self.wait = 0.0
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
+            self.wait = seconds_to_wait(err.headers.get("Retry-After"), dt.datetime.now(dt.timezone.utc))
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
 def fetch_with_stats(transport: Transport, page: int, retries: int, backoff: float) -> tuple[int, str, int, int]:
-    """One page, retried on network errors and throttling or server errors.
+    """One page, retried on network errors and throttling or server errors, never before the time that the API named.
 
     Returns (status, body, attempts, elapsed milliseconds of the last attempt).
     """
@@ -98,7 +116,7 @@ def fetch_with_stats(transport: Transport, page: int, retries: int, backoff: flo
         if status not in RETRY_STATUSES and status != 0:
             return status, body, attempt + 1, elapsed
         if attempt < retries:
-            time.sleep(backoff * (2**attempt))
+            time.sleep(max(backoff * (2**attempt), transport.wait))
     return status, body, retries + 1, elapsed
 
 
@@ -159,7 +177,7 @@ class DiscoverReader(DataSourceReader):
         kind = self.options.get("kind", "movie")
         retries, backoff = int(self.options.get("retries", "3")), float(self.options.get("backoff", "1"))
         for page in partition.numbers():
-            fetched_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+            fetched_at = dt.datetime.now(dt.timezone.utc)
             status, body, attempts, elapsed = fetch_with_stats(transport, page, retries, backoff)
             yield (kind, page, fetched_at, status, attempts, elapsed, body)
 

@@ -19,8 +19,10 @@ NOT_JSON = "not_json"
 ERROR_BODY = "error_body"
 WRONG_SHAPE = "wrong_shape"
 
-# Variant type names of JSON integers.
-INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
+# Variant type names of JSON integers. A decimal without places may also have been written as 1.0.
+INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+WHOLE_DECIMAL = r"^DECIMAL\(\d+,0\)$"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _text(body: str | Column) -> Column:
@@ -44,7 +46,7 @@ def _has(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant").isNotNull()
 
 
-def rejection(doc: Column) -> Column:
+def rejection(doc: Column, body: Column) -> Column:
     """Why a parsed body is not a usable page, or NULL when it is one.
 
     A usable page is a JSON object whose ``page`` is an integer and whose
@@ -53,7 +55,8 @@ def rejection(doc: Column) -> Column:
     """
     page_type = F.schema_of_variant(F.try_variant_get(doc, "$.page", "variant"))
     is_array = F.try_variant_get(doc, "$.results", "array<variant>").isNotNull()
-    valid = F.coalesce(page_type.rlike(INTEGER_TYPES), F.lit(False)) & is_array
+    written = F.when(page_type.rlike(WHOLE_DECIMAL), F.get_json_object(_text(body), "$.page"))
+    valid = F.coalesce(page_type.rlike(INTEGER_TYPES) | F.coalesce(written.rlike(r"^-?[0-9]+$"), F.lit(False)), F.lit(False)) & is_array
     return (
         F.when(doc.isNull(), F.lit(NOT_JSON))
         .when(valid, F.lit(None).cast("string"))
@@ -73,9 +76,14 @@ def typed_page(doc: Column, record: T.StructType) -> list[Column]:
 
 
 def classify_bodies(objects: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_doc`` (the parsed VARIANT) and ``reason`` (NULL for a usable page)."""
+    """Add ``_doc`` (the parsed VARIANT) and ``reason`` (NULL for a usable page).
+
+    Of a key repeated in one object the last value counts, as for most JSON
+    readers; the session is told so, since Spark refuses such documents otherwise.
+    """
+    objects.sparkSession.conf.set(REPEATED_KEYS, "true")
     with_doc = objects.withColumn("_doc", document(body))
-    return with_doc.withColumn("reason", rejection(F.col("_doc")))
+    return with_doc.withColumn("reason", rejection(F.col("_doc"), F.col(body)))
 
 
 def parse_pages(objects: DataFrame, preset: FeedPreset, keep: tuple[str, ...] = ("file_name", "landed_at")) -> DataFrame:

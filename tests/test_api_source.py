@@ -93,3 +93,36 @@ def test_a_first_page_without_a_count_is_an_error(monkeypatch, status, body):
 def test_no_more_tasks_than_requests_at_a_time():
     parts = api.DiscoverReader({"total_pages": "1000", "pages_per_partition": "5", "max_concurrency": "4"}).partitions()
     assert len(parts) == 4 and [p for part in parts for p in part.numbers()] == list(range(1, 1001))
+
+
+def test_throttled_requests_wait_as_long_as_told(monkeypatch):
+    """Made-up answers: 429 with a time to wait in seconds, then with a date, then the page."""
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    clock, waits = [0.0], iter(["7", "Mon, 01 Jan 2024 00:01:00 GMT"])
+    asked_at = []
+
+    class Clock(dt.datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return now + dt.timedelta(seconds=clock[0])
+
+    def urlopen(request, timeout):
+        asked_at.append(clock[0])
+        header = next(waits, None)
+        if header:
+            raise urllib.error.HTTPError(request.full_url, 429, "made up", {"Retry-After": header}, io.BytesIO(b""))
+        answer = io.BytesIO(b"{}")
+        answer.status = 200
+        return answer
+
+    monkeypatch.setattr(api.urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(api.dt, "datetime", Clock)
+    monkeypatch.setattr(api.time, "sleep", lambda seconds: clock.__setitem__(0, clock[0] + seconds))
+    transport = api.HttpTransport("https://api.invalid", "movie", {}, "", 1)
+    assert api.fetch(transport, 1, retries=3, backoff=1) == (200, "{}")
+    assert asked_at == [0, 7, 60]
+
+
+def test_unreadable_times_to_wait_count_as_none():
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    assert [api.seconds_to_wait(x, now) for x in (None, "soon", "-3", "2.5")] == [0, 0, 0, 2.5]
