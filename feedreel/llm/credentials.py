@@ -87,10 +87,26 @@ def scan(docs: DataFrame, text: str = "text", owner: str = "source", repository:
     return found.where(F.size("secret_spans") == 0).select(*own, "secret_spans", nothing.alias("live_secrets")).unionByName(judged)
 
 
+def without_spans(text: Column, cuts: Column) -> Column:
+    """The text with a notice in place of each cut, an array of structs (start, end) by start; cuts that overlap are one."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+
+    def step(so_far: Column, cut: Column) -> Column:
+        before = F.substring(text, so_far["at"] + 1, cut["start"] - so_far["at"])
+        kept = F.when(cut["start"] >= so_far["at"], F.concat(so_far["kept"], F.array(before, F.lit(REMOVED)))).otherwise(so_far["kept"])
+        return F.struct(F.greatest(so_far["at"], cut["end"]).alias("at"), kept.alias("kept"))
+
+    return F.aggregate(cuts, start, step, lambda x: F.concat(F.array_join(x["kept"], ""), F.substring(text, x["at"] + 1, F.length(text))))
+
+
 def remove_secrets(docs: DataFrame, text: str = "text", **names) -> DataFrame:
-    """`docs` with every live credential in the texts replaced by a short notice; copied examples stay."""
-    clean = F.aggregate("live_secrets", F.col(text), lambda so_far, value: F.replace(so_far, value, F.lit(REMOVED)))
-    return scan(docs, text, **names).withColumn(text, clean).select(docs.columns)
+    """`docs` with every live credential replaced by a short notice where it was found; copied examples stay.
+
+    Only the value goes, not the name in front of it, nor the same letters elsewhere.
+    """
+    live = F.filter("secret_spans", lambda s: F.array_contains("live_secrets", s["value"]))
+    cuts = F.array_sort(F.transform(live, lambda s: F.struct((s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end"))))
+    return scan(docs, text, **names).withColumn(text, F.when(F.size("live_secrets") > 0, without_spans(F.col(text), cuts)).otherwise(F.col(text))).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
