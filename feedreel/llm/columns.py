@@ -16,6 +16,19 @@ TEXTS_BYTES = 1_500_000
 """Texts are taken from Arrow into Python strings in groups of about this many bytes."""
 
 
+def in_small_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """`df`, its session told to hand rows to Python in batches of at most so many.
+
+    Whole documents are large: a batch of Spark's default size can take a good part
+    of an executor's memory, once in Spark and once in Python. The setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= rows:
+        conf.set(setting, str(rows))
+    return df
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows stored in a new folder below the session's shared one and read back: a lost executor costs no earlier step."""
     folder = new_work_dir(df.sparkSession, purpose)

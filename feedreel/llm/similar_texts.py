@@ -17,10 +17,10 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedreel.llm.words import mix, run_hashes, text_slices, word_hashes
+from feedreel.llm.words import run_hashes, text_slices, word_hashes
 from feedreel.plans.similarity import components
 from feedreel.session import new_work_dir
 
@@ -29,13 +29,15 @@ PERCENT = 80
 FIRST_BLOCK, GROWTH = 4, 64
 """Documents by which a column is multiplied first, and the growth of that number from step to step."""
 CHUNK = 1 << 16
+SLICE = 500_000
+"""Bytes of text whose words are held as numbers at a time."""
 PARITY_WORDS = 8
 """64-bit words of a set's parity bits. Each n-gram flips one bit, so two sets differ in at least as many n-grams as bits."""
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
     """For each text the sorted distinct hashes of its word n-grams; a shorter text has one of all its words."""
-    for _, _, data, offsets in text_slices(column):
+    for _, _, data, offsets in text_slices(column, SLICE):
         hashes, rows = word_hashes(data, offsets)
         runs = run_hashes(hashes, words)
         for a, b in zip(rows, rows[1:], strict=False):
@@ -132,29 +134,30 @@ def rare_ngrams(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
     return docs.select("text").mapInArrow(run, "gram long, node long, n int")
 
 
-def members(column: DataFrame, size: int) -> np.ndarray:
-    """A table of fixed size with a count at the place of every value of the one long column."""
+def place_of(column: str, size: int) -> Column:
+    """The place of a value in a table of that size."""
+    return F.pmod(F.xxhash64(column), F.lit(size))
+
+
+def members(rows: DataFrame, column: str, size: int) -> np.ndarray:
+    """A table of fixed size with a count at the place of every value of a column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.uint32)
         for batch in batches:
-            counts[(mix(batch.column(0).to_numpy().view(np.uint64)) % np.uint64(size)).astype(np.int64)] = 1
+            counts[batch.column(0).to_numpy()] = 1
         for chunk, data in tally_rows(counts):
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([data])], names=["chunk", "counts"])
 
-    return tally(column.mapInArrow(run, "chunk int, counts binary"), size)
+    return tally(rows.select(place_of(column, size)).mapInArrow(run, "chunk int, counts binary"), size)
 
 
 def maybe_in(rows: DataFrame, column: str, table: np.ndarray) -> DataFrame:
-    """The rows whose value has a count in the table: all those sought, and a few others."""
-    shared = rows.sparkSession.sparkContext.broadcast(table > 0)
-
-    @F.pandas_udf("boolean")
-    def counted(values: pd.Series) -> pd.Series:
-        places = mix(values.to_numpy(np.int64).view(np.uint64)) % np.uint64(len(shared.value))
-        return pd.Series(shared.value[places.astype(np.int64)])
-
-    return rows.where(counted(column))
+    """The rows whose value has a count in the table: all those sought, and a few others. Texts beside it stay in Spark."""
+    place = place_of(column, len(table))
+    held = F.lit(bytes(np.packbits(table > 0, bitorder="little")))
+    byte = F.conv(F.hex(F.substring(held, F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return rows.where(byte.bitwiseAND(F.pow(F.lit(2), F.pmod(place, F.lit(8))).cast("long")) != 0)
 
 
 def similar(pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -196,30 +199,34 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     grams = rare_ngrams(rows, words, percent, common)
     shared = kept(grams.groupBy("gram").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("gram"), "shared")
     sets = measured.where("chunk is null").groupBy("node").agg(F.min("own").alias("own"), F.first("bits").alias("bits"))
-    incidence = kept(grams.join(shared, "gram", "left_semi").distinct().join(sets.select("node", "bits"), "node"), "incidence")
-    own = sets.select("node", "own")
+    incidence = kept(grams.join(shared, "gram", "left_semi").distinct(), "incidence")
+    own, bits = sets.select("node", "own"), sets.select("node", "bits")
+    sizes_allow = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)"
     differing = " + ".join(f"bit_count(bits[{i}] ^ bits_b[{i}])" for i in range(PARITY_WORDS))
-    possible = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b) and ({100 + percent}) * ({differing}) <= {100 - percent} * (n + n_b)"
+    bits_allow = f"({100 + percent}) * ({differing}) <= {100 - percent} * (n + n_b)"
 
     labels = spark.createDataFrame([], "node long, component long")
     links, done, block, step = None, 0, 0, 0
     while True:
-        labelled = incidence.join(labels, "node", "left").select("gram", "node", "n", "bits", F.coalesce("component", "node").alias("component"))
+        labelled = incidence.join(labels, "node", "left").select("gram", "node", "n", F.coalesce("component", "node").alias("component"))
         several = labelled.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("rows")).where(f"x < y and rows > {done + 1}").select("gram")
         still_open = labelled.join(several, "gram", "left_semi")
+        if block:  # few are open by now: their parity bits rule pairs out before these are made
+            still_open = still_open.join(bits, "node")
         rank = F.row_number().over(Window.partitionBy("gram").orderBy("node"))
-        factors = still_open.withColumn("rank", rank).where(F.col("rank") <= max(1, block)).where(F.col("rank") > done)
-        factors = factors.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"), F.col("component").alias("component_b"))
-        pairs = still_open.join(factors, "gram").where(f"node > b and component != component_b and {possible}")
+        factors = still_open.withColumn("rank", rank).where(F.col("rank") <= max(1, block)).where(F.col("rank") > done).drop("rank")
+        factors = factors.withColumnsRenamed({"node": "b"} | {c: f"{c}_b" for c in ("n", "bits", "component")})
+        pairs = still_open.join(factors, "gram").where(f"node > b and component != component_b and {sizes_allow}")
         if block:
-            pairs = pairs.select(F.col("node").alias("a"), "b").distinct()
+            pairs = pairs.where(bits_allow).select(F.col("node").alias("a"), "b").distinct()
         else:  # each document only with the one that it shares most with: this links large groups at little cost
-            overlaps = pairs.groupBy("node", "b").agg(F.count("*").alias("overlap"))
+            overlaps = pairs.groupBy("node", "n", "b", "n_b").agg(F.count("*").alias("overlap"))
+            overlaps = overlaps.join(bits, "node").join(bits.withColumnsRenamed({"node": "b", "bits": "bits_b"}), "b").where(bits_allow)
             pairs = overlaps.groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("overlap", "b")).alias("b"))
         pairs = kept(pairs, f"pairs-{step}")
         if not pairs.isEmpty():
             needed = own.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-            texts = maybe_in(rows, "own", members(needed.select("own"), size)).join(needed, "own").dropDuplicates(["node"]).select("node", "text")
+            texts = maybe_in(rows, "own", members(needed, "own", size)).join(needed, "own").dropDuplicates(["node"]).select("node", "text")
             sided = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
             new = kept(similar(sided.select("a", "b", "text_a", "text_b"), words, percent), f"links-{step}")
             if not new.isEmpty():

@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, row after the last, bytes, row offsets into them) per slice; NULL reads as ''."""
     column = pc.fill_null(column, "")
     if isinstance(column, pa.ChunkedArray):
@@ -46,7 +46,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     at = 0
     while at < len(column):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, side="right")) - 1)
         to = min(to, len(column))
         yield at, to, data[ends[at] : ends[to]], ends[at : to + 1] - ends[at]
         at = to
