@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedreel.llm import credentials, leaks, pieces, similar_texts, toxicity
+from feedreel.llm.columns import in_small_batches
 from feedreel.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents below their language's toxicity threshold."""
-    return toxicity.drop_toxic(docs, toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet")))
+    return toxicity.drop_toxic(in_small_batches(docs), toxicity.train(docs, spark.read.parquet(f"{tables}/labels.parquet")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document of the smallest id of each group of near copies."""
-    return similar_texts.keep_one_of_each_group(docs)
+    return similar_texts.keep_one_of_each_group(in_small_batches(docs))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,7 +40,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents with their piece ids, and whether these decode to the same text."""
-    coded = pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decoded="decoded")
+    coded = pieces.encode(in_small_batches(docs), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.withColumn("decodes_alike", same).drop("decoded")
 
