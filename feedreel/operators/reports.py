@@ -69,10 +69,15 @@ def distinct_labels(df: DataFrame, labels: str, output: str = "category", keep:
 
 
 def label_counts(df: DataFrame, labels: str, key_count: str = "titles", share: str = "share") -> DataFrame:
-    """Rows per distinct label, and that count over all rows of ``df``."""
-    total = df.select(F.count("*")).scalar()
-    counts = distinct_labels(df, labels).groupBy("category").agg(F.count("*").alias(key_count))
-    return counts.select("category", key_count, (F.col(key_count) / total).alias(share))
+    """Rows per distinct non-NULL label, and that count over all rows of ``df``.
+
+    Every row also counts for a NULL label, which gives the total in the same pass;
+    the window runs over the finished counts, one row per label.
+    """
+    known = F.filter(F.coalesce(labels, F.array()), lambda x: x.isNotNull())
+    counts = df.select(F.explode(F.array_append(F.array_distinct(known), F.lit(None))).alias("category")).groupBy("category").agg(F.count("*").alias(key_count))
+    total = F.max(F.when(F.col("category").isNull(), F.col(key_count))).over(Window.partitionBy(F.lit(0)))
+    return counts.select("category", key_count, (F.col(key_count) / total).alias(share)).where(F.col("category").isNotNull())
 
 
 def label_pairs(labels: Column) -> Column:

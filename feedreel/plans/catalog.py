@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from feedreel.operators.clean import curate_pages, latest_records
 from feedreel.operators.enrich import decode_codes, join_dimension, label_text
-from feedreel.operators.reshape import explode_codes, explode_records, filter_catalog, flatten_struct, lookup_rows
+from feedreel.operators.reshape import drop_columns, explode_codes, explode_records, filter_catalog, flatten_struct, lookup_rows
 from feedreel.presets import MOVIE, MOVIE_RECORD
+from feedreel.session import shared_dir
 from feedreel.sources.tables import read_table
 
 
@@ -54,7 +55,7 @@ def flatten_page_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def dedupe_latest_record(spark: SparkSession, tables: str) -> DataFrame:
     """One raw record per id: the copy of the latest fetch, then page, then position."""
-    return deduped(spark, tables).drop("position")
+    return drop_columns(deduped(spark, tables), ["position"])
 
 
 def explode_genre_codes(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,20 +98,15 @@ def lookup_title_rows(spark: SparkSession, tables: str, value: str | None = None
     """Catalog rows whose original title equals ``value`` exactly.
 
     Without a value, the most repeated original title is inspected (ties go to
-    the smallest title), found by a scalar subquery.
+    the smallest title); the catalog is then curated once and kept for both steps.
     """
-    c = catalog(spark, tables)
+    c = catalog(spark, tables).select("id", "original_title", "title", "release_date", "genre")
     if value is None:
-        top = (
-            c.where(F.col("original_title").isNotNull())
-            .groupBy("original_title")
-            .agg(F.count("*").alias("n"))
-            .orderBy(F.col("n").desc(), F.col("original_title"))
-            .limit(1)
-            .select("original_title")
-        )
-        return c.where(F.col("original_title") == top.scalar()).select("id", "original_title", "title", "release_date", "genre")
-    return lookup_rows(c, "original_title", value).select("id", "original_title", "title", "release_date", "genre")
+        shared_dir(spark)
+        c = c.where(F.col("original_title").isNotNull()).checkpoint()
+        top = c.groupBy("original_title").count().orderBy(F.col("count").desc(), "original_title").first()
+        value = top and top.original_title
+    return lookup_rows(c, "original_title", value)
 
 
 # Equivalent SQL (DuckDB) over views named after the stored tables; tests compare

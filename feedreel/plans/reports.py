@@ -24,6 +24,7 @@ from feedreel.operators.reports import (
 from feedreel.operators.reshape import filter_trailing_days, page_records
 from feedreel.plans.catalog import CURATED_CATALOG_SQL, GENRE_LABELS_SQL, LATEST_RECORDS_SQL, catalog, deduped, genre_codes, genre_labels, movie_pages
 from feedreel.presets import MOVIE
+from feedreel.session import shared_dir
 
 
 def catalog_with_labels(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,15 +160,14 @@ def trailing_release_window(spark: SparkSession, tables: str, as_of=None, days:
     """Titles released in [as_of - days, as_of].
 
     Without ``as_of`` the window ends on the latest valid release date of the
-    catalog (a scalar subquery, so nothing passes through the driver).
+    catalog, which is then curated once and kept for both steps.
     """
-    c = catalog(spark, tables)
-    if as_of is not None:
-        kept = filter_trailing_days(c, "release_date", days, as_of)
-    else:
-        end = c.select(F.max(parse_date("release_date"))).scalar()
-        kept = c.where(parse_date("release_date").between(F.date_sub(end, int(days)), end))
-    return kept.select("id", "release_date", "title", "original_language", "genre")
+    c = catalog(spark, tables).select("id", "release_date", "title", "original_language", "genre")
+    if as_of is None:
+        shared_dir(spark)
+        c = c.where(parse_date("release_date").isNotNull()).checkpoint()
+        as_of = c.agg(F.max(parse_date("release_date"))).first()[0]
+    return filter_trailing_days(c, "release_date", days, as_of)
 
 
 def title_normalized_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -198,7 +198,7 @@ _STRING_COLS = ("backdrop_path", "genre_ids", "original_language", "original_tit
 _CATALOG_TYPES = {c: "string" for c in _STRING_COLS} | {"id": "bigint", "popularity": "double", "vote_average": "double", "vote_count": "bigint"}
 
 
-def _missing(c: str) -> str:
+def missing_sql(c: str) -> str:
     t = _CATALOG_TYPES[c]
     if t == "string":
         return _missing_str(c)
@@ -207,10 +207,10 @@ def _missing(c: str) -> str:
     return f"({c} IS NULL)"
 
 
-PROFILE_MISSING_SQL = "SELECT " + ", ".join(f"count(*) FILTER (WHERE {_missing(c)}) AS {c}" for c in MOVIE.output) + f" FROM ({CURATED_CATALOG_SQL})"
+PROFILE_MISSING_SQL = "SELECT " + ", ".join(f"count(*) FILTER (WHERE {missing_sql(c)}) AS {c}" for c in MOVIE.output) + f" FROM ({CURATED_CATALOG_SQL})"
 
 PROFILE_MISSING_LONG_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, '{_CATALOG_TYPES[c]}' AS data_type, count(*) FILTER (WHERE {_missing(c)}) AS missing, count(*) AS rows FROM ({CURATED_CATALOG_SQL})"
+    f"SELECT '{c}' AS column_name, '{_CATALOG_TYPES[c]}' AS data_type, count(*) FILTER (WHERE {missing_sql(c)}) AS missing, count(*) AS rows FROM ({CURATED_CATALOG_SQL})"
     for c in MOVIE.output
 )
 

@@ -13,6 +13,9 @@ micro-batches or where a run was stopped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +26,13 @@ from feedreel.operators.reports import order_by_count, rollup_counts
 from feedreel.operators.reshape import page_records
 from feedreel.presets import MOVIE
 from feedreel.sources.pages import ERROR_BODY, NOT_JSON, WRONG_SHAPE, classify_bodies, parse_pages
-from feedreel.streaming.state import append_once, compact_upsert_log, keyed_state, landing_stream, read_upsert_log, run_all, runs_to_end
+from feedreel.streaming.state import append_once, keyed_state, landing_stream, read_upsert_log, run_all, runs_to_end
 
 ORDER_KEY = ("fetched_at", "page", "position", "file_name")
 LATE_AFTER_HOURS = 24
 BAD_COUNTS = ("objects", "bad", "not_json", "error_body", "wrong_shape")
 
 
-def _state(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    """Current state of a job's log, compacting it first when many batches piled up."""
-    compact_upsert_log(spark, log, keys)
-    return read_upsert_log(spark, log, keys)
-
-
 def _source(spark: SparkSession, folder: str, files_per_batch: int, schema=None) -> DataFrame:
     """The landing folder as a stream; without a schema it is read from the files
     already there (give one when the folder may start empty)."""
@@ -71,7 +68,7 @@ def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame
 
 
 def curate_catalog_report(spark: SparkSession, work: str) -> DataFrame:
-    return _state(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
+    return read_upsert_log(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
 
 
 def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None, trigger=None):
@@ -89,7 +86,7 @@ def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame,
 
 
 def genre_rollup_report(spark: SparkSession, work: str) -> DataFrame:
-    state = _state(spark, f"{work}/genre-log", ["id"])
+    state = read_upsert_log(spark, f"{work}/genre-log", ["id"])
     return order_by_count(rollup_counts(state.select("genre"), ["genre"]))
 
 
@@ -117,7 +114,7 @@ def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str,
 
 
 def bad_page_counts_report(spark: SparkSession, work: str) -> DataFrame:
-    return _state(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *BAD_COUNTS)
+    return read_upsert_log(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *BAD_COUNTS)
 
 
 def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
@@ -134,8 +131,8 @@ def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, fi
 
 
 def new_ids_by_hour_report(spark: SparkSession, work: str) -> DataFrame:
-    new = _state(spark, f"{work}/first-log", ["id"]).groupBy(utc_hour("first_landed").alias("landed_hour")).agg(F.count("*").alias("new_ids"))
-    counts = _state(spark, f"{work}/files-log", ["landed_hour"])
+    new = read_upsert_log(spark, f"{work}/first-log", ["id"]).groupBy(utc_hour("first_landed").alias("landed_hour")).agg(F.count("*").alias("new_ids"))
+    counts = read_upsert_log(spark, f"{work}/files-log", ["landed_hour"])
     return new.join(counts, "landed_hour", "left").select("landed_hour", "new_ids", "files")
 
 
@@ -181,8 +178,8 @@ def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str,
 
 
 def daily_fetch_counts_report(spark: SparkSession, work: str) -> DataFrame:
-    distinct_ids = _state(spark, f"{work}/ids-log", ["fetch_date", "id"]).groupBy("fetch_date").agg(F.count("*").alias("distinct_ids"))
-    d = _state(spark, f"{work}/daily-log", ["fetch_date"]).join(distinct_ids, "fetch_date", "left")
+    distinct_ids = read_upsert_log(spark, f"{work}/ids-log", ["fetch_date", "id"]).groupBy("fetch_date").agg(F.count("*").alias("distinct_ids"))
+    d = read_upsert_log(spark, f"{work}/daily-log", ["fetch_date"]).join(distinct_ids, "fetch_date", "left")
     return d.select("fetch_date", "files", "records", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"), "late_files")
 
 
@@ -199,7 +196,7 @@ def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work:
 
 def dedupe_landed_objects_report(spark: SparkSession, work: str) -> DataFrame:
     landed = spark.read.schema("file_name string, kind string, size_bytes bigint, body string").parquet(f"{work}/landing-table")
-    s = _state(spark, f"{work}/copies-log", ["file_name"])
+    s = read_upsert_log(spark, f"{work}/copies-log", ["file_name"])
     return landed.join(s, "file_name").select("file_name", "kind", "first_landed_at", "copies", "size_bytes", "body")
 
 
@@ -222,7 +219,31 @@ def stream_request_error_windows(spark: SparkSession, requests_folder: str, work
 
 
 def request_error_windows_report(spark: SparkSession, work: str) -> DataFrame:
-    return _state(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
+    return read_upsert_log(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
+
+
+def stream_late_landings(spark: SparkSession, request_folders: Sequence[str], file_folders: Sequence[str], work: str, files_per_batch: int = 1, trigger=None):
+    """Saved responses whose file landed over a day after the request, or never.
+
+    Request logs and landed files run into one stream with one state row per file
+    name, its earliest request and first landing, so it doesn't matter which of them
+    arrives first.
+    """
+    # The earliest request is the smallest struct; one without a time comes last.
+    request = F.struct(F.col("requested_at").isNull().alias("undated"), "requested_at", "request_id", "kind", "run_started_at")
+    asked = [_source(spark, f, files_per_batch).select(F.col("saved_as").alias("file_name"), request.alias("request"), F.lit(None).cast("timestamp").alias("landed_at")) for f in request_folders]
+    landed = [_source(spark, f, files_per_batch).select("file_name", F.lit(None).cast(asked[0].schema["request"].dataType).alias("request"), "landed_at") for f in file_folders]
+    rows = reduce(DataFrame.unionByName, asked + landed).where(F.col("file_name").isNotNull())
+    aggs = [F.min("request").alias("request"), F.min("landed_at").alias("landed_at")]
+    q = keyed_state(rows, ["file_name"], aggs, f"{work}/landings-log", f"{work}/checkpoints/landings", "late_landings", trigger=trigger)
+    return _finish([q], trigger, lambda: late_landings_report(spark, work))
+
+
+def late_landings_report(spark: SparkSession, work: str) -> DataFrame:
+    waited = F.unix_micros("landed_at") - F.unix_micros("request.requested_at")
+    late = F.col("landed_at").isNull() | (waited > LATE_AFTER_HOURS * 3_600_000_000)
+    state = read_upsert_log(spark, f"{work}/landings-log", ["file_name"]).where(F.col("request").isNotNull() & late)
+    return state.select("file_name", "request.kind", "request.run_started_at", "request.requested_at", "landed_at")
 
 
 def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame, work: str, preset=MOVIE, files_per_batch: int = 1, schema=None, trigger=None):
@@ -246,4 +267,4 @@ def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame,
 
 
 def curate_raw_report(spark: SparkSession, work: str, preset=MOVIE) -> DataFrame:
-    return _state(spark, f"{work}/{preset.kind}-log", [preset.key]).select(*preset.output)
+    return read_upsert_log(spark, f"{work}/{preset.kind}-log", [preset.key]).select(*preset.output)

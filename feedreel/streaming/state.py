@@ -9,17 +9,13 @@
   named by the batch id, overwriting it if the batch is replayed after a
   failure, so output is exactly once. The current state is the row of the
   highest batch per key.
-* Compaction: the current state up to batch S is written once as a snapshot
-  under ``_compacted/upto=S``; readers take the newest snapshot plus only the
-  batch folders after it (partition pruning skips the rest), so reading stays
-  proportional to the state, not to the stream's age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,73 +44,12 @@ def upsert_log_writer(path: str, side: Callable[[DataFrame, int], None] | None =
     return write
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_compacted")
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{n}/_SUCCESS")))
-
-
-def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    log = reader.parquet(path)
-    done = _snapshots(spark, path)
-    if not done:
-        return log
-    last = done[-1]
-    snap = spark.read.parquet(f"{path.rstrip('/')}/_compacted/upto={last}")
-    return snap.unionByName(log.where(F.col(BATCH) > last))
-
-
-def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema=None, keep_batch: bool = False) -> DataFrame:
+def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current state: for each key, its row from the highest batch."""
-    log = _log_rows(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    latest = log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
-    return latest if keep_batch else latest.drop(BATCH)
-
-
-def _last_written(spark: SparkSession, path: str) -> int | None:
-    """The last batch of the log before any that is not completely written."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    last = None
-    for batch in sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}=")):
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, f"{BATCH}={batch}/_SUCCESS")):
-            break
-        last = batch
-    return last
-
-
-def compact_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], every: int = 20) -> None:
-    """Snapshot the current state once ``every`` batches have been written since the last snapshot.
-
-    A batch counts once its ``_SUCCESS`` file exists, so one that is still being
-    written is left to the log.
-    """
-    done = _snapshots(spark, path)
-    top = _last_written(spark, path)
-    if top is None or top - (done[-1] if done else -1) < every:
-        return
-    state = read_upsert_log(spark, path, keys, keep_batch=True).where(F.col(BATCH) <= top)
-    state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_compacted/upto={top}")
-
-
-def _seed_log(spark: SparkSession, log: str, schema, transform) -> None:
-    """Give a new log an empty batch -1 with the logged schema, so its state
-    reads as empty before the first batch arrives."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return
-    empty = spark.createDataFrame([], schema)
-    (transform(empty) if transform else empty).write.mode("overwrite").parquet(f"{log.rstrip('/')}/{BATCH}=-1")
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in (*keys, BATCH)]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def keyed_state(
@@ -136,7 +71,9 @@ def keyed_state(
     it stopped.
     """
     agg = rows.groupBy(*keys).agg(*aggs)
-    _seed_log(rows.sparkSession, log, agg.schema, transform)
+    # An empty first batch, so that the state can be read before any rows arrive.
+    empty = rows.sparkSession.createDataFrame([], agg.schema)
+    (transform(empty) if transform else empty).write.mode("ignore").parquet(f"{log.rstrip('/')}/{BATCH}=-1")
     return (
         agg.writeStream.queryName(name)
         .outputMode("update")

@@ -173,19 +173,17 @@ def test_filters_reach_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(saved_as)]" in _plan(saved)
 
 
-def test_upsert_log_compaction_keeps_latest_rows(spark, tmp_path):
-    from feedreel.streaming.state import compact_upsert_log, read_upsert_log, upsert_log_writer
+def test_upsert_log_keeps_latest_rows(spark, tmp_path):
+    from feedreel.streaming.state import read_upsert_log, upsert_log_writer
 
     log = str(tmp_path / "log")
     write = upsert_log_writer(log)
-    for batch in range(6):
-        write(spark.createDataFrame([(k, batch * 10 + k) for k in range(batch % 3, 5)], "k bigint, v bigint"), batch)
-    before = sorted(map(tuple, read_upsert_log(spark, log, ["k"]).collect()))
-    compact_upsert_log(spark, log, ["k"], every=3)
-    write(spark.createDataFrame([(4, 999)], "k bigint, v bigint"), 6)
-    after = sorted(map(tuple, read_upsert_log(spark, log, ["k"]).collect()))
-    assert (tmp_path / "log" / "_compacted" / "upto=5").exists()
-    assert after == [r if r[0] != 4 else (4, 999) for r in before]
+    batches = [[(k, batch * 10 + k) for k in range(batch % 3, 5)] for batch in range(6)] + [[(4, 999), (None, 7)], [(0, None)]]
+    for batch, rows in enumerate(batches):
+        for _ in range(1 + batch % 2):  # every other batch is replayed
+            write(spark.createDataFrame(rows, "k bigint, v bigint"), batch)
+    want = {k: v for rows in batches for k, v in rows}
+    assert dict(map(tuple, read_upsert_log(spark, log, ["k"]).collect())) == want
 
 
 def test_results_do_not_depend_on_session_zone(spark, small):
