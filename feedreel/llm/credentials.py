@@ -1,8 +1,8 @@
 """Secret scans with DataFrame functions only, judged by who owns each value.
 
 Patterns find candidates in whole texts. The hash of every candidate is counted
-over the corpus by distinct owners: a value that many owners hold is a copied
-example, one that belongs to few is treated as a live credential.
+over the corpus by distinct owners and repositories: a value that many of either
+hold is a copied example, one that belongs to few is treated as a live credential.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedreel.llm.columns import count_of_kind, list_spans
+from feedreel.llm.columns import count_of_kind, list_spans, written
 
 # Kind, pattern, group that holds the value, least length of the value.
 BASE_KINDS = [
@@ -32,6 +32,8 @@ KINDS = BASE_KINDS + SERVICE_KINDS
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 SHARED_OWNERS = 4
 """A value found with at least so many owners is a copied example."""
+SHARED_REPOSITORIES = 100
+"""So is a value of fewer owners that is found in at least so many repositories."""
 REMOVED = "[credential removed]"
 
 
@@ -69,16 +71,16 @@ def value_owners(docs: DataFrame, spans: str, owner: str, repository: str) -> Da
     return by_owner.groupBy("value_hash").agg(F.count("owner").alias("owners"), F.sum("n").alias("repositories"))
 
 
-def scan(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", shared: int = SHARED_OWNERS) -> DataFrame:
-    """`docs` with `secret_spans` and, of their values, `live_secrets`: those that fewer than `shared` owners hold.
+def scan(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id", shared: int = SHARED_OWNERS, spread: int = SHARED_REPOSITORIES) -> DataFrame:
+    """`docs` with `secret_spans` and, of their values, `live_secrets`: those that fewer than `shared` owners and `spread` repositories hold.
 
     Both are arrays, empty where nothing is found. Columns of these names are
     replaced; rows that repeat stay, and count once for their owner.
     """
     docs = docs.drop("secret_spans", "live_secrets")
     own = docs.columns
-    found = docs.withColumn("secret_spans", candidate_spans(F.col(text)))
-    copied = value_owners(found, "secret_spans", owner, repository).where(F.col("owners") >= shared).select(F.col("value_hash").alias("__hash"))
+    found = written(docs.withColumn("secret_spans", candidate_spans(F.col(text))), "secret-spans")  # the patterns run once
+    copied = value_owners(found, "secret_spans", owner, repository).where((F.col("owners") >= shared) | (F.col("repositories") >= spread)).select(F.col("value_hash").alias("__hash"))
     with_any = found.where(F.size("secret_spans") > 0).withColumn("__own_text", F.xxhash64(F.col(text)))
     values = with_any.select(F.col("__own_text").alias("__text"), F.explode(F.array_distinct(F.col("secret_spans.value"))).alias("__value")).distinct()
     live = values.join(copied, F.xxhash64("__value") == F.col("__hash"), "left_anti").groupBy("__text").agg(F.sort_array(F.collect_set("__value"), asc=False).alias("live_secrets"))

@@ -40,7 +40,8 @@ ONE_DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|[0-9])"
 SPELLED = re.compile(rf"(?<!\w)(?:plus[ -]+)?{ONE_DIGIT}(?:[ ,.-]{{1,2}}{ONE_DIGIT}){{6,}}(?!\w)", re.IGNORECASE)
 AT_OR_DOT = re.compile(r"\s?[\[({<]\s?(at|dot|@|\.)\s?[\])}>]\s?", re.IGNORECASE)
 # The name before "at" is only looked back at, so that long runs of letters are read once.
-SPOKEN = re.compile(r" at (?<=[\w.%+-] at )[\w-]+(?: dot [\w-]+)+", re.IGNORECASE)
+# A pronoun there is no name: "meet me at example dot com" gives a place.
+SPOKEN = re.compile(r" at (?<=[\w.%+-] at )(?<!\b(?:me|us|it) at )(?<!\b(?:you|him|her) at )(?<!\bthem at )[\w-]+(?: dot [\w-]+)+", re.IGNORECASE)
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -138,8 +139,9 @@ def personal_spans(text: str) -> list[dict]:
     """All spans of a text by kind, then start; a disguised one only where no plain one of its kind covers it."""
     plain = identifiers(text)
     spans = [(*span, False) for span in plain]
+    by_kind = [[(a, b) for k, a, b in plain if k == kind] for kind in range(len(KINDS))]
     for kind, start, end in disguised(text):
-        own = [(a, b) for k, a, b in plain if k == kind]
+        own = by_kind[kind]
         i = bisect_left(own, (start + 1,))
         if i == 0 or own[i - 1][1] < end:
             spans.append((kind, start, end, True))

@@ -2,8 +2,8 @@
 
 Nested quote levels are parsed from the lines of each message. Every quoted
 passage, normalised and hashed, is joined to the messages of the same conversation
-that hold it one level less deep; the one with most of them is the parent. The result is in reply order
-and free of quotes.
+that hold it one level less deep; the one with most of them is the parent. The result
+is in reply order and free of quotes.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedreel.session import new_work_dir
+from feedreel.llm.columns import written
 
 QUOTE = r"^[ \t]*((?:>[ \t]?)+)"
 ATTRIBUTION = r"^[ \t]*(?:On .{1,200} wrote:|-{2,} ?Original Message ?-{2,})[ \t]*$"
@@ -29,31 +29,30 @@ def normal(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """The rows stored in the session's shared folder and read back."""
-    folder = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def passages(parsed: DataFrame, conversation: str, turn: str) -> DataFrame:
-    """Rows (c, t, level, passage): hashes of the lines of each message, and of all its lines at level 0 and at level 1."""
+    """Rows (c, t, level, passage): hashes of the lines of each message, of all its lines at a level, and of all at two levels.
+
+    The long passages tell a message quoted in full from others with the same lines.
+    """
     hashed = F.transform("__lines", lambda x: F.struct(x["level"].alias("level"), F.xxhash64(F.trim(normal(x["text"]))).alias("passage")))
     rows = parsed.select(F.col(conversation).alias("c"), F.col(turn).alias("t"), F.filter(hashed, lambda x: x["passage"] != F.xxhash64(F.lit(""))).alias("each"))
 
-    def whole(level: int) -> Column:
-        own = F.transform(F.filter("each", lambda x: x["level"] == level), lambda x: x["passage"])
-        return F.struct(F.lit(level).alias("level"), F.xxhash64(own).alias("passage"))
+    def whole(level: int, levels: int) -> Column:
+        own = F.filter("each", lambda x: x["level"].between(level, level + levels - 1))
+        lines_of = F.transform(own, lambda x: F.struct(x["level"] - level, x["passage"]))
+        return F.when(F.size(own) > 0, F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(levels), lines_of).alias("passage")))
 
-    return rows.where("c is not null and t is not null").select("c", "t", F.inline(F.concat("each", F.filter(F.array(whole(0), whole(1)), lambda x: x["passage"] != F.xxhash64(F.array())))))
+    wholes = F.array_compact(F.array(*(whole(level, levels) for level in (0, 1) for levels in (1, 2))))
+    return rows.where("c is not null and t is not null").select("c", "t", F.inline(F.concat("each", wholes)))
 
 
 def parents(parsed: DataFrame, conversation: str, turn: str) -> DataFrame:
     """Rows (c, t, reply_to) of the messages that quote an earlier one.
 
-    The latest holder of each quoted passage is a candidate. Only where these
-    differ are their passages counted, so a common line never pairs all its
-    writers with all its quoters.
+    First the latest holders of the quoted passages are compared. If the best of them
+    lacks some of the passages, a message that holds more must hold one of the rarest
+    so many; only the holders of those are looked at too. So a common line doesn't pair
+    all its writers with all its quoters, and no better holder is missed.
     """
     level = F.col("level")
     # A passage is held at its own level, quoted from one level up, and, if its quoter is missing, from whoever wrote it.
@@ -62,27 +61,40 @@ def parents(parsed: DataFrame, conversation: str, turn: str) -> DataFrame:
     each = used.groupBy("c", F.xxhash64("depth", "passage").alias("passage"), "t").agg(*(F.bool_or(F.col("use") == use).alias(use) for use in ("holds", "quotes", "repeats")))
     earlier = Window.partitionBy("c", "passage").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     # Written before use: a table of numbers, so that nothing reads the texts again for it.
-    each = written(each.withColumn("source", F.max(F.when(F.col("holds"), F.col("t"))).over(earlier)), "passages")
-    found = each.where("source is not null and (quotes or repeats)")
-    sets = found.groupBy("c", "t").agg(*(F.collect_set(F.when(F.col(use), F.col("source"))).alias(use) for use in ("quotes", "repeats")))
-    direct = F.size("quotes") > 0
-    options = sets.select("c", "t", direct.alias("direct"), F.when(direct, F.col("quotes")).otherwise(F.col("repeats")).alias("options"))
-    options = written(options, "options")
-    asked = found.select("c", "t", "passage", "quotes").join(options.where(F.size("options") > 1), ["c", "t"]).where("quotes or not direct")
-    asked = asked.select("c", "passage", F.col("t").alias("asks"), F.explode("options").alias("t"))
-    votes = asked.join(each.where("holds").select("c", "passage", "t"), ["c", "passage", "t"]).groupBy("c", "asks", "t").count()
-    most = votes.groupBy("c", F.col("asks").alias("t")).agg(F.max(F.struct("count", "t"))["t"].alias("reply_to"))
-    return options.where(F.size("options") == 1).select("c", "t", F.col("options")[0].alias("reply_to")).unionByName(most)
+    latest = F.max(F.when(F.col("holds"), F.col("t"))).over(earlier)
+    each = written(each.withColumns({"source": latest, "holders": F.count_if("holds").over(earlier)}), "passages")
+    holds = each.where("holds").select("c", "passage", "t")
+    direct = F.bool_or("quotes").over(Window.partitionBy("c", "t"))
+    found = each.where("source is not null and (quotes or repeats)").withColumn("direct", direct).where("quotes or not direct")
+    asked = written(found.select("c", F.col("t").alias("asks"), "passage", "source", "holders"), "quoted")
+
+    def most(options: DataFrame) -> DataFrame:
+        """Of the options (c, asks, t), the one with most of the passages asked for, the latest of equal ones."""
+        votes = asked.select("c", "asks", "passage").join(options, ["c", "asks"]).join(holds, ["c", "passage", "t"]).groupBy("c", "asks", "t").count()
+        return votes.groupBy("c", "asks").agg(F.max(F.struct("count", "t")).alias("best")).select("c", "asks", "best.*")
+
+    sizes = asked.groupBy("c", "asks").agg(F.count("*").alias("size"), F.min("source").alias("t"), F.max("source").alias("other"))
+    split = sizes.where("t != other").select("c", "asks", "size")
+    first = written(most(asked.select("c", "asks", F.col("source").alias("t")).distinct().join(split, ["c", "asks"], "left_semi")).join(split, ["c", "asks"]), "holders")
+    rarest = F.row_number().over(Window.partitionBy("c", "asks").orderBy("holders", "passage"))
+    lacking = first.where("count < size").select("c", "asks", (F.col("size") - F.col("count")).alias("lacks"))
+    rare = asked.join(lacking, ["c", "asks"]).withColumn("rank", rarest).where("rank <= lacks").select("c", "asks", "passage")
+    second = most(rare.join(holds, ["c", "passage"]).where("t < asks").select("c", "asks", "t").distinct())
+    # Of equal ones a latest holder stays, so the first comparison counts as slightly more.
+    either = first.select("c", "asks", "count", F.lit(1).alias("first"), "t").unionByName(second.withColumn("first", F.lit(0)))
+    chosen = either.groupBy("c", "asks").agg(F.max(F.struct("count", "first", "t"))["t"].alias("reply_to"))
+    return sizes.where("t = other").select("c", "asks", F.col("t").alias("reply_to")).unionByName(chosen).withColumnRenamed("asks", "t")
 
 
 def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", text: str = "text") -> DataFrame:
     """`messages` with `own_text`, their text without quotes, `quote_depth`, and `reply_to`, the turn that they answer.
 
-    A message answers the earlier turn that holds most of the passages it quotes, the
-    latest of equal ones. If only deeper quotes are left and no earlier turn quotes
-    them, it answers the turn that wrote them. Without a known passage, `reply_to` is NULL. Rows with NULL
-    conversation or turn are never linked; of repeated turns each row is linked
-    alike. A NULL text reads as ''.
+    A message answers the earlier turn that holds most of the passages it quotes. Of
+    equal ones it is a turn that was the last to hold one of them, then the latest. If
+    only deeper quotes are left and no earlier turn quotes them, it answers the turn
+    that wrote them. Without a known passage, `reply_to` is NULL. Rows with NULL
+    conversation or turn are never linked; of repeated turns each row is linked alike.
+    A NULL text reads as ''.
     """
     messages = messages.drop("own_text", "quote_depth", "reply_to")
     parsed = messages.withColumn("__lines", lines(F.col(text)))

@@ -1,5 +1,7 @@
 """Disguised personal data, each disguise alone in its text. All identifiers are made up for the tests."""
 
+import time
+
 import pytest
 
 from feedreel.llm.personal_data import personal_spans
@@ -26,3 +28,16 @@ def test_each_disguise_alone(kind, found):
 
 def test_long_runs_are_read_once():
     assert personal_spans("x" * 300_000 + " dot") == []
+
+
+def test_many_addresses_beside_one_disguise():
+    # Made-up addresses; looking at all of them again for each disguise would take minutes.
+    text = "ann [at] example.com " * 20_000 + "bob@example.com " * 50_000
+    start = time.monotonic()
+    assert len(personal_spans(text)) == 70_000
+    assert time.monotonic() - start < 20
+
+
+def test_a_place_is_no_address():
+    assert personal_spans("Meet me at example dot com") == []
+    assert [s["kind"] for s in personal_spans("Write to ann at example dot com")] == ["email"]
