@@ -29,28 +29,56 @@ COPY_BITS = 6
 """Pages are copies of one text if their sketches differ in no more of the 64 bits, which is about a fifth of their words."""
 MAIN, MARKED, OPEN = "main", "marked", "open"
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""")
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # Elements that run on within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE = frozenset("nav header footer aside form button select textarea dialog menu".split())
-# Words in class, id or role that name boilerplate.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_\"'-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|login|sidebar|widget"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|share|social|related|recommended|comments?|replies|respond|disqus|search|complementary|contentinfo)(?:$|[\s_\"'-])",
-    re.IGNORECASE,
+BOILERPLATE = frozenset("nav header footer aside form button select textarea dialog menu noscript svg object".split())
+ARTICLES = frozenset(["article", "main"])
+# Elements that hold the text itself: "social" or "section-header" there says what it is about or looks like.
+WRITTEN = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+# Words in class, id or role that name boilerplate: anywhere, not on headings and paragraphs, and only outside articles.
+ANYWHERE = r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|newsletter|subscribe|breadcrumbs?|comments?(?:list|area|box|form)?|disqus"
+ON_GROUPS = (
+    r"banner|alert|popup|modal|signup|login|sidebar|widget|nav|navbar|navigation|menu|footer|share|social|related|recommended|replies|respond|search|complementary|contentinfo"
 )
+OUTSIDE = r"header|masthead"
+
+
+def naming(*words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_\"'-])(?:{'|'.join(words)})(?:$|[\s_\"'-])", re.IGNORECASE)
+
+
+NAMES_ON_TEXT, NAMES_WITHIN, NAMES_OUTSIDE = naming(ANYWHERE), naming(ANYWHERE, ON_GROUPS), naming(ANYWHERE, ON_GROUPS, OUTSIDE)
+
+
+def never_closed(html: str) -> set[int]:
+    """Where the tags begin that have no end tag of their own."""
+    opened: dict[str, list[int]] = {}
+    for tag in TAG.finditer(html):
+        if tag[2] and not tag[3].endswith("/"):
+            places = opened.setdefault(tag[2].lower(), [])
+            if not tag[1]:
+                places.append(tag.start())
+            elif places:
+                places.pop()
+    return {place for places in opened.values() for place in places}
 
 
 def blocks(html: str) -> list[tuple[str, str]]:
-    """(zone, text) of the blocks of a page in order; white space is one space, empty blocks are left out."""
+    """(zone, text) of the blocks of a page in order; white space is one space, empty blocks are left out.
+
+    Boilerplate whose end tag is missing ends with the element around it or where an
+    article begins; a paragraph ends at the next block, a list item at the next item.
+    """
     html = HIDDEN.sub(" ", html)
     found: list[tuple[str, str]] = []
     held: list[str] = []
     zone, at = OPEN, 0
-    within: list[tuple[str, int, str]] = []  # zones entered: the element, how many of its name are open, the zone outside
+    within: list[tuple[str, int, str, int]] = []  # zones entered: the element, how many of its name are open, the zone outside, the place
+    unclosed: set[int] | None = None
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
@@ -58,6 +86,15 @@ def blocks(html: str) -> list[tuple[str, str]]:
         if text:
             found.append((zone, text))
 
+    def could_end(name: str, ends: bool) -> bool:
+        """Whether this tag ends the boilerplate around it, should that have no end tag."""
+        element = within[-1][0]
+        if element == "p":
+            return name not in INLINE
+        if element == "li" and name in (("ul", "ol") if ends else ("li",)):
+            return True
+        return len(within) > 1 and name == within[-2][0] if ends else name in ARTICLES
+
     for tag in TAG.finditer(html):
         if tag.start() > at:
             held.append(html[at : tag.start()])
@@ -67,26 +104,32 @@ def blocks(html: str) -> list[tuple[str, str]]:
         name = tag[2].lower()
         if name not in INLINE:
             close()
+        if zone == MARKED and could_end(name, bool(tag[1])):
+            if unclosed is None:
+                unclosed = never_closed(html)
+            if within[-1][3] in unclosed:
+                zone = within.pop()[2]
         if within and name == within[-1][0]:
-            element, depth, outside = within[-1]
+            element, depth, outside, place = within[-1]
             depth += -1 if tag[1] else not tag[3].endswith("/")
-            within[-1] = (element, depth, outside)
+            within[-1] = (element, depth, outside, place)
             if not depth:
                 close()
                 zone = outside
                 within.pop()
             continue
-        if tag[1] or name in EMPTY or zone == MARKED:
+        if tag[1] or name in EMPTY or zone == MARKED or tag[3].endswith("/"):
             continue
         named = " ".join(NAMED.findall(tag[3])) if tag[3] else ""
-        if (name in BOILERPLATE and not (name == "header" and zone == MAIN)) or (named and name != "body" and BOILERPLATE_NAMES.search(named)):
+        names = NAMES_ON_TEXT if name in WRITTEN else NAMES_WITHIN if zone == MAIN else NAMES_OUTSIDE
+        if (name in BOILERPLATE and not (name == "header" and zone == MAIN)) or (named and name != "body" and names.search(named)):
             entered = MARKED
-        elif zone == OPEN and name != "body" and (name in ("article", "main") or "main" in named.lower().strip("\"'").split()):
+        elif zone == OPEN and name != "body" and (name in ARTICLES or "main" in named.lower().strip("\"'").split()):
             entered = MAIN
         else:
             continue
         close()
-        within.append((name, 1, zone))
+        within.append((name, 1, zone, tag.start()))
         zone = entered
     held.append(html[at:])
     close()
