@@ -33,7 +33,7 @@ LATE_AFTER_HOURS = 24
 BAD_COUNTS = ("objects", "bad", "not_json", "error_body", "wrong_shape")
 
 
-def _source(spark: SparkSession, folder: str, files_per_batch: int, schema=None) -> DataFrame:
+def _source(spark: SparkSession, folder: str, files_per_batch: int | None, schema=None) -> DataFrame:
     """The landing folder as a stream; without a schema it is read from the files
     already there (give one when the folder may start empty)."""
     if schema is None:
@@ -136,7 +136,7 @@ def new_ids_by_hour_report(spark: SparkSession, work: str) -> DataFrame:
     return new.join(counts, "landed_hour", "left").select("landed_hour", "new_ids", "files")
 
 
-def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_daily_fetch_counts(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int | None = None, schema=None, trigger=None):
     """Per UTC fetch date: on-time files, their records and distinct ids, and late files.
 
     A file is late when it landed more than 24 hours after its fetch time; late

@@ -1,7 +1,7 @@
 """Building blocks for restartable streaming jobs.
 
-* A landing source: files of a folder read as a stream, a few files per
-  micro-batch, in arrival order.
+* A landing source: files of a folder read as a stream in arrival order, as many
+  per micro-batch as make up a fixed size.
 * Keyed state: a streaming aggregation in update mode. Spark's checkpointed
   state store holds one row per key; each micro-batch emits only the keys it
   changed.
@@ -21,11 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "_batch"
 AVAILABLE_NOW = {"availableNow": True}
+BATCH_BYTES = 512 * 1024**2
 
 
-def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Files landing in ``folder`` as a stream, oldest first, ``files_per_batch`` per micro-batch."""
-    return spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch).load(folder)
+def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Files landing in ``folder`` as a stream, oldest first.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, files of up to
+    ``BATCH_BYTES``. Every micro-batch visits all partitions of the state, however few
+    rows it brings, so many small files must not make many batches.
+    """
+    limit = {"maxBytesPerTrigger": BATCH_BYTES} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).format(fmt).options(**limit).load(folder)
 
 
 def upsert_log_writer(path: str, side: Callable[[DataFrame, int], None] | None = None, transform: Callable[[DataFrame], DataFrame] | None = None):

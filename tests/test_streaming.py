@@ -54,6 +54,26 @@ def test_stream_catalog_equals_batch_after_restart(spark, tmp_path, files_per_ba
     assert_same_rows(spark_rows(rollup), spark_rows(order_by_count(rollup_counts(want.select("genre"), ["genre"]))), "stream rollup")
 
 
+# What every job reads, in one made-up row per landed page.
+WIDE = {
+    "kind": "'tv'", "body": """'{"page": 1, "results": []}'""", "size_bytes": "26L", "saved_as": "file_name", "request_id": "unix_micros(landed_at)",
+    "requested_at": "landed_at", "run_started_at": "landed_at", "http_status": "200", "elapsed_ms": "5",
+}
+ONE_BATCH = {
+    "daily-log": jobs.stream_daily_fetch_counts,
+}
+
+
+@pytest.mark.parametrize("log", ONE_BATCH)
+def test_small_files_share_a_batch(spark, tmp_path, log):
+    pages, landing, work = str(tmp_path / "pages"), str(tmp_path / "landing"), tmp_path / "work"
+    land(spark, pages, made_up_files())
+    rows = spark.read.parquet(pages).selectExpr("*", *[f"{value} as {name}" for name, value in WIDE.items()])
+    rows.repartition(5).write.parquet(landing)
+    ONE_BATCH[log](spark, landing, str(work))
+    assert sorted(p.name for p in (work / log).iterdir() if p.is_dir()) == ["_batch=-1", "_batch=0"]
+
+
 def test_lookup_size_changes_no_result(spark, tmp_path):
     # A made-up lookup above the size of a map literal; one code is listed twice.
     dim = spark.range(MAP_LOOKUP_LIMIT + 1).selectExpr("id as id_cat", "concat('name ', id) as category")
