@@ -117,7 +117,7 @@ def bad_page_counts_report(spark: SparkSession, work: str) -> DataFrame:
     return read_upsert_log(spark, f"{work}/bad-log", ["kind", "landed_hour"]).select("kind", "landed_hour", *BAD_COUNTS)
 
 
-def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_new_ids_by_hour(spark: SparkSession, pages_folder: str, work: str, files_per_batch: int | None = None, schema=None, trigger=None):
     """Never-seen ids per landing hour: the first landing time of each id is
     state; files per hour are counted after a streaming deduplication by name."""
     src = _source(spark, pages_folder, files_per_batch, schema)
