@@ -90,7 +90,7 @@ def genre_rollup_report(spark: SparkSession, work: str) -> DataFrame:
     return order_by_count(rollup_counts(state.select("genre"), ["genre"]))
 
 
-def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_bad_page_counts(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int | None = None, schema=None, trigger=None):
     """Objects and unusable objects per kind and landing hour, counted as objects arrive.
 
     Exact repeats (same name and landing time) are dropped before the counts are

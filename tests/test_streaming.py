@@ -62,6 +62,7 @@ WIDE = {
 ONE_BATCH = {
     "daily-log": jobs.stream_daily_fetch_counts,
     "first-log": jobs.stream_new_ids_by_hour,
+    "bad-log": jobs.stream_bad_page_counts,
 }
 
 
