@@ -183,7 +183,7 @@ def daily_fetch_counts_report(spark: SparkSession, work: str) -> DataFrame:
     return d.select("fetch_date", "files", "records", F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"), "late_files")
 
 
-def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_dedupe_landed_objects(spark: SparkSession, objects_folder: str, work: str, files_per_batch: int | None = None, schema=None, trigger=None):
     """The exactly-once landing table: each object name written once, with its
     first landing time and how many times it was listed."""
     src = _source(spark, objects_folder, files_per_batch, schema).select("file_name", "kind", "landed_at", "size_bytes", "body")

@@ -63,6 +63,7 @@ ONE_BATCH = {
     "daily-log": jobs.stream_daily_fetch_counts,
     "first-log": jobs.stream_new_ids_by_hour,
     "bad-log": jobs.stream_bad_page_counts,
+    "copies-log": jobs.stream_dedupe_landed_objects,
 }
 
 
