@@ -48,7 +48,7 @@ def _finish(queries, trigger, report):
     return report()
 
 
-def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_curate_catalog(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int | None = None, schema=None, trigger=None):
     """Keep the curated movie catalog current as page files land.
 
     State: the best copy per id under the fetch order (a late file with an

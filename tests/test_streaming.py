@@ -64,6 +64,7 @@ ONE_BATCH = {
     "first-log": jobs.stream_new_ids_by_hour,
     "bad-log": jobs.stream_bad_page_counts,
     "copies-log": jobs.stream_dedupe_landed_objects,
+    "catalog-log": lambda spark, landing, work: jobs.stream_curate_catalog(spark, landing, inline_dimension(spark), work),
 }
 
 
