@@ -222,7 +222,7 @@ def request_error_windows_report(spark: SparkSession, work: str) -> DataFrame:
     return read_upsert_log(spark, f"{work}/windows-log", ["window_start"]).select("window_start", "requests", "failed", "throttled", "max_elapsed_ms")
 
 
-def stream_late_landings(spark: SparkSession, request_folders: Sequence[str], file_folders: Sequence[str], work: str, files_per_batch: int = 1, trigger=None):
+def stream_late_landings(spark: SparkSession, request_folders: Sequence[str], file_folders: Sequence[str], work: str, files_per_batch: int | None = None, trigger=None):
     """Saved responses whose file landed over a day after the request, or never.
 
     Request logs and landed files run into one stream with one state row per file
