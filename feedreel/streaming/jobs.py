@@ -200,7 +200,7 @@ def dedupe_landed_objects_report(spark: SparkSession, work: str) -> DataFrame:
     return landed.join(s, "file_name").select("file_name", "kind", "first_landed_at", "copies", "size_bytes", "body")
 
 
-def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int = 1, minutes: int = 10, schema=None, trigger=None):
+def stream_request_error_windows(spark: SparkSession, requests_folder: str, work: str, files_per_batch: int | None = None, minutes: int = 10, schema=None, trigger=None):
     """Tumbling windows (aligned to the UTC hour) of requests, failures and throttling.
 
     Repeated request ids are dropped before the windows are updated, in whatever

@@ -66,6 +66,7 @@ ONE_BATCH = {
     "copies-log": jobs.stream_dedupe_landed_objects,
     "catalog-log": lambda spark, landing, work: jobs.stream_curate_catalog(spark, landing, inline_dimension(spark), work),
     "landings-log": lambda spark, landing, work: jobs.stream_late_landings(spark, [landing], [landing], work),
+    "windows-log": jobs.stream_request_error_windows,
 }
 
 
