@@ -246,7 +246,7 @@ def late_landings_report(spark: SparkSession, work: str) -> DataFrame:
     return state.select("file_name", "request.kind", "request.run_started_at", "request.requested_at", "landed_at")
 
 
-def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame, work: str, preset=MOVIE, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_curate_raw(spark: SparkSession, objects_folder: str, dim: DataFrame, work: str, preset=MOVIE, files_per_batch: int | None = None, schema=None, trigger=None):
     """Keep a preset's curated table current from raw landed objects (text bodies).
 
     Each arriving body is parsed once; usable pages of the preset's kind feed

@@ -12,7 +12,7 @@ from test_edge_cases import PAGES, page, rec
 from feedreel.operators.clean import curate_pages
 from feedreel.operators.enrich import MAP_LOOKUP_LIMIT
 from feedreel.operators.reports import order_by_count, rollup_counts
-from feedreel.presets import MOVIE
+from feedreel.presets import MOVIE, TV
 from feedreel.sources.tables import inline_dimension
 from feedreel.streaming import jobs
 
@@ -67,6 +67,7 @@ ONE_BATCH = {
     "catalog-log": lambda spark, landing, work: jobs.stream_curate_catalog(spark, landing, inline_dimension(spark), work),
     "landings-log": lambda spark, landing, work: jobs.stream_late_landings(spark, [landing], [landing], work),
     "windows-log": jobs.stream_request_error_windows,
+    "tv-log": lambda spark, landing, work: jobs.stream_curate_raw(spark, landing, inline_dimension(spark), work, TV),
 }
 
 
