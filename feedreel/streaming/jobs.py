@@ -71,7 +71,7 @@ def curate_catalog_report(spark: SparkSession, work: str) -> DataFrame:
     return read_upsert_log(spark, f"{work}/catalog-log", ["id"]).select(*MOVIE.output)
 
 
-def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int = 1, schema=None, trigger=None):
+def stream_genre_rollup(spark: SparkSession, pages_folder: str, dim: DataFrame, work: str, files_per_batch: int | None = None, schema=None, trigger=None):
     """The genre rollup kept current as files land: per id the genre string of its
     best copy is state; the rollup is counted over that state."""
     recs = page_records(_source(spark, pages_folder, files_per_batch, schema).select("file_name", "page", "results"), ["id", "genre_ids"])

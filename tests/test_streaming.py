@@ -68,6 +68,7 @@ ONE_BATCH = {
     "landings-log": lambda spark, landing, work: jobs.stream_late_landings(spark, [landing], [landing], work),
     "windows-log": jobs.stream_request_error_windows,
     "tv-log": lambda spark, landing, work: jobs.stream_curate_raw(spark, landing, inline_dimension(spark), work, TV),
+    "genre-log": lambda spark, landing, work: jobs.stream_genre_rollup(spark, landing, inline_dimension(spark), work),
 }
 
 
