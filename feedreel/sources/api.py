@@ -25,11 +25,17 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterable, Iterator
 from email.utils import parsedate_to_datetime
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "kind string, page bigint, fetched_at timestamp, http_status int, attempts int, elapsed_ms int, body string"
+COLUMNS = pa.schema(
+    {"kind": pa.string(), "page": pa.int64(), "fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "attempts": pa.int32(), "elapsed_ms": pa.int32(), "body": pa.string()}
+)
+BATCH_CHARS = 4 * 1024**2
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
@@ -126,6 +132,26 @@ def fetch(transport: Transport, page: int, retries: int, backoff: float) -> tupl
     return status, body
 
 
+def in_batches(rows: Iterable[tuple], columns: pa.Schema = COLUMNS) -> Iterator[pa.RecordBatch]:
+    """The rows in Arrow batches whose bodies, the last column, hold about ``BATCH_CHARS``.
+
+    Single rows would be gathered by their number, however large the bodies are.
+    """
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, c.type) for values, c in zip(zip(*waiting), columns, strict=True)], schema=columns)
+
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row[-1])
+        if size >= BATCH_CHARS:
+            yield batch()
+            waiting, size = [], 0
+    if waiting:
+        yield batch()
+
+
 class PageRange(InputPartition):
     """Pages ``first..last`` of the run, or exactly ``pages`` when given."""
 
@@ -172,7 +198,10 @@ class DiscoverReader(DataSourceReader):
         size = self.size(n)
         return [PageRange(lo, min(n, lo + size - 1)) for lo in range(1, n + 1, size)]
 
-    def read(self, partition: PageRange):
+    def read(self, partition: PageRange) -> Iterator[pa.RecordBatch]:
+        return in_batches(self.answers(partition))
+
+    def answers(self, partition: PageRange) -> Iterator[tuple]:
         transport = self.transport(partition.first, partition.last)
         kind = self.options.get("kind", "movie")
         retries, backoff = int(self.options.get("retries", "3")), float(self.options.get("backoff", "1"))

@@ -126,3 +126,10 @@ def test_throttled_requests_wait_as_long_as_told(monkeypatch):
 def test_unreadable_times_to_wait_count_as_none():
     now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     assert [api.seconds_to_wait(x, now) for x in (None, "soon", "-3", "2.5")] == [0, 0, 0, 2.5]
+
+
+def test_large_bodies_make_more_batches():
+    rows = [("movie", page, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), 200, 1, 5, "x" * (api.BATCH_CHARS // 2)) for page in range(1, 6)]
+    batches = list(api.in_batches(iter(rows)))
+    assert [b["page"].to_pylist() for b in batches] == [[1, 2], [3, 4], [5]]
+    assert [row for b in batches for row in zip(*b.to_pydict().values(), strict=True)] == rows
