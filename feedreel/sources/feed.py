@@ -13,13 +13,15 @@ import json
 import operator
 from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql.streaming import StreamingQuery
 
-from feedreel.sources.api import SCHEMA, DiscoverReader, DiscoverSource, Transport, discover_params, fetch_with_stats
+from feedreel.sources.api import COLUMNS, SCHEMA, DiscoverReader, DiscoverSource, Transport, discover_params, fetch_with_stats, in_batches
 
 COMPARISONS = {ds.EqualTo: operator.eq, ds.GreaterThan: operator.gt, ds.GreaterThanOrEqual: operator.ge, ds.LessThan: operator.lt, ds.LessThanOrEqual: operator.le}
+FEED_COLUMNS = pa.schema([pa.field("day", pa.date32()), *COLUMNS])
 ONE_DAY = dt.timedelta(days=1)
 
 
@@ -57,7 +59,10 @@ class FeedPages:
         params = json.dumps(json.loads(self.options.get("params", "{}")) | asked)
         return DiscoverReader({**self.options, "params": params}).transport(1, 1)
 
-    def read(self, partition: Days) -> Iterator[tuple]:
+    def read(self, partition: Days) -> Iterator[pa.RecordBatch]:
+        return in_batches(self.answers(partition), FEED_COLUMNS)
+
+    def answers(self, partition: Days) -> Iterator[tuple]:
         """Rows of every wanted page; the first answer of a day tells how many there are. Fails if a page stays unanswered."""
         kind, retries, backoff = self.options.get("kind", "movie"), int(self.options.get("retries", "3")), float(self.options.get("backoff", "1"))
         for day in partition.days:
