@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from feedreel.llm import credentials, fingerprints, leaks, main_text, personal_data, pieces, quotations, similar_texts, token_counts, toxicity
@@ -129,3 +130,13 @@ def test_quotes_of_older_turns(spark):
     messages = spark.createDataFrame([(1, i, "user", text) for i, text in enumerate(turns)], "conv_id long, turn long, role string, text string")
     found = {r.turn: r.reply_to for r in quotations.link_quotations(messages).collect()}
     assert found == {0: None, 1: None, 2: None, 3: None, 4: 0, 5: 1, 6: None, 7: 4, 8: None, 9: 0}
+
+
+def test_training_texts_stay_in_memory_that_is_given_back(spark, monkeypatch):
+    texts, fit = [], toxicity.fit
+    monkeypatch.setattr(toxicity, "fit", lambda found, *rest: texts.append(type(found)) or fit(found, *rest))
+    docs = spark.range(50).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 20000) AS text", "'en' AS lang")
+    before = pa.total_allocated_bytes()
+    toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    assert issubclass(texts[0], pa.Array)
+    assert pa.total_allocated_bytes() - before < 1_000_000
