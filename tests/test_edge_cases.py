@@ -244,3 +244,29 @@ def test_bridge_rows_fold_back_into_ordered_labels(spark):
     rows = spark.createDataFrame([(1, 1, "B", "x"), (1, 0, "A", "y"), (1, 2, None, "z"), (2, 0, None, "x")], "key int, place int, name string, extra string")
     bridge = rename_columns(drop_columns(rows, ["extra"]), {"key": "id"})
     assert {r.id: r.labels for r in collect_labels(bridge, ["id"], "name", "place").collect()} == {1: ["A", "B"], 2: []}
+
+
+def test_a_single_csv_is_written_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    from feedreel.sinks import catalog
+
+    # Made-up text: every mix of quotes, line breaks and commas, and one value longer than several splits.
+    bits = ['a', '"', "\n", "\r\n", ",", "\\N", " ", "é"]
+    rows = [(i, "".join(bits[(i >> k) % 8] for k in (0, 3, 6)), None if i % 7 else bits[i % 8]) for i in range(600)] + [(600, 'line "1"\n' * 300, "")]
+    df = spark.createDataFrame(rows, "id long, a string, b string").repartition(4)
+    monkeypatch.setattr(catalog, "STRETCH", 1000)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.input.fileinputformat.split.maxsize", "500")
+    try:
+        back = catalog.read_csv(spark, catalog.export_csv(df, str(tmp_path), "x.csv"), df.schema)
+        assert back.rdd.getNumPartitions() > 10
+        assert sorted(map(tuple, back.collect())) == rows
+    finally:
+        conf.unset("mapreduce.input.fileinputformat.split.maxsize")
+    assert [f.name for f in tmp_path.iterdir()] == ["x.csv"]
+
+
+def test_blank_cells_of_a_single_column_survive_csv(spark, tmp_path):
+    from feedreel.sinks.catalog import export_csv, read_csv
+
+    df = spark.createDataFrame([(" ",), ("",), (None,), ("a",)], "a string")
+    assert {r.a for r in read_csv(spark, export_csv(df, str(tmp_path), "x.csv"), df.schema).collect()} == {" ", "", None, "a"}
