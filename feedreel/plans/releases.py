@@ -13,7 +13,7 @@ from feedreel.operators.reshape import page_records
 from feedreel.plans.catalog import genre_codes, movie_pages
 from feedreel.presets import MOVIE
 from feedreel.session import new_work_dir
-from feedreel.sinks.versions import VersionedTable, buckets_for
+from feedreel.sinks.versions import LayeredTable
 
 FETCH_ORDER = ("fetched_at", "page", "position", "file_name")
 KEEP = 12
@@ -37,7 +37,9 @@ def monthly_changes(pages: DataFrame, dim: DataFrame) -> DataFrame:
     months = Window.partitionBy(MOVIE.key).orderBy("release_month")
     # A file that landed late may be older than what is known: the latest fetch so far counts.
     known = F.max(F.struct(*FETCH_ORDER, F.struct(*fields).alias("record"))).over(months)["record"]
-    as_of = latest.select("release_month", known.alias("r")).select("release_month", "r.*").withColumn("_row", F.concat_ws(":", MOVIE.key, "release_month"))
+    # The key stays the column that the rows are partitioned by: the second window needs no shuffle.
+    others = [F.col("r")[f].alias(f) for f in fields if f != MOVIE.key]
+    as_of = latest.select(MOVIE.key, "release_month", known.alias("r")).select(MOVIE.key, "release_month", *others).withColumn("_row", F.concat_ws(":", MOVIE.key, "release_month"))
     rows = curate_records(as_of, dim, replace(MOVIE, key="_row", output=(*MOVIE.output, "release_month")))
     before = F.lag(F.struct(*MOVIE.output)).over(months)
     compared = rows.withColumns({"added": before.isNull(), "same": before.eqNullSafe(F.struct(*MOVIE.output))})
@@ -47,8 +49,9 @@ def monthly_changes(pages: DataFrame, dim: DataFrame) -> DataFrame:
 def issue_releases(pages: DataFrame, dim: DataFrame, folder: str, keep: int = KEEP) -> DataFrame:
     """One row per month with its release's size and changes; the latest ``keep`` releases can be read by :func:`read_release`.
 
-    Releases lie below ``folder`` and share the buckets that didn't change. Months
-    that were issued before stay as they are; those too old to be kept aren't written.
+    Releases lie below ``folder``. The first one is written whole, each later one
+    only with its changes. Months that were issued before stay as they are; those too
+    old to be kept aren't written.
     """
     spark = pages.sparkSession
     changes_at = new_work_dir(spark, "monthly-changes")
@@ -57,15 +60,16 @@ def issue_releases(pages: DataFrame, dim: DataFrame, folder: str, keep: int = KE
     landed = pages.select(landing_month("landed_at").alias("release_month")).distinct()
     counts = changes.groupBy("release_month").agg(F.count_if("added").alias("added"), F.count_if(~F.col("added")).alias("changed"))
     log = landed.join(counts, "release_month", "left").fillna(0, ["added", "changed"])
-    counted = log.select("release_month", "added").collect()
-    months = sorted(r.release_month for r in counted)
-    releases = VersionedTable(spark, folder, changes.select(*MOVIE.output).schema, MOVIE.key, buckets_for(sum(r.added for r in counted)))
+    months = sorted(r.release_month for r in landed.collect())
+    releases = LayeredTable(spark, folder, changes.select(*MOVIE.output).schema, MOVIE.key)
     issued = releases.names()[-1:]
     for month in months[-keep:]:
-        if not issued or month.isoformat() > issued[0]:
-            # The first release takes over all that changed since the one before, or since the beginning.
-            new = changes.where(F.col("release_month") <= month).where(F.col("release_month") > F.lit(issued[0]).cast("date") if issued else F.lit(True))
-            new = dedupe_by_key(new, [MOVIE.key], [F.desc("release_month")])
+        # The first release takes over all that changed since the one before, or since the beginning.
+        since = [m for m in months if m <= month and (not issued or m.isoformat() > issued[0])]
+        if since:
+            new = changes.where(F.col("release_month").between(since[0], since[-1]))
+            if len(since) > 1:
+                new = dedupe_by_key(new, [MOVIE.key], [F.desc("release_month")])
             releases.upsert(month.isoformat(), new.select(*MOVIE.output), stored=True)
             issued = [month.isoformat()]
     releases.retain(keep)
@@ -78,7 +82,7 @@ def issue_releases(pages: DataFrame, dim: DataFrame, folder: str, keep: int = KE
 def read_release(spark: SparkSession, folder: str, month: str) -> DataFrame:
     """The catalog as issued for a month, named by its first day (yyyy-MM-dd)."""
     pages_to_rows = curate_records(spark.createDataFrame([], MOVIE.record), spark.createDataFrame([], "id_cat long, category string"), MOVIE)
-    return VersionedTable(spark, folder, pages_to_rows.schema, MOVIE.key).read(month)
+    return LayeredTable(spark, folder, pages_to_rows.schema, MOVIE.key).read(month)
 
 
 def monthly_catalog_releases(spark: SparkSession, tables: str, keep: int = KEEP, folder: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from feedreel.sinks.catalog import delete_folder, list_files, list_folders
 
 LIST = "bucket int, part string"
 BUCKET_ROWS = 200_000
+LAYERS = 24
 
 
 def buckets_for(rows: int) -> int:
@@ -73,9 +74,7 @@ class VersionedTable:
         rows are read twice, so they are stored first unless ``stored`` says that they are.
         Returns the buckets that were written.
         """
-        names = self.names()
-        if names and name <= names[-1]:
-            raise ValueError(f"version {name} doesn't follow {names[-1]}")
+        names = self.names_before(name)
         parts = dict(self.parts(names[-1])) if names else dict.fromkeys(range(self.buckets), "")
         bucket = F.pmod(F.xxhash64(self.key), F.lit(len(parts))).cast("int")
         staged, data = (f"data/{uuid.uuid4().hex}" for _ in range(2))
@@ -91,11 +90,22 @@ class VersionedTable:
             merged.withColumn("bucket", bucket).repartition(len(touched), "bucket").write.partitionBy("bucket").parquet(f"{self.folder}/{data}")
             self.made.add(data)
             parts.update(dict.fromkeys(touched, data))
+        self.finish(name, parts)
+        self.remove(staged)
+        return touched
+
+    def names_before(self, name: str) -> list[str]:
+        """All versions, checked to be older than the new one."""
+        names = self.names()
+        if names and name <= names[-1]:
+            raise ValueError(f"version {name} doesn't follow {names[-1]}")
+        return names
+
+    def finish(self, name: str, parts: dict[int, str]) -> None:
+        """Makes a version readable."""
         self.spark.createDataFrame(sorted(parts.items()), LIST).coalesce(1).write.parquet(f"{self.folder}/versions/{name}")
         self.made.add(f"versions/{name}")
         self.lists[name] = parts
-        self.remove(staged)
-        return touched
 
     def remove(self, part: str) -> None:
         """Deletes a folder that this object made."""
@@ -122,3 +132,35 @@ class VersionedTable:
             else:
                 others.append(f"{part}/bucket={bucket}")
         return sorted(f"{self.folder}/{x}" for x in others)
+
+
+class LayeredTable(VersionedTable):
+    """A versioned table for upserts that reach all over it: each writes its own rows only, as one more layer.
+
+    A reader takes the row of each key from the highest layer that has it; no key is
+    NULL. A version that would need more than ``LAYERS`` is written whole. Layers are
+    listed in the place of buckets.
+    """
+
+    def read(self, name: str | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of a version, by default the latest; of all layers or of some."""
+        rows = super().read(name, buckets)
+        if not rows.inputFiles():
+            return rows
+        layer = F.regexp_extract("_metadata.file_path", r"/bucket=(\d+)/[^/]*$", 1).cast("int")
+        return dedupe_by_key(rows.withColumn("_layer", layer), [self.key], [F.desc("_layer")]).drop("_layer")
+
+    def upsert(self, name: str, new: DataFrame, order_by: Sequence[Column] | None = None, stored: bool = False) -> list[int]:
+        """Makes version ``name`` from the latest one and the rows of ``new``, which take the place of those with their key."""
+        if order_by:
+            raise ValueError("new rows always take the place of old ones here")
+        names = self.names_before(name)
+        parts = dict(self.parts(names[-1])) if names else {}
+        layer, data = max(parts, default=-1) + 1, f"data/{uuid.uuid4().hex}"
+        new = new.select(self.schema.names)
+        if len(parts) >= LAYERS:
+            new, parts = upsert(new, self.read(names[-1]), self.key), {}
+        new.write.parquet(f"{self.folder}/{data}/bucket={layer}")
+        self.made.add(data)
+        self.finish(name, parts | {layer: data})
+        return [layer]

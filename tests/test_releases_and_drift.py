@@ -52,6 +52,14 @@ def test_later_releases_build_on_earlier_ones(spark, tmp_path):
         assert spark_rows(releases.read_release(spark, str(tmp_path), "2024-02-01")) == february  # made by an earlier run: left to its owner
 
 
+def test_a_release_is_stored_as_its_changes(spark, tmp_path):
+    folder = tables_dir("odd")
+    log = sorted(releases.issue_releases(movie_pages(spark, folder), genre_codes(spark, folder), str(tmp_path), keep=4).collect())
+    first, *later = [r for r in log if r.retained]
+    stored = spark.read.parquet(*map(str, (tmp_path / "data").glob("*/*"))).count()
+    assert later and stored == first.titles + sum(r.added + r.changed for r in later)
+
+
 def fields(value, path=""):
     kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array"}
     for name, inner in value.items() if isinstance(value, dict) else [("[]", x) for x in value] if isinstance(value, list) else []:

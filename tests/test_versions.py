@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from feedreel.sinks.versions import VersionedTable
+from feedreel.sinks import versions
+from feedreel.sinks.versions import LayeredTable, VersionedTable
 
 
 def rows(df):
@@ -64,3 +65,21 @@ def test_retention_leaves_folders_of_earlier_runs_to_their_owner(spark, table):
     left = later.retain(1)
     assert f"{table.folder}/versions/1" in left and len(left) == 9
     assert all(os.path.exists(folder) for folder in left)
+
+
+def test_layers_hold_only_new_rows_until_a_version_is_written_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "LAYERS", 3)
+    table = LayeredTable(spark, str(tmp_path), spark.range(1).selectExpr("id", "'' AS title").schema)
+    assert rows(table.read()) == []
+    want, kept, stored = {}, {}, []
+    for version in "12345":
+        new = [(i, version) for i in range(0, 100, int(version))]
+        table.upsert(version, spark.createDataFrame(new, "id long, title string"), stored=True)
+        want |= dict(new)
+        kept[version] = sorted(want.items(), key=str)
+        (layer,) = set(table.parts(version).values()) - {part for v in "12345" if v < version for part in table.parts(v).values()}
+        stored.append(spark.read.parquet(f"{tmp_path}/{layer}").count())
+    assert stored == [100, 50, 34, 100, 20]
+    assert all(rows(table.read(version)) == kept[version] for version in "12345")
+    assert table.retain(2) == []
+    assert [rows(table.read(version)) for version in "45"] == [kept["4"], kept["5"]]
