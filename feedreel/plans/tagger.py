@@ -8,8 +8,9 @@ same for every genre, so a genre whose titles lack a word needs no row: the
 absence counts without being stored. The genre with the largest sum of its log
 share and its words' weights is suggested.
 
-Learning is two aggregations; suggesting is one join on the word and one
-aggregation per title.
+Learning is two aggregations. To suggest, every task has the weights of the most
+frequent words, which make up most of any text, and sums them for its titles; only
+the rarer words are shuffled to theirs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from feedreel.sources.tables import read_table
 PRIOR_TITLES = 5.0
 HELD_OUT = 5
 """Tagged titles whose id is divisible by this are kept from learning."""
+FREQUENT_WORDS = 10_000
+"""Words whose weights are sent to all tasks."""
 
 
 def words(text: Column) -> Column:
@@ -35,17 +38,21 @@ def words(text: Column) -> Column:
 
 
 def train(docs: DataFrame, text: str = "words", labels: str = "labels", prior: float = PRIOR_TITLES) -> tuple[DataFrame, DataFrame]:
-    """Learn (word, category, weight) and (category, share) from labelled documents."""
+    """Learn (word, category, n, weight) and (category, share) from labelled documents; n is the category's documents with the word."""
     tagged = docs.select(text, F.explode(F.array_distinct(labels)).alias("category"))
     counts = tagged.groupBy("category").agg(F.count("*").alias("n"))
     shares = counts.select("category", (F.col("n") / counts.select(F.sum("n")).scalar()).alias("share"))
     pairs = tagged.select("category", F.explode(text).alias("word")).groupBy("word", "category").agg(F.count("*").alias("n"))
-    return pairs.join(shares, "category").select("word", "category", F.log1p(F.col("n") / (prior * F.col("share"))).alias("weight")), shares
+    return pairs.join(shares, "category").select("word", "category", "n", F.log1p(F.col("n") / (prior * F.col("share"))).alias("weight")), shares
 
 
 def suggest(model: DataFrame, shares: DataFrame, docs: DataFrame, key: str = "id", text: str = "words") -> DataFrame:
-    """Per document its best category; the commonest one where no word is known."""
-    evidence = docs.select(key, F.explode(text).alias("word")).join(model, "word").groupBy(key, "category").agg(F.sum("weight").alias("evidence"))
+    """Per document its best category; the commonest one where no word is known. The model is read several times."""
+    said = docs.select(key, F.explode(text).alias("word"))
+    frequent = F.broadcast(model.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word"))
+    known = said.join(F.broadcast(model.join(frequent, "word", "left_semi")), "word")
+    rare = said.join(frequent, "word", "left_anti").join(model, "word")
+    evidence = known.unionByName(rare).groupBy(key, "category").agg(F.sum("weight").alias("evidence"))
     score = F.round(F.col("evidence") + F.log("share"), 9)  # sums differ in their last digits with the order of rows
     best = evidence.join(shares, "category").groupBy(key).agg(F.min(F.struct((-score).alias("s"), "category"))["category"].alias("best"))
     commonest = shares.select(F.min(F.struct((-F.col("share")).alias("s"), "category"))["category"]).scalar()
@@ -68,6 +75,9 @@ def genre_tagger_from_text(spark: SparkSession, tables: str) -> DataFrame:
     tagged = F.size("labels") > 0
     held_out = F.col("id") % HELD_OUT == 0
     model, shares = train(titles.where(tagged & ~held_out))
+    learnt = new_work_dir(spark, "word-weights")
+    model.write.parquet(learnt)
+    model = spark.read.parquet(learnt)
     asked = titles.where(~tagged | held_out)
     suggested = suggest(model, shares, asked)
     return asked.select("id", tagged.alias("held_out")).join(suggested, "id").select("id", "held_out", F.col("suggested").alias("suggested_genre"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from compare import tables_dir
@@ -52,3 +53,18 @@ def test_nothing_to_learn_from_gives_no_suggestion(spark):
     docs = spark.createDataFrame([(1, ["ghost"], []), (2, [], None)], "id bigint, words array<string>, labels array<string>")
     model, shares = T.train(docs)
     assert [r.suggested for r in T.suggest(model, shares, docs).collect()] == [None, None]
+
+
+def test_frequent_words_are_not_shuffled_and_change_nothing(spark, monkeypatch):
+    df = spark.createDataFrame(made_up_docs(300, 3), "id bigint, text string, labels array<string>").withColumn("words", T.words(F.col("text")))
+    model, shares = (x.localCheckpoint() for x in T.train(df))
+    found = []
+    for n in (1, 8, 10_000):
+        monkeypatch.setattr(T, "FREQUENT_WORDS", n)
+        found.append(sorted(map(tuple, T.suggest(model, shares, df).collect())))
+    assert found[0] == found[1] == found[2]
+    weights = {(r.word, r.category): r.weight for r in model.collect()}
+    share = {r.category: r.share for r in shares.collect()}
+    for r, (_, suggested) in zip(df.orderBy("id").collect(), found[0], strict=True):
+        score = {c: math.log(s) + sum(weights.get((w, c), 0) for w in r.words) for c, s in share.items()}
+        assert score[suggested] >= max(score.values()) - 1e-8
