@@ -140,3 +140,21 @@ def test_create_table_fails_when_name_is_taken(spark, tmp_path):
     with pytest.raises(Exception):
         create_table(spark, "ctastest.copy", query="SELECT * FROM ctas_src")
     assert spark.table("ctastest.copy").count() == 3
+
+
+def test_published_csv_is_written_in_parts(spark, tmp_path, monkeypatch):
+    from feedreel.sinks import catalog
+
+    joined = []
+    join = catalog._join_local_files
+    monkeypatch.setattr(catalog, "_join_local_files", lambda spark, parts, target: joined.append(len(parts)) or join(spark, parts, target))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS parted LOCATION '{tmp_path}/wh'")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        out = catalog.publish_catalog(spark.range(0, 4000, 1, 4), "parted_view", "parted.ids", f"{tmp_path}/csv", "ids.csv")
+        assert joined[0] > 4  # the header and the rows of several tasks
+        assert catalog.read_csv(spark, f"{tmp_path}/csv/ids.csv", out.schema).distinct().count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.sql("DROP DATABASE parted CASCADE")
