@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedreel.llm.columns import in_small_batches
 from feedreel.llm.words import run_hashes, text_slices, word_hashes
 from feedreel.plans.similarity import components
 from feedreel.session import new_work_dir
@@ -198,7 +199,7 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
 
     grams = rare_ngrams(rows, words, percent, common)
     shared = kept(grams.groupBy("gram").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("gram"), "shared")
-    sets = measured.where("chunk is null").groupBy("node").agg(F.min("own").alias("own"), F.first("bits").alias("bits"))
+    sets = kept(measured.where("chunk is null").groupBy("node").agg(F.min("own").alias("own"), F.first("bits").alias("bits")), "sets")
     incidence = kept(grams.join(shared, "gram", "left_semi").distinct(), "incidence")
     own, bits = sets.select("node", "own"), sets.select("node", "bits")
     sizes_allow = f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)"
@@ -206,17 +207,21 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     bits_allow = f"({100 + percent}) * ({differing}) <= {100 - percent} * (n + n_b)"
 
     labels = spark.createDataFrame([], "node long, component long")
+    still_open = incidence.withColumn("component", F.col("node"))
     links, done, block, step = None, 0, 0, 0
     while True:
-        labelled = incidence.join(labels, "node", "left").select("gram", "node", "n", F.coalesce("component", "node").alias("component"))
-        several = labelled.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("rows")).where(f"x < y and rows > {done + 1}").select("gram")
-        still_open = labelled.join(several, "gram", "left_semi")
-        if block:  # few are open by now: their parity bits rule pairs out before these are made
-            still_open = still_open.join(bits, "node")
+        if step:  # a column that is done or whose documents are all linked stays so: later steps do without it
+            labelled = still_open.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            several = labelled.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("rows")).where(f"x < y and rows > {done + 1}").select("gram")
+            still_open = kept(labelled.join(several, "gram", "left_semi"), f"open-{step}")
+            if still_open.isEmpty():
+                break
+        # After the first step few are open: their parity bits rule pairs out before these are made.
+        columns = still_open.join(bits, "node") if block else still_open
         rank = F.row_number().over(Window.partitionBy("gram").orderBy("node"))
-        factors = still_open.withColumn("rank", rank).where(F.col("rank") <= max(1, block)).where(F.col("rank") > done).drop("rank")
+        factors = columns.withColumn("rank", rank).where(F.col("rank") <= max(1, block)).where(F.col("rank") > done).drop("rank")
         factors = factors.withColumnsRenamed({"node": "b"} | {c: f"{c}_b" for c in ("n", "bits", "component")})
-        pairs = still_open.join(factors, "gram").where(f"node > b and component != component_b and {sizes_allow}")
+        pairs = columns.join(factors, "gram").where(f"node > b and component != component_b and {sizes_allow}")
         if block:
             pairs = pairs.where(bits_allow).select(F.col("node").alias("a"), "b").distinct()
         else:  # each document only with the one that it shares most with: this links large groups at little cost
@@ -232,8 +237,6 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", word
             if not new.isEmpty():
                 links = new if links is None else links.unionByName(new)
                 labels = components(links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("group")), "node", "group")
-        elif block and several.isEmpty():
-            break
         step += 1
         done, block = block, max(FIRST_BLOCK, block * GROWTH)
 
@@ -252,5 +255,5 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: the size of its set of 5-word shingles, and the smallest id of its group of near copies."""
-    found = group_similar(spark.read.parquet(f"{tables}/documents.parquet"))
+    found = group_similar(in_small_batches(spark.read.parquet(f"{tables}/documents.parquet")))
     return found.select("doc_id", F.col("n_ngrams").alias("n_shingles"), F.col("group").alias("component_id"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from feedreel.llm import credentials, fingerprints, leaks, main_text, personal_data, pieces, quotations, similar_texts, token_counts, toxicity
+from feedreel.llm.columns import in_small_batches
 
 DOCS = "doc_id long, text string, lang string, source string"
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -140,3 +141,28 @@ def test_training_texts_stay_in_memory_that_is_given_back(spark, monkeypatch):
     toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
     assert issubclass(texts[0], pa.Array)
     assert pa.total_allocated_bytes() - before < 1_000_000
+
+
+def test_linked_texts_leave_the_later_steps(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(similar_texts, "new_work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    # Made-up texts: twenty pairs of near copies, each linked in the first step.
+    words = {i: [f"w{i}-{k}" for k in range(60)] for i in range(20)}
+    docs = [(2 * i + side, " ".join(w + ["end"] * side)) for i, w in words.items() for side in (0, 1)]
+    found = similar_texts.group_similar(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.group for r in found} == {d: d - d % 2 for d, _ in docs}
+    steps = tmp_path / "similar-texts"
+    assert spark.read.parquet(str(steps / "incidence")).count() >= 40
+    assert spark.read.parquet(str(steps / "open-1")).count() == 0
+
+
+def test_whole_documents_are_read_in_small_batches(spark):
+    settings = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    before = {s: spark.conf.get(s) for s in settings}
+    try:
+        for s in settings:
+            spark.conf.set(s, "4096")
+        in_small_batches(spark.range(1), 300)
+        assert [spark.conf.get(s) for s in settings] == ["300", "300"]
+    finally:
+        for s, value in before.items():
+            spark.conf.set(s, value)
